@@ -8,9 +8,12 @@ DataFrame. They are thin: the work lives in `mailframe.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailframe.operators import approx, corpus, recipients
-from mailframe.sources.tables import read_email_table
+from mailframe.functions import blank_to_null, trim_whitespace
+from mailframe.operators import approx, corpus, eml, ingest, recipients
+from mailframe.sources import archives as zips
+from mailframe.sources.tables import read_email_table, read_table
 
 
 def _emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,3 +141,130 @@ def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_recipients(_emails(spark, tables_dir), 100)
+
+
+# --- archives and message files --------------------------------------------
+
+FORMAT = ingest.DEFAULT_FORMAT
+
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "mail_archives")
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "mail_files")
+
+
+def _selected_files(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    entries = zips.mail_file_entries(_files(spark, tables_dir), *keep)
+    return ingest.select_entries_by_extension(entries, FORMAT)
+
+
+def list_archive_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zips.list_archive_entries(_archives(spark, tables_dir))
+
+
+def mail_file_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zips.mail_file_entries(_files(spark, tables_dir))
+
+
+def _entry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zips.archive_listing(_archives(spark, tables_dir)).where(F.col("file_name").isNotNull())
+
+
+def select_entries_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.select_entries_by_extension(_entry_names(spark, tables_dir), FORMAT).select(
+        "archive", "file_name"
+    )
+
+
+def route_entries_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.route_entries_by_format(_entry_names(spark, tables_dir), FORMAT)
+
+
+def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.archive_inventory(zips.archive_listing(_archives(spark, tables_dir)), FORMAT)
+
+
+def archive_extension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.archive_extension_counts(zips.archive_listing(_archives(spark, tables_dir)))
+
+
+def _decoded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eml.decode_entries(ingest._spread(_selected_files(spark, tables_dir), None, "file_name"))
+
+
+def decode_eml_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        eml.email_fields(_decoded_files(spark, tables_dir))
+        .select(F.col("file_name").alias("path"), "failed", "messageId", "subject", "body", "from", "recipients")
+    )
+
+
+def extract_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = trim_whitespace("message_id_raw")
+    return _decoded_files(spark, tables_dir).select(
+        F.col("file_name").alias("path"), raw.alias("raw"), eml.message_id("message_id_raw").alias("messageId")
+    )
+
+
+def decode_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _decoded_files(spark, tables_dir).select(
+        F.col("file_name").alias("path"), blank_to_null("subject_raw").alias("subject")
+    )
+
+
+def decode_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _decoded_files(spark, tables_dir).select(
+        F.col("file_name").alias("path"), blank_to_null("body_raw").alias("body")
+    )
+
+
+def extract_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eml.email_fields(_decoded_files(spark, tables_dir)).select(
+        F.col("file_name").alias("path"), "from"
+    )
+
+
+def parse_recipient_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        eml.email_fields(_decoded_files(spark, tables_dir))
+        .where(~F.col("failed"))
+        .select(F.col("file_name").alias("path"), F.posexplode("recipients").alias("position", "r"))
+        .select(
+            "path",
+            F.col("position").cast("int").alias("position"),
+            F.col("r.emailAddress").alias("emailAddress"),
+            F.col("r.recipientType").alias("recipientType"),
+        )
+    )
+
+
+def empty_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = ingest._spread(_selected_files(spark, tables_dir, "length"), None, "file_name")
+    return (
+        eml.decode_files(entries)
+        .where(F.col("failed"))
+        .select(F.col("file_name").alias("path"), "length")
+    )
+
+
+def ingest_mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.emails_of(ingest.file_outcomes(_files(spark, tables_dir), FORMAT))
+
+
+def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.emails_of(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+
+
+def ingest_parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_stats(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+
+
+def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.failures_of(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+
+
+def parse_stats_by_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_stats_by_archive(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
