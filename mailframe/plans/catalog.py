@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
-from mailframe.operators import approx, corpus, eml, ingest, recipients
+from mailframe.operators import approx, corpus, eml, ingest, mailboxes, recipients
 from mailframe.sources import archives as zips
 from mailframe.sources.tables import read_email_table, read_table
 
@@ -268,3 +268,66 @@ def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_stats_by_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_stats_by_archive(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+
+
+# --- decoded mailboxes ------------------------------------------------------
+
+
+def _mailbox_tables(spark: SparkSession, tables_dir: str):
+    return (
+        read_table(spark, tables_dir, "mailbox_folders"),
+        read_table(spark, tables_dir, "mailbox_items"),
+        read_table(spark, tables_dir, "mailbox_recipients"),
+    )
+
+
+def mailbox_folder_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.folder_paths(read_table(spark, tables_dir, "mailbox_folders"))
+
+
+def mailbox_folder_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folders, items, _ = _mailbox_tables(spark, tables_dir)
+    return mailboxes.folder_item_counts(folders, items)
+
+
+def orphan_mailbox_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folders, items, _ = _mailbox_tables(spark, tables_dir)
+    return mailboxes.orphan_items(folders, items)
+
+
+def mailbox_item_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folders, items, _ = _mailbox_tables(spark, tables_dir)
+    return mailboxes.item_walk_order(folders, items)
+
+
+def normalize_mailbox_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.normalize_items(read_table(spark, tables_dir, "mailbox_items"))
+
+
+def mailbox_recipient_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, items, recips = _mailbox_tables(spark, tables_dir)
+    return mailboxes.recipient_lists(items, recips)
+
+
+def ingest_mailboxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.flatten_mailboxes(*_mailbox_tables(spark, tables_dir))
+
+
+def mailbox_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recipients.top_recipients(ingest_mailboxes(spark, tables_dir), 100)
+
+
+def mailbox_average_body_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corpus.average_body_length(ingest_mailboxes(spark, tables_dir))
+
+
+def mailbox_item_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.item_class_counts(read_table(spark, tables_dir, "mailbox_items"))
+
+
+def mailbox_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.duplicate_messages(read_table(spark, tables_dir, "mailbox_items"))
+
+
+def mailbox_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.monthly_volume(read_table(spark, tables_dir, "mailbox_items"))

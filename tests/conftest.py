@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -63,6 +64,10 @@ def _canon(v):
         if math.isnan(v):
             return (1, "nan")
         return (2, round(v, 6))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (6, v.isoformat())
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
