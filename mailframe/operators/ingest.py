@@ -7,7 +7,7 @@ failures and counts are all filters and aggregates over one decoding pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import file_extension
@@ -53,7 +53,10 @@ def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions:
     entries and `failed` = true when the archive cannot be opened.
     Columns: archive, file_name, skipped, failed, reason, email columns.
     """
-    raw = selected_archive_entries(archives, fmt)
+    # Only message files have a decoder here; mailbox files go through
+    # ingest_mailbox_archives with a caller-supplied decoder, and entries of
+    # any other format yield neither an email nor a failure.
+    raw = selected_archive_entries(archives, fmt, emit=fmt == "eml")
     raw = _spread(raw, partitions, "archive", "file_name")
     decoded = decode_files(raw)
     read_error = F.col("read_error")
@@ -130,17 +133,3 @@ def archive_extension_counts(listing: DataFrame) -> DataFrame:
         .groupBy(file_extension("file_name").alias("extension"))
         .agg(F.count(F.lit(1)).alias("entries"), F.sum("size").cast("long").alias("bytes"))
     )
-
-
-def ingest_outcomes_with_stats(spark: SparkSession, outcomes: DataFrame):
-    """Attach an observation that counts emails and failures while the
-    outcome table is consumed, so statistics need no second pass."""
-    from pyspark.sql import Observation
-
-    obs = Observation("parse_stats")
-    observed = outcomes.observe(
-        obs,
-        F.count_if(is_email(outcomes)).alias("success_count"),
-        F.count_if(F.col("failed")).alias("failure_count"),
-    )
-    return observed, obs

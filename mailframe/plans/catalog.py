@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
 from mailframe.operators import approx, corpus, eml, ingest, mailboxes, recipients
+from mailframe.plans import configured, jobs
+from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
 from mailframe.sources.tables import read_email_table, read_table
 
@@ -331,3 +333,31 @@ def mailbox_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFram
 
 def mailbox_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mailboxes.monthly_volume(read_table(spark, tables_dir, "mailbox_items"))
+
+
+# --- jobs that write their results -----------------------------------------
+
+
+def run_configured_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking job run through a configuration, read back from its output."""
+    out = scratch_path(spark, "top-recipients")
+    configured.run_configured_job(
+        spark,
+        {
+            "processor": "topRecipients",
+            "processedPath": f"{tables_dir.rstrip('/')}/emails.parquet",
+            "outputPath": out,
+            "topN": "100",
+        },
+    )
+    return spark.read.parquet(out)
+
+
+def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives, loose files and mailboxes ingested into one written email table."""
+    out = scratch_path(spark, "corpus")
+    folders, items, recips = _mailbox_tables(spark, tables_dir)
+    jobs.ingest_all_sources_job(
+        spark, _archives(spark, tables_dir), _files(spark, tables_dir), folders, items, recips, out
+    )
+    return read_email_table(spark, out)

@@ -185,13 +185,15 @@ SELECTED_SCHEMA = T.StructType(
 )
 
 
-def selected_archive_entries(archives: DataFrame, fmt: str) -> DataFrame:
+def selected_archive_entries(archives: DataFrame, fmt: str, emit: bool = True) -> DataFrame:
     """Unzip only the entries whose extension equals `fmt` (case-sensitive).
 
     Rows with a file_name are selected entries (content, or read_error when
     the entry data is corrupt). Each archive also yields one summary row with
     a null file_name: `skipped` counts its unselected entries, and
-    `read_error` is set when the archive cannot be opened at all.
+    `read_error` is set when the archive cannot be opened at all. With
+    `emit=False` selected entries are only counted, never inflated (a format
+    with no decoder).
     """
     out = pa.schema(
         [("archive", pa.string()), ("file_name", pa.string()), ("content", pa.binary()),
@@ -217,6 +219,8 @@ def selected_archive_entries(archives: DataFrame, fmt: str) -> DataFrame:
                     if extension_of(info.filename) != fmt:
                         skipped += 1
                         continue
+                    if not emit:
+                        continue
                     try:
                         data, err = zf.read(info), None
                     except Exception as exc:  # corrupt entry data is one failed file
