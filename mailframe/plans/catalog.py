@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
-from mailframe.operators import approx, corpus, eml, ingest, mailboxes, recipients
+from mailframe.operators import approx, corpus, eml, graph, ingest, mailboxes, recipients
 from mailframe.plans import configured, jobs
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
@@ -361,3 +361,21 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _archives(spark, tables_dir), _files(spark, tables_dir), folders, items, recips, out
     )
     return read_email_table(spark, out)
+
+
+# --- correspondent graph ----------------------------------------------------
+
+
+def correspondent_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    emails = _emails(spark, tables_dir)
+    return graph.connected_components(graph.correspondent_nodes(emails), graph.correspondent_edges(emails))
+
+
+def correspondent_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    emails = _emails(spark, tables_dir)
+    return graph.hop_distances(graph.correspondent_edges(emails), graph.busiest_sender(emails))
+
+
+def correspondent_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    emails = _emails(spark, tables_dir)
+    return graph.pagerank(graph.correspondent_nodes(emails), graph.correspondent_edges(emails))
