@@ -16,6 +16,8 @@ from mailframe.plans import configured, jobs
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
 from mailframe.sources.tables import read_email_table, read_table
+from mailframe.streaming import aggregates as streaming_aggregates
+from mailframe.streaming import ingest as streaming_ingest
 
 
 def _emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,3 +381,47 @@ def correspondent_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correspondent_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     emails = _emails(spark, tables_dir)
     return graph.pagerank(graph.correspondent_nodes(emails), graph.correspondent_edges(emails))
+
+
+# --- streaming ---------------------------------------------------------------
+
+
+def _ingest_stream(spark: SparkSession, tables_dir: str) -> str:
+    location = scratch_path(spark, "stream-ingest")
+    files = streaming_ingest.table_file_stream(spark, tables_dir, "mail_files.parquet")
+    streaming_ingest.start_mail_file_ingest(files, location, FORMAT).awaitTermination()
+    return location
+
+
+def stream_ingest_mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming_ingest.ingested_emails(spark, _ingest_stream(spark, tables_dir))
+
+
+def stream_parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = _ingest_stream(spark, tables_dir)
+    rows = streaming_ingest.parse_stats_stream(streaming_ingest.outcome_stream(spark, location))
+    streaming_ingest.start_running_aggregate(rows, location, "parse_stats", "complete").awaitTermination()
+    return streaming_ingest.latest_versions(spark, f"{location}/parse_stats", [])
+
+
+def stream_hourly_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = _ingest_stream(spark, tables_dir)
+    rows = streaming_ingest.hourly_file_counts_stream(streaming_ingest.outcome_stream(spark, location))
+    streaming_ingest.start_running_aggregate(rows, location, "hourly_file_counts", "update").awaitTermination()
+    return streaming_ingest.latest_versions(spark, f"{location}/hourly_file_counts", ["window_start"])
+
+
+def stream_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = scratch_path(spark, "stream-top")
+    emails = streaming_aggregates.email_stream(spark, tables_dir, "emails.parquet")
+    streaming_aggregates.start_top_recipients(emails, location, 100).awaitTermination()
+    return streaming_ingest.latest_versions(spark, f"{location}/top_recipients", []).orderBy(
+        F.desc("totalScore"), F.asc_nulls_last("recipient")
+    )
+
+
+def stream_average_body_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = scratch_path(spark, "stream-average")
+    emails = streaming_aggregates.email_stream(spark, tables_dir, "emails.parquet")
+    streaming_aggregates.start_average_body_length(emails, location).awaitTermination()
+    return streaming_ingest.latest_versions(spark, f"{location}/average_body_length", [])
