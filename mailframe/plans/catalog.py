@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
-from mailframe.operators import approx, corpus, eml, graph, ingest, mailboxes, recipients
-from mailframe.plans import configured, jobs
+from mailframe.operators import approx, corpus, eml, graph, ingest, mailbox_files, mailboxes, recipients
+from mailframe.plans import configured, jobs, resume
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
 from mailframe.sources.tables import read_email_table, read_table
@@ -425,3 +425,24 @@ def stream_average_body_length(spark: SparkSession, tables_dir: str) -> DataFram
     emails = streaming_aggregates.email_stream(spark, tables_dir, "emails.parquet")
     streaming_aggregates.start_average_body_length(emails, location).awaitTermination()
     return streaming_ingest.latest_versions(spark, f"{location}/average_body_length", [])
+
+
+def ingest_archives_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive ingest run as a restartable job, read back from its committed output."""
+    location = scratch_path(spark, "archive-ingest")
+    archives = resume.archive_table_stream(spark, tables_dir, "mail_archives.parquet")
+    resume.run_resumable_archive_ingest(archives, location, FORMAT)
+    return resume.resumable_emails(spark, location)
+
+
+def ingest_mailbox_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mailbox files found in the archives, read with the decoder available here.
+
+    No mailbox codec is installed, so every mailbox file is reported as one
+    failure (archive, file_name, reason); with a real decoder the same path
+    yields the email rows (see plans.jobs.ingest_mailbox_archives_job).
+    """
+    decoded = mailbox_files.decode_mailbox_files(
+        _archives(spark, tables_dir), mailbox_files.unsupported_mailbox_decoder, "pst"
+    )
+    return mailbox_files.mailbox_failures(decoded)

@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.operators import corpus, ingest, mailboxes, recipients
+from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
 from mailframe.session import cut_lineage
 from mailframe.sources.archives import read_binary_files
 from mailframe.sources.tables import read_email_table, write_table
@@ -116,6 +116,33 @@ def ingest_all_sources_job(
     return {"success_count": int(row["success_count"]), "failure_count": int(row["failure_count"])}
 
 
+def ingest_mailbox_archives_job(
+    spark: SparkSession,
+    archives,
+    output_path: str,
+    decoder,
+    fmt: str = "pst",
+    glob: str | None = None,
+    failures_path: str | None = None,
+) -> dict:
+    """Mailbox files inside archives to the email table through `decoder`.
+
+    Each mailbox file decodes once (the tagged rows are materialised in the
+    shared checkpoint folder); a file that does not decode is one failure.
+    """
+    if decoder is None:
+        raise ValueError("a mailbox decoder is required to ingest mailbox files")
+    decoded = cut_lineage(mailbox_files.decode_mailbox_files(_files(spark, archives, glob), decoder, fmt))
+    folders, items, recips = mailbox_files.mailbox_tables(decoded)
+    write_table(mailboxes.flatten_mailboxes(folders, items, recips), output_path)
+    failures = mailbox_files.mailbox_failures(decoded)
+    write_table(failures, failures_path or failures_path_for(output_path))
+    return {
+        "success_count": spark.read.parquet(output_path).count(),
+        "failure_count": spark.read.parquet(failures_path or failures_path_for(output_path)).count(),
+    }
+
+
 def average_length_job(spark: SparkSession, processed_path: str, output_path: str) -> float | None:
     """Mean words per body over the email table; writes one row and returns it."""
     write_table(corpus.average_body_length(read_email_table(spark, processed_path)), output_path)
