@@ -21,8 +21,6 @@ from mailframe.session import cut_lineage
 
 # Folder trees deeper than this are treated as corrupt and cut off.
 MAX_FOLDER_DEPTH = 256
-# Lineage of the level-by-level walk is cut every this many levels.
-_CUT_EVERY = 8
 
 # First sort component of an item step: larger than any folder position, so
 # a folder's subfolders are walked before its own items.
@@ -56,7 +54,7 @@ def reachable_folders(folders: DataFrame, max_depth: int = MAX_FOLDER_DEPTH) ->
         F.array(F.col("folder_id")).alias("ancestors"),
         F.array().cast(_STEP_TYPE).alias("walk_key"),
     )
-    out = level
+    levels = [level]
     for depth in range(1, max_depth + 1):
         p = level.alias("p")
         level = f.join(
@@ -71,13 +69,15 @@ def reachable_folders(folders: DataFrame, max_depth: int = MAX_FOLDER_DEPTH) ->
                 F.col("p.walk_key"), F.array(_step(F.col("c.position"), F.col("c.folder_id"), F.lit(0)))
             ).alias("walk_key"),
         )
-        if depth % _CUT_EVERY == 0:
-            level = cut_lineage(level)
+        # Each level is materialised, so the next join and the emptiness
+        # check read only the previous level instead of replaying the walk.
+        level = cut_lineage(level)
         if level.isEmpty():
             break
-        out = out.unionByName(level)
-        if depth % _CUT_EVERY == 0:
-            out = cut_lineage(out)
+        levels.append(level)
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
     return out
 
 
