@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
-from mailframe.operators import approx, corpus, eml, graph, ingest, mailbox_files, mailboxes, recipients
+from mailframe.operators import approx, classify, corpus, eml, graph, ingest, mailbox_files, mailboxes, recipients
 from mailframe.plans import configured, jobs, resume
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
@@ -446,3 +446,10 @@ def ingest_mailbox_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         _archives(spark, tables_dir), mailbox_files.unsupported_mailbox_decoder, "pst"
     )
     return mailbox_files.mailbox_failures(decoded)
+
+
+# --- learned and exploratory reports ----------------------------------------
+
+
+def folder_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.folder_classifier(*_mailbox_tables(spark, tables_dir))
