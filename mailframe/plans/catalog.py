@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null, trim_whitespace
-from mailframe.operators import approx, classify, corpus, eml, graph, ingest, mailbox_files, mailboxes, recipients
+from mailframe.operators import (
+    approx,
+    classify,
+    corpus,
+    eml,
+    graph,
+    ingest,
+    mailbox_files,
+    mailboxes,
+    recipients,
+    similarity,
+    topics,
+)
 from mailframe.plans import configured, jobs, resume
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
@@ -453,3 +465,11 @@ def ingest_mailbox_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def folder_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.folder_classifier(*_mailbox_tables(spark, tables_dir))
+
+
+def near_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_bodies(_emails(spark, tables_dir))
+
+
+def email_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.email_topic_clusters(_emails(spark, tables_dir))
