@@ -94,7 +94,7 @@ LISTING_SCHEMA = T.StructType(
 
 def archive_listing(archives: DataFrame) -> DataFrame:
     """Central-directory listing: one row per entry (no inflation), and one row
-    with null file_name for an archive that cannot be opened.
+    with null file_name for an archive that cannot be opened or has no entries.
 
     Columns: archive, length, readable, file_name, size.
     """
@@ -108,7 +108,10 @@ def archive_listing(archives: DataFrame) -> DataFrame:
             b = _Batcher(out)
             paths = batch.column("path").to_pylist()
             lengths = batch.column("length").to_pylist()
-            for i, content in enumerate(batch.column("content").to_pylist()):
+            contents = batch.column("content")
+            for i in range(batch.num_rows):
+                # One archive's bytes at a time, not the whole batch as Python objects.
+                content = contents[i].as_py()
                 try:
                     infos = _open(content).infolist()
                 except Exception:  # unreadable archive: one row, readable=false
@@ -116,6 +119,11 @@ def archive_listing(archives: DataFrame) -> DataFrame:
                     if r is not None:
                         yield r
                     continue
+                if not infos:
+                    # A readable archive without entries still gets its row.
+                    r = b.add(archive=paths[i], length=lengths[i], readable=True)
+                    if r is not None:
+                        yield r
                 for info in infos:
                     r = b.add(archive=paths[i], length=lengths[i], readable=True,
                               file_name=info.filename, size=info.file_size)
@@ -153,7 +161,10 @@ def list_archive_entries(archives: DataFrame) -> DataFrame:
         for batch in batches:
             b = _Batcher(out, "content")
             paths = batch.column("path").to_pylist()
-            for i, content in enumerate(batch.column("content").to_pylist()):
+            contents = batch.column("content")
+            for i in range(batch.num_rows):
+                # One archive's bytes at a time, not the whole batch as Python objects.
+                content = contents[i].as_py()
                 try:
                     zf = _open(content)
                     infos = zf.infolist()
@@ -204,7 +215,10 @@ def selected_archive_entries(archives: DataFrame, fmt: str, emit: bool = True) -
         for batch in batches:
             b = _Batcher(out, "content")
             paths = batch.column("path").to_pylist()
-            for i, content in enumerate(batch.column("content").to_pylist()):
+            contents = batch.column("content")
+            for i in range(batch.num_rows):
+                # One archive's bytes at a time, not the whole batch as Python objects.
+                content = contents[i].as_py()
                 try:
                     zf = _open(content)
                     infos = zf.infolist()

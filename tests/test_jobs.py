@@ -136,3 +136,20 @@ def test_configured_job_dispatch_and_errors(spark, scratch_dir, archive_folder):
         fh.write(f"# ingest\nprocessor=preprocess\nemailsPath={archive_folder}\noutputPath={out}\nemailFormat=eml\npathGlob=*.zip\n")
     result = configured.run_configured_job(spark, props)
     assert result == {"processor": "preprocess", "success_count": 3, "failure_count": 3}
+
+
+def test_archive_inventory_and_extension_counts(spark, archive_folder):
+    from mailframe.operators import ingest
+    from mailframe.sources.archives import archive_listing, read_binary_files
+
+    with zipfile.ZipFile(os.path.join(archive_folder, "empty_xml.zip"), "w"):
+        pass
+    with open(os.path.join(archive_folder, "zero_xml.zip"), "wb"):
+        pass
+    listing = archive_listing(read_binary_files(spark, archive_folder, glob="*.zip"))
+    inv = {os.path.basename(r.archive): r for r in ingest.archive_inventory(listing).collect()}
+    assert (inv["a_xml.zip"].readable, inv["a_xml.zip"].entries, inv["a_xml.zip"].eml_entries) == (True, 8, 3)
+    assert (inv["empty_xml.zip"].readable, inv["empty_xml.zip"].entries, inv["empty_xml.zip"].bytes) == (True, 0, 0)
+    assert inv["c_xml.zip"].readable is False and inv["c_xml.zip"].entries is None
+    counts = {r.extension: r.entries for r in ingest.archive_extension_counts(listing).collect()}
+    assert counts == {"xml": 1, "eml": 5, "EML": 1, "txt": 1, "pst": 1, "": 1}
