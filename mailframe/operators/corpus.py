@@ -121,16 +121,39 @@ def distinct_emails(emails: DataFrame) -> DataFrame:
     return emails.select(*EMAIL_COLUMNS).distinct()
 
 
+def content_fingerprint(*cols: str) -> F.Column:
+    """A 96-bit fingerprint of column values (nulls and positions distinguished).
+
+    Two independent hashes (64-bit xxHash and 32-bit Murmur3) of the values
+    plus their null flags, so ('x', null) and (null, 'x') differ. Grouping on
+    it shuffles 12 bytes per row instead of whole bodies; two different
+    contents collide with probability about n^2 / 2^97, negligible even for
+    10^12 rows.
+    """
+    parts = []
+    for c in cols:
+        col = F.col(c)
+        if c == "recipients":
+            col = F.transform(
+                col,
+                lambda r: F.struct(
+                    r.emailAddress, r.emailAddress.isNull(), r.recipientType, r.recipientType.isNull()
+                ),
+            )
+        parts += [col, F.col(c).isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
 def duplicate_message_ids(emails: DataFrame) -> DataFrame:
     """Message ids on two or more rows: copies and distinct content versions.
 
-    Two aggregation levels: first by (id, content) so copies of a hot id
-    collapse map-side, then by id over the few versions that remain.
+    Two aggregation levels over (id, content fingerprint): copies of a hot id
+    collapse map-side, and only the few versions per id remain for the
+    second level.
     """
-    content = ["subject", "body", "from", "recipients"]
     versions = (
         emails.where(F.col("messageId").isNotNull())
-        .groupBy("messageId", *content)
+        .groupBy("messageId", content_fingerprint("subject", "body", "from", "recipients").alias("fp"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
@@ -141,19 +164,29 @@ def duplicate_message_ids(emails: DataFrame) -> DataFrame:
 
 
 def email_field_profile(emails: DataFrame) -> DataFrame:
-    """One row of completeness counts, including the number of distinct rows."""
-    grouped = emails.groupBy(*EMAIL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+    """One row of completeness counts, including the number of distinct rows
+    (counted over row fingerprints, so whole rows are never shuffled)."""
+    null_flags = {
+        "m": F.col("messageId").isNull(),
+        "s": F.col("subject").isNull(),
+        "b": F.col("body").isNull(),
+        "f": F.col("from").isNull(),
+        "r": F.size("recipients") == 0,
+    }
+    grouped = emails.select(
+        content_fingerprint(*EMAIL_COLUMNS).alias("fp"), *[v.alias(k) for k, v in null_flags.items()]
+    ).groupBy("fp", *null_flags).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(flag):
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("n"))), F.lit(0)).cast("long")
 
     return grouped.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
-        rows_where(F.col("messageId").isNull()).alias("null_message_ids"),
-        rows_where(F.col("subject").isNull()).alias("null_subjects"),
-        rows_where(F.col("body").isNull()).alias("null_bodies"),
-        rows_where(F.col("from").isNull()).alias("null_senders"),
-        rows_where(F.size("recipients") == 0).alias("no_recipients"),
+        rows_where("m").alias("null_message_ids"),
+        rows_where("s").alias("null_subjects"),
+        rows_where("b").alias("null_bodies"),
+        rows_where("f").alias("null_senders"),
+        rows_where("r").alias("no_recipients"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
 

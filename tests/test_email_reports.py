@@ -47,3 +47,20 @@ def test_report_matches_sql(spark, name, scale):
     assert df.columns == cols
     got = df.collect()
     assert canonical_rows(got) == canonical_rows(expected)
+
+
+def test_fingerprint_separates_nulls_and_positions(spark):
+    from mailframe.operators.corpus import content_fingerprint
+    from mailframe.schema import EMAIL_SCHEMA
+
+    rows = [
+        ("x", None, "b", "f", [("a", None)]),
+        (None, "x", "b", "f", [("a", None)]),
+        ("x", None, "b", "f", [(None, "a")]),
+        ("x", None, "b", "f", [("a", None), ("c", "To")]),
+        ("x", None, "b", "f", [("a", None)]),
+    ]
+    df = spark.createDataFrame(rows, EMAIL_SCHEMA)
+    fps = [r.fp for r in df.select(content_fingerprint(*df.columns).alias("fp")).collect()]
+    assert len(set(fps[:4])) == 4
+    assert fps[0] == fps[4]
