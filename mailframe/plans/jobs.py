@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
-from mailframe.session import cut_lineage
+from mailframe.session import arrow_batch_rows, cut_lineage
 from mailframe.sources.archives import read_binary_files
 from mailframe.sources.tables import read_email_table, write_table
 
@@ -32,7 +32,8 @@ def _files(spark: SparkSession, source, glob: str | None) -> DataFrame:
 def _write_outcomes(outcomes: DataFrame, output_path: str, failures_path: str | None) -> dict:
     # Decoding runs once: the outcome table is materialised in the shared
     # checkpoint folder, then emails, failures and counts are read from it.
-    outcomes = cut_lineage(outcomes)
+    with arrow_batch_rows(outcomes.sparkSession):
+        outcomes = cut_lineage(outcomes)
     write_table(ingest.emails_of(outcomes), output_path)
     write_table(ingest.failures_of(outcomes), failures_path or failures_path_for(output_path))
     row = ingest.parse_stats(outcomes).first()
@@ -108,7 +109,8 @@ def ingest_all_sources_job(
     outcomes = ingest.archive_outcomes(_files(spark, archives, None), fmt).unionByName(
         ingest.file_outcomes(_files(spark, files, None), fmt)
     )
-    outcomes = cut_lineage(outcomes)
+    with arrow_batch_rows(spark):
+        outcomes = cut_lineage(outcomes)
     mail = mailboxes.flatten_mailboxes(table(folders), table(items), table(item_recipients))
     write_table(ingest.emails_of(outcomes).unionByName(mail), output_path)
     write_table(ingest.failures_of(outcomes), failures_path or failures_path_for(output_path))
@@ -132,7 +134,8 @@ def ingest_mailbox_archives_job(
     """
     if decoder is None:
         raise ValueError("a mailbox decoder is required to ingest mailbox files")
-    decoded = cut_lineage(mailbox_files.decode_mailbox_files(_files(spark, archives, glob), decoder, fmt))
+    with arrow_batch_rows(spark):
+        decoded = cut_lineage(mailbox_files.decode_mailbox_files(_files(spark, archives, glob), decoder, fmt))
     folders, items, recips = mailbox_files.mailbox_tables(decoded)
     write_table(mailboxes.flatten_mailboxes(folders, items, recips), output_path)
     failures = mailbox_files.mailbox_failures(decoded)

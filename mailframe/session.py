@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,3 +42,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark).rstrip('/')}/mailframe-{name}-{uuid.uuid4().hex}"
+
+
+# Rows per Arrow batch sent to the Python decoding stages. Archive and message
+# rows carry whole files, so the default of 10,000 rows could put gigabytes in
+# one batch.
+FILE_ROWS_PER_ARROW_BATCH = 32
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def arrow_batch_rows(spark: SparkSession, rows: int = FILE_ROWS_PER_ARROW_BATCH):
+    """Run the enclosed actions with at most `rows` rows per Arrow batch."""
+    old = spark.conf.get(_ARROW_ROWS)
+    spark.conf.set(_ARROW_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_ROWS, old)
