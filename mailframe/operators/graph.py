@@ -9,6 +9,9 @@ All three algorithms are iterative DataFrame joins over a node table and an
 aggregated edge table. Every iteration is materialised in the shared
 checkpoint folder, which keeps plans short and lets a job survive lost
 executors; only a scalar per iteration (a count or a sum) reaches the driver.
+PageRank, which runs the most rounds, keeps its edges and ranks as tables
+bucketed on the join key, so the edges are never shuffled after the first
+write.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.session import cut_lineage
+from mailframe.session import bucketed_table, cut_lineage
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
@@ -125,31 +128,40 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
+    spark = nodes.sparkSession
+    buckets = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    transitions = cut_lineage(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
+    # Edges and ranks are bucketed on the join key into the same number of
+    # buckets: each round joins them without moving the edges, and only the
+    # per-destination partial sums are shuffled.
+    transitions = bucketed_table(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")),
+        "src",
+        buckets,
+        "transitions",
     )
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = cut_lineage(
+    ranks = bucketed_table(
         nodes.select(F.col("address").alias("node"))
         .join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")),
+        "node",
+        buckets,
+        "ranks",
     )
     for _ in range(max_iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            transitions.join(ranks, transitions["src"] == ranks["node"])
+            .groupBy(transitions["dst"].alias("node"))
+            .agg(F.sum(ranks["rank"] * transitions["p"]).alias("c"))
         )
+        new_rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
         nxt = ranks.join(contrib, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.abs(F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)) - F.col("rank")).alias("delta"),
+            "node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
-        ranks = cut_lineage(nxt)
+        ranks = bucketed_table(nxt, "node", buckets, "ranks")
         change = ranks.agg(F.sum("delta")).first()[0]
         ranks = ranks.drop("delta")
         if change is None or change < tolerance:
