@@ -13,6 +13,8 @@ from __future__ import annotations
 import base64
 import binascii
 import email
+import email.message
+import quopri
 import re
 from email import policy
 
@@ -150,6 +152,30 @@ def _text_part(msg):
     return None
 
 
+def _single_part_payload(top, body: bytes):
+    """Decoded bytes and charset of a single-part text message, without the
+    stdlib parser; None when the message needs the full MIME parser."""
+    msg = email.message.Message()
+    for h in top:
+        msg[h[1].decode("ascii")] = _text(h[2]).strip()
+    if msg.get_content_maintype() != "text":
+        return None
+    cte = (msg.get("content-transfer-encoding") or "").strip().lower()
+    if cte in ("", "7bit", "8bit", "binary"):
+        data = body
+    elif cte == "quoted-printable":
+        data = quopri.decodestring(body)
+    elif cte == "base64":
+        joined = b"".join(body.split())
+        try:
+            data = base64.b64decode(joined + b"=" * (-len(joined) % 4), validate=True)
+        except (binascii.Error, ValueError):
+            return None
+    else:
+        return None
+    return data, msg.get_content_charset() or "us-ascii"
+
+
 def decode_body(headers, body: bytes | None) -> str | None:
     """Text of the message body: the message itself when it is text (or has no
     content type), else the first inline text/plain part, else the first
@@ -159,6 +185,29 @@ def decode_body(headers, body: bytes | None) -> str | None:
     if body is None:
         body = b""
     top = [h for h in headers if h[0] in _CONTENT_HEADERS]
+    ctype = next((_text(h[2]).strip().lower() for h in top if h[0] == b"content-type"), "")
+    if not ctype.startswith("multipart/"):
+        fast = _single_part_payload(top, body)
+        if fast is not None:
+            return _charset_decode(*fast)
+        if ctype and not ctype.startswith("text/") and "/" in ctype:
+            return None
+    rebuilt = b"".join(h[1] + b":" + h[2] + b"\n" for h in top) + b"\n" + body
+    msg = email.message_from_bytes(rebuilt, policy=policy.compat32)
+    part = _text_part(msg)
+    if part is None:
+        return None
+    payload = part.get_payload(decode=True)
+    if payload is None:
+        return None
+    return _charset_decode(payload, part.get_content_charset() or "us-ascii")
+
+
+def decode_body_full(headers, body: bytes | None) -> str | None:
+    """decode_body through the stdlib MIME parser only (reference path)."""
+    if body is None:
+        body = b""
+    top = [h for h in headers if h[0] in _CONTENT_HEADERS]
     rebuilt = b"".join(h[1] + b":" + h[2] + b"\n" for h in top) + b"\n" + body
     msg = email.message_from_bytes(rebuilt, policy=policy.compat32)
     part = _text_part(msg)

@@ -78,3 +78,21 @@ def test_reports_do_not_depend_on_partitioning(spark):
         one = canonical_rows(report(emails.repartition(1)).collect())
         many = canonical_rows(report(emails.repartition(13, "subject")).collect())
         assert one == many, report.__name__
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    body=BODY,
+    cte=st.sampled_from(["7bit", "8bit", "base64", "quoted-printable", "x-unknown"]),
+    ctype=st.sampled_from(["text/plain; charset=utf-8", "text/html", "TEXT/PLAIN; charset=\"latin-1\"", "application/pdf", ""]),
+)
+def test_single_part_fast_path_matches_full_parser(body, cte, ctype):
+    from mailframe.operators.mime import decode_body, decode_body_full, split_header_block
+
+    data = body.encode("utf-8")
+    payload = {"base64": base64.encodebytes, "quoted-printable": quopri.encodestring}.get(cte, lambda x: x)(data)
+    head = b"Content-Transfer-Encoding: " + cte.encode() + b"\n"
+    if ctype:
+        head = b"Content-Type: " + ctype.encode() + b"\n" + head
+    headers, rest = split_header_block(head + b"\n" + payload)
+    assert decode_body(headers, rest) == decode_body_full(headers, rest)
