@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailframe.functions import file_extension
 from mailframe.operators.eml import decode_files
 from mailframe.schema import EMAIL_COLUMNS
-from mailframe.sources.archives import mail_file_entries, selected_archive_entries
+from mailframe.sources.archives import mail_file_entries, read_entry_refs, selected_archive_entries, selected_entry_refs
 
 # Formats the ingest can route to a decoder.
 DECODERS = ("eml", "pst")
@@ -45,6 +45,23 @@ def _spread(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
     return df.repartition(n, *[F.col(k) for k in keys])
 
 
+def archive_outcomes_by_path(paths: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
+    """archive_outcomes for archives read by path: only central directories
+    are read per archive, then entries are spread over all tasks and each
+    task inflates and decodes its share. An archive holding a large share of
+    all entries is therefore split across the cluster instead of being
+    unzipped by one task. `paths` has a `path` column (see archive_paths)."""
+    refs = selected_entry_refs(paths, fmt)
+    if fmt != "eml":
+        # No message decoder for this format: keep only the archive summaries.
+        refs = refs.where(F.col("file_name").isNull())
+    refs = _spread(refs, partitions, "archive", "file_name")
+    # Entries of one archive stay together within a task, so each task opens
+    # an archive once per run of its entries.
+    refs = refs.sortWithinPartitions("archive")
+    return _outcomes_from_entries(read_entry_refs(refs))
+
+
 def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
     """One decoding pass over archives.
 
@@ -57,7 +74,10 @@ def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions:
     # ingest_mailbox_archives with a caller-supplied decoder, and entries of
     # any other format yield neither an email nor a failure.
     raw = selected_archive_entries(archives, fmt, emit=fmt == "eml")
-    raw = _spread(raw, partitions, "archive", "file_name")
+    return _outcomes_from_entries(_spread(raw, partitions, "archive", "file_name"))
+
+
+def _outcomes_from_entries(raw: DataFrame) -> DataFrame:
     decoded = decode_files(raw)
     read_error = F.col("read_error")
     failed = F.when(read_error.isNotNull(), F.lit(True)).when(F.col("file_name").isNull(), F.lit(False)).otherwise(F.col("failed"))

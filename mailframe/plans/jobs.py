@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
 from mailframe.session import arrow_batch_rows, cut_lineage
-from mailframe.sources.archives import read_binary_files
+from mailframe.sources.archives import archive_paths, read_binary_files
 from mailframe.sources.tables import read_email_table, write_table
 
 log = logging.getLogger(__name__)
@@ -50,14 +50,24 @@ def ingest_archives_job(
     glob: str | None = None,
     failures_path: str | None = None,
     partitions: int | None = None,
+    split_archives: bool = False,
 ) -> dict:
     """ZIP archives to the email table, with the failure list and counts.
 
     `archives` is a path or glob (one archive per file) or a DataFrame with
     path and content columns. Entries whose extension equals `fmt` are
     decoded; a file that fails is counted and listed, and the job continues.
+
+    With `split_archives` (paths only), archives are opened by path and only
+    their directories are read up front; entries are then inflated and
+    decoded by all tasks, so one huge archive does not stall a single task.
+    The file system must be one pyarrow can open (local or mounted paths,
+    hdfs:, s3:).
     """
-    outcomes = ingest.archive_outcomes(_files(spark, archives, glob), fmt, partitions)
+    if split_archives and isinstance(archives, str):
+        outcomes = ingest.archive_outcomes_by_path(archive_paths(spark, archives, glob), fmt, partitions)
+    else:
+        outcomes = ingest.archive_outcomes(_files(spark, archives, glob), fmt, partitions)
     return _write_outcomes(outcomes, output_path, failures_path)
 
 

@@ -261,3 +261,111 @@ def mail_file_entries(files: DataFrame, *keep: str) -> DataFrame:
         F.col("content"),
         *keep,
     )
+
+
+# --- reading archives by path, for archives too large for one task ---------
+
+REFS_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("read_error", T.StringType()),
+    ]
+)
+
+
+def _open_path(path: str):
+    """Open an archive by path for random access (any file system pyarrow can
+    open: local and mounted paths, file:, hdfs:, s3:)."""
+    from pyarrow import fs
+
+    if "://" in path or path.startswith("file:"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = fs.LocalFileSystem(), path
+    return zipfile.ZipFile(filesystem.open_input_file(inner))
+
+
+def archive_paths(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Archive files under `path` as (path, length) — the binaryFile source
+    skips reading file contents when the content column is not selected."""
+    return read_binary_files(spark, path, glob).select("path", "length")
+
+
+def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
+    """Read only each archive's central directory and list the entries whose
+    extension equals `fmt`, plus one summary row per archive (null file_name,
+    `skipped` = unselected entries, `read_error` when it cannot be opened).
+    No entry is inflated here."""
+    out = pa.schema(
+        [("archive", pa.string()), ("file_name", pa.string()), ("skipped", pa.int64()), ("read_error", pa.string())]
+    )
+
+    def run(batches):
+        for batch in batches:
+            b = _Batcher(out)
+            for p in batch.column("path").to_pylist():
+                try:
+                    with _open_path(p) as zf:
+                        infos = zf.infolist()
+                except Exception as exc:  # the whole archive is one failure
+                    r = b.add(archive=p, skipped=0, read_error=f"unreadable archive: {type(exc).__name__}: {exc}"[:500])
+                    if r is not None:
+                        yield r
+                    continue
+                skipped = 0
+                for info in infos:
+                    if extension_of(info.filename) != fmt:
+                        skipped += 1
+                        continue
+                    r = b.add(archive=p, file_name=info.filename)
+                    if r is not None:
+                        yield r
+                r = b.add(archive=p, skipped=skipped)
+                if r is not None:
+                    yield r
+            r = b.flush()
+            if r is not None:
+                yield r
+
+    return paths.select("path").mapInArrow(run, REFS_SCHEMA)
+
+
+def read_entry_refs(refs: DataFrame) -> DataFrame:
+    """Inflate the entries named by entry references, each task opening the
+    archives it needs by path. Adds `content`; summary rows pass through."""
+    out = pa.schema(
+        [("archive", pa.string()), ("file_name", pa.string()), ("content", pa.binary()),
+         ("skipped", pa.int64()), ("read_error", pa.string())]
+    )
+
+    def run(batches):
+        current, zf = None, None
+        try:
+            for batch in batches:
+                b = _Batcher(out, "content")
+                rows = batch.to_pylist()
+                for row in rows:
+                    data, err = None, row["read_error"]
+                    if row["file_name"] is not None and err is None:
+                        try:
+                            if row["archive"] != current:
+                                if zf is not None:
+                                    zf.close()
+                                current, zf = row["archive"], _open_path(row["archive"])
+                            data = zf.read(row["file_name"])
+                        except Exception as exc:  # corrupt entry data is one failed file
+                            err = f"unreadable entry: {type(exc).__name__}: {exc}"[:500]
+                    r = b.add(archive=row["archive"], file_name=row["file_name"], content=data,
+                              skipped=row["skipped"], read_error=err)
+                    if r is not None:
+                        yield r
+                r = b.flush()
+                if r is not None:
+                    yield r
+        finally:
+            if zf is not None:
+                zf.close()
+
+    return refs.mapInArrow(run, SELECTED_SCHEMA)

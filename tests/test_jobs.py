@@ -13,6 +13,7 @@ import pytest
 
 from mailframe.plans import configured, jobs
 from mailframe.sources.tables import SchemaMismatch, read_email_table
+from tests.conftest import canonical_rows
 
 
 def message(i: int) -> bytes:
@@ -153,3 +154,18 @@ def test_archive_inventory_and_extension_counts(spark, archive_folder):
     assert inv["c_xml.zip"].readable is False and inv["c_xml.zip"].entries is None
     counts = {r.extension: r.entries for r in ingest.archive_extension_counts(listing).collect()}
     assert counts == {"xml": 1, "eml": 5, "EML": 1, "txt": 1, "pst": 1, "": 1}
+
+
+def test_split_archive_reading_matches_whole_archive_reading(spark, archive_folder, scratch_dir):
+    from mailframe.operators import ingest
+    from mailframe.sources.archives import archive_paths, read_binary_files
+
+    big = {f"big/mail/{i}.eml": message(i) for i in range(40)} | {"big/readme.txt": b"x", "big/bad.eml": b""}
+    write_archive(archive_folder, "big_xml.zip", big)
+    whole = ingest.archive_outcomes(read_binary_files(spark, archive_folder, glob="*.zip"))
+    split = ingest.archive_outcomes_by_path(archive_paths(spark, archive_folder, glob="*.zip"), partitions=5)
+    cols = ["archive", "file_name", "skipped", "failed", "messageId", "subject", "body", "from", "recipients"]
+    assert canonical_rows(split.select(*cols).collect()) == canonical_rows(whole.select(*cols).collect())
+    out = os.path.join(scratch_dir, "split")
+    stats = jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip", split_archives=True)
+    assert stats == {"success_count": 43, "failure_count": 4}
