@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mailframe.operators import ingest
 from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS
+from mailframe.session import arrow_batch_rows
 from mailframe.streaming.ingest import CHECKPOINTS, LATE_FILE_AGE
 
 OUTCOMES = "outcomes"
@@ -67,7 +68,7 @@ def run_resumable_archive_ingest(
         .when(F.col("file_name").isNotNull(), F.lit("email"))
         .otherwise(F.lit("archive"))
     )
-    query = (
+    writer = (
         outcomes.withColumn("status", status)
         .writeStream.format("parquet")
         .partitionBy("status")
@@ -75,8 +76,9 @@ def run_resumable_archive_ingest(
         .option("path", f"{location}/{OUTCOMES}")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with arrow_batch_rows(archives.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailframe.operators.eml import decode_files
 from mailframe.operators.ingest import DEFAULT_FORMAT, _spread, select_entries_by_extension
 from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS
+from mailframe.session import arrow_batch_rows
 from mailframe.sources.archives import mail_file_entries
 
 OUTCOMES = "outcomes"
@@ -105,7 +106,10 @@ def start_mail_file_ingest(
         .option("path", f"{location}/{OUTCOMES}")
         .outputMode("append")
     )
-    return _trigger(writer, available_now, interval).start()
+    # The query runs on a copy of the session taken at start, so the batch
+    # bound for whole-file rows applies to every micro-batch.
+    with arrow_batch_rows(files.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def outcomes(spark: SparkSession, location: str) -> DataFrame:
