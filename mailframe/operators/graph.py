@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mailframe.session import bucketed_table, cut_lineage
 
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-12
+PAGERANK_TOLERANCE = 1e-13
 MAX_ITERATIONS = 500
 
 
@@ -98,20 +98,22 @@ def hop_distances(edges: DataFrame, source: str | None, max_iterations: int = MA
     if source is None:
         return spark.createDataFrame([], "address string, hops int")
     links = cut_lineage(edges.select("src", "dst").distinct())
-    visited = spark.createDataFrame([(source, 0)], "address string, hops int")
-    frontier = visited.select(F.col("address").alias("src"))
-    for hop in range(1, max_iterations + 1):
+    visited = cut_lineage(spark.createDataFrame([(source, 0)], "address string, hops int"))
+    frontier = visited.select(F.col("address").alias("src"), "hops")
+    for _ in range(max_iterations):
+        # Hops come from the frontier (not a per-round literal), so each round
+        # compiles to the same generated code.
         reached = (
             links.join(frontier, "src")
-            .select(F.col("dst").alias("address"))
-            .distinct()
+            .groupBy(F.col("dst").alias("address"))
+            .agg((F.min("hops") + 1).cast("int").alias("hops"))
             .join(visited, "address", "left_anti")
         )
-        reached = cut_lineage(reached.select("address", F.lit(hop).alias("hops")))
+        reached = cut_lineage(reached)
         if reached.isEmpty():
             break
         visited = cut_lineage(visited.unionByName(reached))
-        frontier = reached.select(F.col("address").alias("src"))
+        frontier = reached.select(F.col("address").alias("src"), "hops")
     return visited
 
 
@@ -149,15 +151,19 @@ def pagerank(
         buckets,
         "ranks",
     )
+    # Rank that would leave through nodes without out-edges is dropped during
+    # the iteration and the result is normalised at the end: with dangling
+    # rank spread uniformly, like the teleport term, this gives the same
+    # vector (the normalised solution of x = (1-d)/N + d M x). Every round
+    # then uses the same constants and reuses the same generated code.
+    teleport = F.lit((1.0 - damping) / n)
     for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             transitions.join(ranks, transitions["src"] == ranks["node"])
             .groupBy(transitions["dst"].alias("node"))
             .agg(F.sum(ranks["rank"] * transitions["p"]).alias("c"))
         )
-        new_rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
+        new_rank = teleport + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
         nxt = ranks.join(contrib, "node", "left").select(
             "node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
@@ -166,4 +172,5 @@ def pagerank(
         ranks = ranks.drop("delta")
         if change is None or change < tolerance:
             break
-    return ranks.select(F.col("node").alias("address"), "rank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select(F.col("node").alias("address"), (F.col("rank") / F.lit(total)).alias("rank"))
