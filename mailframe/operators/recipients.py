@@ -196,6 +196,34 @@ def top_recipient_mailboxes(emails: DataFrame, n: int = DEFAULT_TOP_N) -> DataFr
     )
 
 
+def sender_domain_counts(emails: DataFrame) -> DataFrame:
+    """Mail volume sent per sender domain: rows and distinct folded sender
+    mailboxes. Senders are folded like recipients; bare names and directory
+    paths drop out."""
+    folded = emails.select(address_mailbox("from").alias("mailbox")).where(F.col("mailbox").isNotNull())
+    return folded.groupBy(address_domain("mailbox").alias("domain")).agg(
+        F.count(F.lit(1)).alias("emails"), F.countDistinct("mailbox").alias("distinct_senders")
+    )
+
+
+def sender_reach(emails: DataFrame) -> DataFrame:
+    """Per exact sender: rows sent, recipient occurrences and distinct
+    recipient strings reached."""
+    occ = _sender_recipient_occurrences(emails)
+    sent = emails.where(F.col("from").isNotNull()).groupBy(F.col("from").alias("sender")).agg(
+        F.count(F.lit(1)).alias("emails")
+    )
+    reach = occ.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("recipient_occurrences"), F.countDistinct("recipient").alias("distinct_recipients")
+    )
+    return sent.join(reach, "sender", "left").select(
+        "sender",
+        "emails",
+        F.coalesce("recipient_occurrences", F.lit(0)).cast("long").alias("recipient_occurrences"),
+        F.coalesce("distinct_recipients", F.lit(0)).cast("long").alias("distinct_recipients"),
+    )
+
+
 # DuckDB statements over a view named `emails` that state what the operators
 # above return; tests compare both on the same tables.
 _UNNESTED = "(SELECT u.r.emailAddress AS emailAddress, u.r.recipientType AS recipientType, e.\"from\" AS sender FROM emails e, unnest(e.recipients) AS u(r))"
@@ -281,3 +309,22 @@ WITH m AS {_MAILBOXES}
 SELECT mailbox, SUM({_SCORE}) AS totalScore FROM m WHERE contains(mailbox, '@')
 GROUP BY 1 ORDER BY totalScore DESC, mailbox LIMIT 100
 """
+
+SENDER_DOMAIN_COUNTS_SQL = f"""
+WITH m AS (SELECT lower(CASE WHEN length(t) >= 2 AND ((left(t, 1) = chr(39) AND right(t, 1) = chr(39))
+    OR (left(t, 1) = '"' AND right(t, 1) = '"')) THEN substr(t, 2, length(t) - 2) ELSE t END) AS mailbox
+  FROM (SELECT trim(CASE WHEN regexp_matches("from", '<[^<>]*>')
+      THEN regexp_extract("from", '(?s)^.*<([^<>]*)>', 1) ELSE "from" END, {_WS_CHARS}) AS t
+    FROM emails WHERE "from" IS NOT NULL))
+SELECT split_part(mailbox, '@', -1) AS domain, CAST(count(*) AS BIGINT) AS emails,
+  CAST(count(DISTINCT mailbox) AS BIGINT) AS distinct_senders
+FROM m WHERE contains(mailbox, '@') GROUP BY 1
+"""
+
+SENDER_REACH_SQL = f"""
+SELECT s.sender, s.emails, CAST(coalesce(r.occ, 0) AS BIGINT) AS recipient_occurrences,
+  CAST(coalesce(r.d, 0) AS BIGINT) AS distinct_recipients
+FROM (SELECT "from" AS sender, CAST(count(*) AS BIGINT) AS emails FROM emails WHERE "from" IS NOT NULL GROUP BY 1) s
+LEFT JOIN (SELECT sender, count(*) AS occ, count(DISTINCT emailAddress) AS d FROM {_UNNESTED}
+           WHERE sender IS NOT NULL AND emailAddress IS NOT NULL GROUP BY 1) r ON r.sender = s.sender
+"""

@@ -99,6 +99,14 @@ def top_recipient_mailboxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recipients.top_recipient_mailboxes(_emails(spark, tables_dir), 100)
 
 
+def sender_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recipients.sender_domain_counts(_emails(spark, tables_dir))
+
+
+def sender_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recipients.sender_reach(_emails(spark, tables_dir))
+
+
 def body_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.body_word_counts(_emails(spark, tables_dir))
 

@@ -23,6 +23,8 @@ CASES = {
     "mutual_correspondents": recipients.MUTUAL_CORRESPONDENTS_SQL,
     "recipient_domain_counts": recipients.RECIPIENT_DOMAIN_COUNTS_SQL,
     "top_recipient_mailboxes": recipients.TOP_RECIPIENT_MAILBOXES_SQL,
+    "sender_domain_counts": recipients.SENDER_DOMAIN_COUNTS_SQL,
+    "sender_reach": recipients.SENDER_REACH_SQL,
     "body_word_counts": corpus.BODY_WORD_COUNTS_SQL,
     "average_body_length": corpus.AVERAGE_BODY_LENGTH_SQL,
     "body_length_histogram": corpus.BODY_LENGTH_HISTOGRAM_SQL,
