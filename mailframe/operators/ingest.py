@@ -33,7 +33,7 @@ def route_entries_by_format(entries: DataFrame, fmt: str = DEFAULT_FORMAT) -> Da
     return entries.select("archive", "file_name", decoder.alias("decoder"))
 
 
-def _spread(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+def spread_for_decoding(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
     """Hash-spread rows before the Python decoding stage.
 
     Files are read one task per file or row group, so a single large archive
@@ -55,7 +55,7 @@ def archive_outcomes_by_path(paths: DataFrame, fmt: str = DEFAULT_FORMAT, partit
     if fmt != "eml":
         # No message decoder for this format: keep only the archive summaries.
         refs = refs.where(F.col("file_name").isNull())
-    refs = _spread(refs, partitions, "archive", "file_name")
+    refs = spread_for_decoding(refs, partitions, "archive", "file_name")
     # Entries of one archive stay together within a task, so each task opens
     # an archive once per run of its entries.
     refs = refs.sortWithinPartitions("archive")
@@ -74,7 +74,7 @@ def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions:
     # ingest_mailbox_archives with a caller-supplied decoder, and entries of
     # any other format yield neither an email nor a failure.
     raw = selected_archive_entries(archives, fmt, emit=fmt == "eml")
-    return _outcomes_from_entries(_spread(raw, partitions, "archive", "file_name"))
+    return _outcomes_from_entries(spread_for_decoding(raw, partitions, "archive", "file_name"))
 
 
 def _outcomes_from_entries(raw: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def file_outcomes(files: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int |
     """One decoding pass over loose files (path, content, ...): one row per
     selected file. Columns as archive_outcomes (archive null, skipped 0)."""
     entries = select_entries_by_extension(mail_file_entries(files), fmt)
-    decoded = decode_files(_spread(entries, partitions, "file_name"))
+    decoded = decode_files(spread_for_decoding(entries, partitions, "file_name"))
     return decoded.select(
         "archive", "file_name", F.lit(0).cast("long").alias("skipped"), "failed", "reason", *EMAIL_COLUMNS
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailframe.operators.ingest import _spread
+from mailframe.operators.ingest import spread_for_decoding
 from mailframe.sources.archives import selected_archive_entries
 
 MAILBOX_FOLDER_FIELDS = ("folder_id", "parent_id", "position", "display_name")
@@ -77,7 +77,7 @@ def decode_mailbox_files(archives: DataFrame, decoder: Decoder, fmt: str = "pst"
     """
     if decoder is None:
         raise ValueError("a mailbox decoder is required")
-    entries = _spread(selected_archive_entries(archives, fmt), partitions, "archive", "file_name")
+    entries = spread_for_decoding(selected_archive_entries(archives, fmt), partitions, "archive", "file_name")
     arrow_schema = pa.schema(
         [
             (f.name, {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),

@@ -216,7 +216,7 @@ def archive_extension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return eml.decode_entries(ingest._spread(_selected_files(spark, tables_dir), None, "file_name"))
+    return eml.decode_entries(ingest.spread_for_decoding(_selected_files(spark, tables_dir), None, "file_name"))
 
 
 def decode_eml_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def parse_recipient_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = ingest._spread(_selected_files(spark, tables_dir, "length"), None, "file_name")
+    entries = ingest.spread_for_decoding(_selected_files(spark, tables_dir, "length"), None, "file_name")
     return (
         eml.decode_files(entries)
         .where(F.col("failed"))

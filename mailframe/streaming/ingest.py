@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailframe.operators.eml import decode_files
-from mailframe.operators.ingest import DEFAULT_FORMAT, _spread, select_entries_by_extension
+from mailframe.operators.ingest import DEFAULT_FORMAT, spread_for_decoding, select_entries_by_extension
 from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS
 from mailframe.session import arrow_batch_rows
 from mailframe.sources.archives import mail_file_entries
@@ -70,7 +70,7 @@ def file_outcome_stream(files: DataFrame, fmt: str = DEFAULT_FORMAT, partitions:
     """Decode a stream of files: one outcome row per selected file with its
     modification time, status and email fields."""
     entries = select_entries_by_extension(mail_file_entries(files, "modification_time"), fmt)
-    decoded = decode_files(_spread(entries, partitions, "file_name"))
+    decoded = decode_files(spread_for_decoding(entries, partitions, "file_name"))
     return decoded.select(
         "file_name",
         "modification_time",
