@@ -216,3 +216,14 @@ def test_file_extension_python_and_spark_agree(spark, name, ext):
 def test_word_count_follows_whitespace_split(spark, body, n):
     got = spark.createDataFrame([(body,)], "b string").select(word_count("b").alias("n")).first().n
     assert got == n
+
+
+def test_tokens_agree_with_word_count(spark):
+    from mailframe.functions import tokenize_body
+
+    bodies = [("a b",), (" a b ",), ("",), (" \n",), ("x\ty\n\nz",), (None,)]
+    rows = spark.createDataFrame(bodies, "b string").select(
+        tokenize_body("b").alias("t"), word_count("b").alias("n")
+    ).collect()
+    assert [r.t for r in rows] == [["a", "b"], ["", "a", "b"], [""], [], ["x", "y", "z"], None]
+    assert all((r.t is None and r.n is None) or len(r.t) == r.n for r in rows)
