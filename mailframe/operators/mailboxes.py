@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailframe.functions import blank_to_null, recipient_score, recipient_type_label, trim_control, word_count
+from mailframe.functions import blank_to_null, recipient_type_label, trim_control
 from mailframe.schema import EMAIL_COLUMNS
 from mailframe.session import cut_lineage
 

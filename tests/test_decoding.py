@@ -9,7 +9,6 @@ import base64
 import quopri
 
 import pytest
-from pyspark.sql import functions as F
 
 from mailframe.functions import file_extension, split_addresses, word_count
 from mailframe.operators import eml
