@@ -66,3 +66,33 @@ def test_fingerprint_separates_nulls_and_positions(spark):
     fps = [r.fp for r in df.select(content_fingerprint(*df.columns).alias("fp")).collect()]
     assert len(set(fps[:4])) == 4
     assert fps[0] == fps[4]
+
+
+def test_address_folding(spark):
+    from mailframe.functions import address_domain, address_mailbox
+
+    values = [
+        ("Ann Lee <Ann.Lee@Example.COM>",),
+        ("ann.lee@example.com",),
+        ("'ANN.LEE@EXAMPLE.COM'",),
+        (' "a@b.org" ',),
+        ("Ann Lee",),
+        ("/O=ORG/OU=NA/CN=ALEE",),
+        ("x <first@a.com> <second@b.com>",),
+        ("<>",),
+        (None,),
+    ]
+    rows = spark.createDataFrame(values, "a string").select(
+        address_mailbox("a").alias("m"), address_domain(address_mailbox("a")).alias("d")
+    ).collect()
+    assert [(r.m, r.d) for r in rows] == [
+        ("ann.lee@example.com", "example.com"),
+        ("ann.lee@example.com", "example.com"),
+        ("ann.lee@example.com", "example.com"),
+        ("a@b.org", "b.org"),
+        (None, None),
+        (None, None),
+        ("second@b.com", "b.com"),
+        (None, None),
+        (None, None),
+    ]

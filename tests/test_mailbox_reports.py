@@ -32,3 +32,35 @@ def test_mailbox_report_matches_sql(spark, name, scale):
     cols, expected = duckdb_rows(tables, CASES[name], TABLES)
     assert df.columns == cols
     assert canonical_rows(df.collect()) == canonical_rows(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_item_order_matches_a_depth_first_walk(spark, scale):
+    import pyarrow.parquet as pq
+
+    tables = data_dir(scale)
+    folders = pq.read_table(f"{tables}/mailbox_folders.parquet").to_pylist()
+    items = pq.read_table(f"{tables}/mailbox_items.parquet").to_pylist()
+    children, own, names = {}, {}, {}
+    for f in folders:
+        names[(f["mailbox"], f["folder_id"])] = f["display_name"] or ""
+        children.setdefault((f["mailbox"], f["parent_id"]), []).append(f)
+    for it in items:
+        own.setdefault((it["mailbox"], it["folder_id"]), []).append(it)
+    want = {}
+    for root in [f for f in folders if f["parent_id"] is None]:
+        box, rank = root["mailbox"], 0
+
+        def visit(folder_id, path):
+            nonlocal rank
+            subs = sorted(children.get((box, folder_id), []), key=lambda f: (f["position"], f["folder_id"]))
+            for sub in subs:
+                name = names[(box, sub["folder_id"])]
+                visit(sub["folder_id"], name if path is None else f"{path}/{name}")
+            for it in sorted(own.get((box, folder_id), []), key=lambda i: (i["position"], i["item_id"])):
+                rank += 1
+                want[(box, it["item_id"])] = (path or "", rank)
+
+        visit(root["folder_id"], None)
+    got = {(r.mailbox, r.item_id): (r.folder_path, r.walk_rank) for r in catalog.mailbox_item_order(spark, tables).collect()}
+    assert got == want
