@@ -39,19 +39,53 @@ def start_top_recipients(
     emails: DataFrame, location: str, n: int = 100, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Keep per-recipient totals in state; after each micro-batch append the
-    current top n to `<location>/top_recipients`."""
+    current top n to `<location>/top_recipients`.
+
+    The query runs in update mode, so a micro-batch sees only the recipients
+    whose totals changed. Scores are never negative, so totals only grow: a
+    recipient that did not change cannot enter the ranking, and the new top n
+    is the top n of the previous snapshot plus the changed recipients. Each
+    micro-batch therefore costs the size of its changes, not of the state.
+    """
     totals = (
         emails.select(F.inline("recipients"))
         .groupBy(F.col("emailAddress").alias("recipient"))
         .agg(F.sum(recipient_score("recipientType")).alias("totalScore"))
     )
     path = f"{location}/top_recipients"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        top = batch.orderBy(F.desc("totalScore"), F.asc_nulls_last("recipient")).limit(n)
+    order = [F.desc("totalScore"), F.asc_nulls_last("recipient")]
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        candidates = changed.select("recipient", "totalScore")
+        previous = _previous_snapshot(spark, path, batch_id)
+        if previous is not None:
+            # A recipient in both has its new (larger or equal) total in `changed`.
+            kept = previous.join(candidates.select("recipient"), previous["recipient"].eqNullSafe(candidates["recipient"]), "left_anti")
+            candidates = candidates.unionByName(kept)
+        top = candidates.orderBy(*order).limit(n)
         top.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    return _start(totals, location, "top_recipients", write, available_now, interval)
+    writer = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{location}/{CHECKPOINTS}/top_recipients")
+        .foreachBatch(write)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows of the newest snapshot written by an earlier micro-batch (a replayed
+    batch ignores its own earlier attempt)."""
+    try:
+        snaps = spark.read.parquet(path)
+    except Exception:  # no snapshot written yet
+        return None
+    snaps = snaps.where(F.col("batch_id") < batch_id)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return snaps.where(F.col("batch_id") == last).select("recipient", "totalScore").distinct()
 
 
 def start_average_body_length(

@@ -84,3 +84,24 @@ def test_running_top_recipients_and_average(spark, scratch_dir):
     (avg,) = streaming.latest_versions(spark, f"{location}/average_body_length", []).collect()
     assert avg.avg_body_length == (2 + 1 + 3) / 3
     assert both.where(F.col("body").isNotNull()).count() == 3
+
+
+def test_running_top_follows_recipients_that_grow(spark, scratch_dir):
+    from mailframe.schema import EMAIL_SCHEMA
+
+    src = os.path.join(scratch_dir, "grow")
+    location = os.path.join(scratch_dir, "grow-agg")
+    batches = [
+        [("1", "s", "b", "f", [("X", "To")] * 3 + [("Y", "To")] * 2 + [("Z", "To"), (None, "To")])],
+        [("2", "s", "b", "f", [("Z", "To")] * 3 + [(None, "Cc")])],
+        [("3", "s", "b", "f", [("W", "To"), ("Y", "bcc")])],
+    ]
+    seen = []
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, EMAIL_SCHEMA).write.parquet(os.path.join(src, f"p{k}"))
+        aggregates.start_top_recipients(aggregates.email_stream(spark, src + "/*"), location, 2).awaitTermination()
+        snap = streaming.latest_versions(spark, f"{location}/top_recipients", []).collect()
+        seen.append(sorted((r.recipient, r.totalScore) for r in snap))
+        seen_all = [row for b in batches[: k + 1] for row in b]
+        assert canonical_rows(snap) == canonical_rows(recipients.top_recipients(spark.createDataFrame(seen_all, EMAIL_SCHEMA), 2).collect())
+    assert seen == [[("X", 3.0), ("Y", 2.0)], [("X", 3.0), ("Z", 4.0)], [("X", 3.0), ("Z", 4.0)]]
