@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailframe.schema import EMAIL_SCHEMA
+from mailframe.schema import EMAIL_COLUMNS, EMAIL_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -48,12 +49,12 @@ def check_schema(found: T.StructType, declared: T.StructType) -> None:
 def read_email_table(spark: SparkSession, path: str) -> DataFrame:
     """Load the email table, refusing stored data whose columns or types differ.
 
-    The stored schema comes from the Parquet footers (no data is read); the
-    returned DataFrame uses the declared schema so downstream plans are stable.
+    The stored schema comes from the Parquet footers (no data is read) and
+    the files are listed once; columns come back in the declared order.
     """
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, EMAIL_SCHEMA)
-    return spark.read.schema(EMAIL_SCHEMA).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, EMAIL_SCHEMA)
+    return df.select(*[F.col(f"`{c}`") for c in EMAIL_COLUMNS])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
