@@ -204,7 +204,7 @@ def decode_body(headers, body: bytes | None) -> str | None:
 
 
 def decode_body_full(headers, body: bytes | None) -> str | None:
-    """decode_body through the stdlib MIME parser only (reference path)."""
+    """decode_body through the stdlib MIME parser only, without the single-part shortcut."""
     if body is None:
         body = b""
     top = [h for h in headers if h[0] in _CONTENT_HEADERS]

@@ -1,4 +1,4 @@
-"""Topic clusters of email bodies, so reviewers can browse a corpus by theme.
+"""Topic clusters of email bodies, so a large corpus can be browsed by theme.
 
 Bodies are tokenised, weighted by TF-IDF over hashed terms (no vocabulary is
 collected on the driver) and clustered with Spark ML k-means. Each topic is
