@@ -9,9 +9,8 @@ All three algorithms are iterative DataFrame joins over a node table and an
 aggregated edge table. Every iteration is materialised in the shared
 checkpoint folder, which keeps plans short and lets a job survive lost
 executors; only a scalar per iteration (a count or a sum) reaches the driver.
-PageRank, which runs the most rounds, keeps its edges and ranks as tables
-bucketed on the join key, so the edges are never shuffled after the first
-write.
+PageRank, which runs the most rounds, keeps its edges in a table bucketed on
+the join key, so the edges are never shuffled after the first write.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from mailframe.session import bucketed_table, cut_lineage
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-13
 MAX_ITERATIONS = 500
+EDGES_PER_BUCKET = 1_000_000
 
 
 def correspondent_nodes(emails: DataFrame) -> DataFrame:
@@ -131,25 +131,26 @@ def pagerank(
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
     spark = nodes.sparkSession
-    buckets = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Buckets grow with the graph (about EDGES_PER_BUCKET edges each), up to
+    # one per core; a small graph is not spread over hundreds of tiny files.
+    edge_rows = edges.count()
+    buckets = max(1, min(spark.sparkContext.defaultParallelism, -(-edge_rows // EDGES_PER_BUCKET)))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    # Edges and ranks are bucketed on the join key into the same number of
-    # buckets: each round joins them without moving the edges, and only the
-    # per-destination partial sums are shuffled.
-    transitions = bucketed_table(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")),
-        "src",
-        buckets,
-        "transitions",
-    )
+    # The edges are written once, bucketed on the join key: each round then
+    # shuffles only the small rank table to meet them, never the edges, plus
+    # the per-destination partial sums.
+    weighted = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
+    if buckets > 1:
+        transitions = bucketed_table(weighted, "src", buckets, "transitions")
+    else:
+        # A graph this small moves cheaply; a plain checkpoint avoids the
+        # table bookkeeping each round would otherwise pay for nothing.
+        transitions = cut_lineage(weighted)
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = bucketed_table(
+    ranks = cut_lineage(
         nodes.select(F.col("address").alias("node"))
         .join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")),
-        "node",
-        buckets,
-        "ranks",
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
     )
     # Rank that would leave through nodes without out-edges is dropped during
     # the iteration and the result is normalised at the end: with dangling
@@ -167,7 +168,7 @@ def pagerank(
         nxt = ranks.join(contrib, "node", "left").select(
             "node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
-        ranks = bucketed_table(nxt, "node", buckets, "ranks")
+        ranks = cut_lineage(nxt)
         change = ranks.agg(F.sum("delta")).first()[0]
         ranks = ranks.drop("delta")
         if change is None or change < tolerance:
