@@ -76,7 +76,13 @@ def test_hops(spark, scale):
     assert got == dist
 
 
-def test_pagerank(spark, scale):
+@pytest.mark.parametrize("edges_per_bucket", [None, 500])
+def test_pagerank(spark, scale, edges_per_bucket, monkeypatch):
+    from mailframe.operators import graph
+
+    if edges_per_bucket:
+        # Small buckets send even this graph down the bucketed-edges path.
+        monkeypatch.setattr(graph, "EDGES_PER_BUCKET", edges_per_bucket)
     tables = data_dir(scale)
     nodes, weights, _ = load_graph(tables)
     order = sorted(nodes)
