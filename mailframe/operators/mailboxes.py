@@ -12,7 +12,6 @@ items is never sorted by one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +21,6 @@ from mailframe.session import cut_lineage
 
 # Folder trees deeper than this are treated as corrupt and cut off.
 MAX_FOLDER_DEPTH = 256
-# Lineage of the level-by-level walk is cut every this many levels.
-_CUT_EVERY = 8
 
 # First sort component of an item step: larger than any folder position, so
 # a folder's subfolders are walked before its own items.
@@ -74,22 +71,16 @@ def reachable_folders(folders: DataFrame, max_depth: int = MAX_FOLDER_DEPTH) ->
                 F.col("p.walk_key"), F.array(_step(F.col("c.position"), F.col("c.folder_id"), F.lit(0)))
             ).alias("walk_key"),
         )
-        # Each level is cached, so the next join and the emptiness check read
-        # the previous level instead of replaying the walk; lineage is cut
-        # every few levels and once at the end, after which the cache goes.
-        level = level.persist(StorageLevel.MEMORY_AND_DISK)
-        if depth % _CUT_EVERY == 0:
-            level = cut_lineage(level)
-        # count() fills the cache in one job (isEmpty would compute a part).
-        if level.count() == 0:
+        # Each level is materialised, so the next join and the emptiness
+        # check read only the previous level; plans stay one join deep
+        # however deep the tree is.
+        level = cut_lineage(level)
+        if level.isEmpty():
             break
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = cut_lineage(out)
-    for lv in levels:
-        lv.unpersist()
     return out
 
 
