@@ -105,3 +105,26 @@ def test_running_top_follows_recipients_that_grow(spark, scratch_dir):
         seen_all = [row for b in batches[: k + 1] for row in b]
         assert canonical_rows(snap) == canonical_rows(recipients.top_recipients(spark.createDataFrame(seen_all, EMAIL_SCHEMA), 2).collect())
     assert seen == [[("X", 3.0), ("Y", 2.0)], [("X", 3.0), ("Z", 4.0)], [("X", 3.0), ("Z", 4.0)]]
+
+
+def test_stop_between_batches_then_resume(spark, scratch_dir):
+    import time
+
+    inbox = os.path.join(scratch_dir, "inbox2")
+    location = os.path.join(scratch_dir, "stream2")
+    os.makedirs(inbox)
+    write_files(inbox, 0, 12)
+    # A continuous query taking one file per batch, stopped after its first batches.
+    query = streaming.start_mail_file_ingest(
+        streaming.file_stream(spark, inbox, max_files=1), location, available_now=False, interval="0 seconds"
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
+        time.sleep(0.2)
+    query.stop()
+    partial = streaming.ingested_emails(spark, location).count()
+    streaming.start_mail_file_ingest(streaming.file_stream(spark, inbox, max_files=5), location).awaitTermination()
+    batch = ingest.emails_of(ingest.file_outcomes(read_binary_files(spark, inbox)))
+    got = streaming.ingested_emails(spark, location)
+    assert partial < got.count()
+    assert canonical_rows(got.collect()) == canonical_rows(batch.collect())
