@@ -105,6 +105,7 @@ def ingest_all_sources_job(
     output_path: str,
     fmt: str = ingest.DEFAULT_FORMAT,
     failures_path: str | None = None,
+    archives_glob: str | None = None,
 ) -> dict:
     """One corpus email table from archives, loose files and mailboxes.
 
@@ -116,7 +117,7 @@ def ingest_all_sources_job(
     def table(t):
         return spark.read.parquet(t) if isinstance(t, str) else t
 
-    outcomes = ingest.archive_outcomes(_files(spark, archives, None), fmt).unionByName(
+    outcomes = ingest.archive_outcomes(_files(spark, archives, archives_glob), fmt).unionByName(
         ingest.file_outcomes(_files(spark, files, None), fmt)
     )
     with arrow_batch_rows(spark):
