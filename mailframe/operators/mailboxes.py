@@ -283,7 +283,7 @@ SELECT mailbox, message_class, CAST(count(*) AS BIGINT) AS items FROM mailbox_it
 """
 
 MAILBOX_MONTHLY_VOLUME_SQL = """
-SELECT mailbox, date_trunc('month', submit_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS month,
+SELECT mailbox, date_trunc('month', submit_time AT TIME ZONE 'UTC') AS month,
   CAST(count(*) AS BIGINT) AS items, CAST(count(*) FILTER (WHERE message_class = 'IPM.Note') AS BIGINT) AS notes
 FROM mailbox_items WHERE submit_time IS NOT NULL GROUP BY 1, 2
 """
