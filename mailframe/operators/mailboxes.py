@@ -197,7 +197,12 @@ def normalize_items(items: DataFrame) -> DataFrame:
 def recipient_lists(items: DataFrame, recipients: DataFrame) -> DataFrame:
     """Each item's recipients in stored position order: emailAddress = address,
     recipientType 'To' (1), 'Cc' (2) or '' (else). Empty array when none;
-    recipient rows without their item are ignored."""
+    recipient rows without their item are ignored.
+
+    The list is gathered per item, so a group is never larger than the one
+    output row it becomes; a mailbox or address holding many rows is spread
+    over its many items.
+    """
     lists = recipients.groupBy("mailbox", "item_id").agg(
         F.array_sort(
             F.collect_list(
