@@ -24,6 +24,7 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-13
 MAX_ITERATIONS = 500
 EDGES_PER_BUCKET = 1_000_000
+CHECK_EVERY = 5
 
 
 def correspondent_nodes(emails: DataFrame) -> DataFrame:
@@ -158,17 +159,22 @@ def pagerank(
     # vector (the normalised solution of x = (1-d)/N + d M x). Every round
     # then uses the same constants and reuses the same generated code.
     teleport = F.lit((1.0 - damping) / n)
-    for _ in range(max_iterations):
+    for round_no in range(1, max_iterations + 1):
         contrib = (
             transitions.join(ranks, transitions["src"] == ranks["node"])
             .groupBy(transitions["dst"].alias("node"))
             .agg(F.sum(ranks["rank"] * transitions["p"]).alias("c"))
         )
         new_rank = teleport + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
-        nxt = ranks.join(contrib, "node", "left").select(
-            "node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
+        joined = ranks.join(contrib, "node", "left")
+        # Convergence is measured every CHECK_EVERY rounds only, so most rounds
+        # cost a single job.
+        if round_no % CHECK_EVERY:
+            ranks = cut_lineage(joined.select("node", "has_out", new_rank.alias("rank")))
+            continue
+        ranks = cut_lineage(
+            joined.select("node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta"))
         )
-        ranks = cut_lineage(nxt)
         change = ranks.agg(F.sum("delta")).first()[0]
         ranks = ranks.drop("delta")
         if change is None or change < tolerance:
