@@ -64,3 +64,20 @@ def test_item_order_matches_a_depth_first_walk(spark, scale):
         visit(root["folder_id"], None)
     got = {(r.mailbox, r.item_id): (r.folder_path, r.walk_rank) for r in catalog.mailbox_item_order(spark, tables).collect()}
     assert got == want
+
+
+def test_sequence_rank_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from mailframe.operators.mailboxes import sequence_rank
+
+    # One group holds most rows; ranks must still be 1..n in key order.
+    rows = [("hot", i * 7 % 5003) for i in range(5003)] + [(f"g{j}", k) for j in range(40) for k in range(j + 1)]
+    df = spark.createDataFrame(rows, "g string, k int").repartition(13)
+    got = {(r.g, r.k): r.rank for r in sequence_rank(df, "g", "k").collect()}
+    want = {
+        (r.g, r.k): r.rank
+        for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("k"))).collect()
+    }
+    assert got == want
