@@ -169,3 +169,18 @@ def test_split_archive_reading_matches_whole_archive_reading(spark, archive_fold
     out = os.path.join(scratch_dir, "split")
     stats = jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip", split_archives=True)
     assert stats == {"success_count": 43, "failure_count": 4}
+
+
+def test_one_archive_is_decoded_by_many_tasks(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from mailframe.operators import ingest
+    from mailframe.sources.archives import read_binary_files
+
+    folder = os.path.join(scratch_dir, "one")
+    os.makedirs(folder)
+    write_archive(folder, "only_xml.zip", {f"m/{i}.eml": message(i) for i in range(200)})
+    outcomes = ingest.archive_outcomes(read_binary_files(spark, folder), partitions=6)
+    tasks = outcomes.where(F.col("file_name").isNotNull()).select(F.spark_partition_id().alias("t")).distinct().count()
+    assert tasks == 6
+    assert ingest.parse_stats(outcomes).first().success_count == 200
