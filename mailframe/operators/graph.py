@@ -11,6 +11,9 @@ checkpoint folder, which keeps plans short and lets a job survive lost
 executors; only a scalar per iteration (a count or a sum) reaches the driver.
 PageRank, which runs the most rounds, keeps its edges in a table bucketed on
 the join key, so the edges are never shuffled after the first write.
+A sender with a large share of all edges is one join key: its edges meet a
+single node row, and adaptive execution splits such a skewed join partition
+across tasks; the per-destination sums are pre-aggregated before shuffling.
 """
 
 from __future__ import annotations
