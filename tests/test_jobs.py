@@ -184,3 +184,24 @@ def test_one_archive_is_decoded_by_many_tasks(spark, scratch_dir):
     tasks = outcomes.where(F.col("file_name").isNotNull()).select(F.spark_partition_id().alias("t")).distinct().count()
     assert tasks == 6
     assert ingest.parse_stats(outcomes).first().success_count == 200
+
+
+def test_properties_parsing():
+    text = [
+        "# a comment",
+        "! another comment",
+        "",
+        "processor = topRecipients",
+        "processedPath: /data/emails",
+        "outputPath=/out/top=1",
+        "topN=5",
+        "flag",
+    ]
+    assert configured.parse_properties(text) == {
+        "processor": "topRecipients",
+        "processedPath": "/data/emails",
+        "outputPath": "/out/top=1",
+        "topN": "5",
+        "flag": "",
+    }
+    assert configured.validate({"processor": "topRecipients", "processedPath": "a", "outputPath": "b"})[0] == "topRecipients"
