@@ -104,7 +104,7 @@ def hop_distances(edges: DataFrame, source: str | None, max_iterations: int = MA
     links = cut_lineage(edges.select("src", "dst").distinct())
     visited = cut_lineage(spark.createDataFrame([(source, 0)], "address string, hops int"))
     frontier = visited.select(F.col("address").alias("src"), "hops")
-    for _ in range(max_iterations):
+    for round_no in range(1, max_iterations + 1):
         # Hops come from the frontier (not a per-round literal), so each round
         # compiles to the same generated code.
         reached = (
@@ -116,7 +116,11 @@ def hop_distances(edges: DataFrame, source: str | None, max_iterations: int = MA
         reached = cut_lineage(reached)
         if reached.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(reached))
+        # The visited set is a union of materialised levels; it is rewritten
+        # only every few rounds to keep its plan short.
+        visited = visited.unionByName(reached)
+        if round_no % 8 == 0:
+            visited = cut_lineage(visited)
         frontier = reached.select(F.col("address").alias("src"), "hops")
     return visited
 
