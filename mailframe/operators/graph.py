@@ -48,38 +48,55 @@ def correspondent_edges(emails: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Label every node with the smallest address of its undirected component.
-
-    Min-label propagation: each round, only nodes whose label dropped in the
-    previous round send it to their neighbours, so late rounds touch only
-    the shrinking frontier. Rounds needed: the component diameter.
-    Returns (address, component).
+def component_labels(links: DataFrame) -> DataFrame:
+    """Label the nodes of undirected `links` (a, b) with the smallest node of
+    their component: (node, label).
+
+    Alternates two steps until nothing changes. The large star points every
+    larger neighbour of a node at the smallest node it sees, the small star
+    does the same with the node and its smaller neighbours. Trees flatten by
+    halves, so the rounds grow with the logarithm of the component's size.
+    Links with a null end or two equal ends are ignored.
     """
-    und = cut_lineage(
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = cut_lineage(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
         .distinct()
     )
-    labels = cut_lineage(
-        nodes.select(F.col("address").alias("node"), F.col("address").alias("label"), F.lit(True).alias("changed"))
-    )
-    for _ in range(max_iterations):
-        frontier = labels.where("changed").select(F.col("node").alias("src"), F.col("label").alias("offer"))
-        offers = (
-            und.join(frontier, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("offer").alias("offer"))
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        lowest = both.groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("low"))
+        large = (
+            both.join(lowest, "node")
+            .where(F.col("label") > F.col("node"))
+            .select(F.col("label").alias("node"), F.col("low").alias("label"))
+            .distinct()
         )
-        nxt = labels.join(offers, "node", "left").select(
-            "node",
-            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        lowest = large.groupBy("node").agg(F.min("label").alias("low"))
+        small = (
+            large.join(lowest, "node")
+            .select(F.when(F.col("label") == F.col("low"), F.col("node")).otherwise(F.col("label")).alias("node"), F.col("low").alias("label"))
+            .distinct()
         )
-        labels = cut_lineage(nxt)
-        if labels.where("changed").isEmpty():
+        edges = cut_lineage(small)
+        # Equal edge sets have equal sums of hashes, whatever their order.
+        state = edges.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
+        ).first()
+        if state == before:
             break
-    return labels.select(F.col("node").alias("address"), F.col("label").alias("component"))
+        before = state
+    return edges.unionByName(edges.select(F.col("label").alias("node"), "label").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest address of its undirected component.
+    Returns (address, component); a node without edges is its own component."""
+    labels = component_labels(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.join(labels, nodes["address"] == labels["node"], "left").select(
+        "address", F.coalesce("label", "address").alias("component")
+    )
 
 
 def busiest_sender(emails: DataFrame) -> str | None:
