@@ -17,6 +17,8 @@ from mailframe.session import scratch_path
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+# The occurrences of one line meet its verdict in so many groups.
+SLICES = 32
 
 
 def lines_of(text: Column) -> Column:
@@ -65,8 +67,12 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents
         .where(F.col("documents") >= min_documents)
     )
     word = F.floor(F.col("position") / 64).cast("int")
+    # A line that is in a third of all documents would be one join key; with a
+    # slice of the documents in the key it is many.
+    sliced = occurrences.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLICES)).cast("int"))
+    verdicts = shared.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     dropped = (
-        occurrences.join(shared, "hash")
+        sliced.join(verdicts, ["hash", "slice"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .select("doc_id", "text_hash", F.explode("positions").alias("position"))
         .groupBy("doc_id", "text_hash", word.alias("word"))
