@@ -21,15 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.llm.texts import passes, text_bytes
-from mailframe.session import scratch_path
+from mailframe.llm.texts import TEXTS_PER_BATCH, passes, text_bytes
+from mailframe.session import arrow_batch_rows, scratch_path
 
 SEQUENCE_TOKENS = 4096
 # A bin with at most this many free tokens is emitted without waiting for more.
 NEARLY_FULL = 4
 # Pieces that one task packs at a time.
 PIECES_PER_TASK = 500_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long, open boolean"
@@ -233,5 +233,6 @@ def pack_documents(
     """Tokenise `documents` (doc_id, text) and pack them; see `pack`."""
     spark = documents.sparkSession
     path = scratch_path(spark, "pieces")
-    tokenized_pieces(documents, tokenizer_json, end_id, sequence_tokens).write.parquet(path)
+    with arrow_batch_rows(spark, TEXTS_PER_BATCH):
+        tokenized_pieces(documents, tokenizer_json, end_id, sequence_tokens).write.parquet(path)
     return pack(spark.read.schema(PIECE_SCHEMA).parquet(path), sequence_tokens)

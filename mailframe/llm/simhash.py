@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailframe.llm.texts import text_bytes
+from mailframe.llm.texts import TEXTS_PER_BATCH, text_bytes
 from mailframe.operators.graph import component_labels
-from mailframe.session import cut_lineage, scratch_path
+from mailframe.session import arrow_batch_rows, cut_lineage, scratch_path
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -174,7 +174,8 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS
     """
     spark = documents.sparkSession
     path = scratch_path(spark, "fingerprints")
-    documents.select("doc_id", fingerprint(F.col("text"), words_per_shingle).alias("fingerprint")).write.parquet(path)
+    with arrow_batch_rows(spark, TEXTS_PER_BATCH):
+        documents.select("doc_id", fingerprint(F.col("text"), words_per_shingle).alias("fingerprint")).write.parquet(path)
     prints = spark.read.parquet(path)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = component_labels(near_links(distinct.select("fingerprint"), radius))

@@ -20,6 +20,8 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # working memory.
 BYTES_PER_PASS = 1 << 20
 TEXTS_PER_PASS = 512
+# Texts in an Arrow batch; whole documents are far larger than usual rows.
+TEXTS_PER_BATCH = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
