@@ -98,6 +98,5 @@ def kept_lines(text: Column, keep: Column) -> Column:
 def with_keep(documents: DataFrame, bitmaps: DataFrame, column: str = "keep") -> DataFrame:
     """`documents` with their bitmap as a further column, null where every
     line stays."""
-    bitmaps = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep"))
-    same = documents["doc_id"].eqNullSafe(bitmaps["_id"]) & (F.xxhash64(documents["text"]) == bitmaps["_hash"])
-    return documents.join(bitmaps, same, "left").withColumn(column, F.col("_keep")).drop("_id", "_hash", "_keep")
+    same = documents["doc_id"].eqNullSafe(bitmaps["doc_id"]) & (F.xxhash64(documents["text"]) == bitmaps["text_hash"])
+    return documents.join(bitmaps, same, "left").select(documents["*"], bitmaps["keep"].alias(column))
