@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # except the no-break spaces, plus tab, LF, VT, FF, CR and U+001C..U+001F).
 _EXTENSION = r"\.([^./\\]*)\z"
 _NOT_BLANK = r"\P{javaWhitespace}"
-_CONTROL_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-_WS_EDGES = r"\A\s+|\s+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,12 +41,12 @@ def blank_to_null(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Remove characters U+0000..U+0020 from both ends; inner text unchanged."""
-    return F.regexp_replace(_col(c), _CONTROL_EDGES, "")
+    return F.btrim(_col(c), F.lit("".join(map(chr, range(0x21)))))
 
 
 def trim_whitespace(c: Column | str) -> Column:
     """Remove space, tab, LF, VT, FF and CR from both ends."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
 
 
 def word_count(body: Column | str) -> Column:

@@ -30,8 +30,9 @@ _BATCH_ROWS = 1024
 _EMPTY_REASON = "no field survives decoding"
 
 
-def decode_entries(entries: DataFrame) -> DataFrame:
+def decode_entries(entries: DataFrame, with_body: bool = True) -> DataFrame:
     """Decode the `content` column of an entry table into raw message fields.
+    Callers that read headers only leave the bodies undecoded.
 
     Every other input column is passed through unchanged; rows whose content
     is null keep null raw fields and no error (callers decide what a missing
@@ -55,7 +56,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
             cols = [[] for _ in RAW_FIELDS]
             for i in range(batch.num_rows):
                 raw = content[i].as_py()
-                values = (None,) * len(RAW_FIELDS) if raw is None else decode_message(raw)
+                values = (None,) * len(RAW_FIELDS) if raw is None else decode_message(raw, with_body)
                 for c, v in zip(cols, values):
                     c.append(v)
                 size += 0 if raw is None else len(raw)

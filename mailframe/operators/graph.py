@@ -9,8 +9,6 @@ All three algorithms are iterative DataFrame joins over a node table and an
 aggregated edge table. Every iteration is materialised in the shared
 checkpoint folder, which keeps plans short and lets a job survive lost
 executors; only a scalar per iteration (a count or a sum) reaches the driver.
-PageRank, which runs the most rounds, keeps its edges in a table bucketed on
-the join key, so the edges are never shuffled after the first write.
 A sender with a large share of all edges is one join key: its edges meet a
 single node row, and adaptive execution splits such a skewed join partition
 across tasks; the per-destination sums are pre-aggregated before shuffling.
@@ -18,15 +16,15 @@ across tasks; the per-destination sums are pre-aggregated before shuffling.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.session import bucketed_table, cut_lineage
+from mailframe.session import cut_lineage
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-13
-MAX_ITERATIONS = 500
-EDGES_PER_BUCKET = 1_000_000
 CHECK_EVERY = 5
 
 
@@ -112,7 +110,7 @@ def busiest_sender(emails: DataFrame) -> str | None:
     return None if row is None else row[0]
 
 
-def hop_distances(edges: DataFrame, source: str | None, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str | None) -> DataFrame:
     """Breadth-first search along directed edges: (address, hops) for every
     node reachable from `source` (0 for the source itself)."""
     spark = edges.sparkSession
@@ -121,7 +119,7 @@ def hop_distances(edges: DataFrame, source: str | None, max_iterations: int = MA
     links = cut_lineage(edges.select("src", "dst").distinct())
     visited = cut_lineage(spark.createDataFrame([(source, 0)], "address string, hops int"))
     frontier = visited.select(F.col("address").alias("src"), "hops")
-    for round_no in range(1, max_iterations + 1):
+    for round_no in count(1):
         # Hops come from the frontier (not a per-round literal), so each round
         # compiles to the same generated code.
         reached = (
@@ -147,30 +145,17 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = PAGERANK_TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """PageRank with weighted edges; the rank of nodes without out-edges is
     spread evenly over all nodes. Iterates until the L1 change of the rank
-    vector is below `tolerance`. Returns (address, rank), summing to 1."""
+    vector is below `tolerance`, or no longer falls. Returns (address, rank), summing to 1."""
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
     spark = nodes.sparkSession
-    # Buckets grow with the graph (about EDGES_PER_BUCKET edges each), up to
-    # one per core; a small graph is not spread over hundreds of tiny files.
-    edge_rows = edges.count()
-    buckets = max(1, min(spark.sparkContext.defaultParallelism, -(-edge_rows // EDGES_PER_BUCKET)))
+    edges = cut_lineage(edges)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    # The edges are written once, bucketed on the join key: each round then
-    # shuffles only the small rank table to meet them, never the edges, plus
-    # the per-destination partial sums.
-    weighted = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
-    if buckets > 1:
-        transitions = bucketed_table(weighted, "src", buckets, "transitions")
-    else:
-        # A graph this small moves cheaply; a plain checkpoint avoids the
-        # table bookkeeping each round would otherwise pay for nothing.
-        transitions = cut_lineage(weighted)
+    transitions = cut_lineage(edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = cut_lineage(
         nodes.select(F.col("address").alias("node"))
@@ -182,8 +167,9 @@ def pagerank(
     # rank spread uniformly, like the teleport term, this gives the same
     # vector (the normalised solution of x = (1-d)/N + d M x). Every round
     # then uses the same constants and reuses the same generated code.
+    last_change = None
     teleport = F.lit((1.0 - damping) / n)
-    for round_no in range(1, max_iterations + 1):
+    for round_no in count(1):
         contrib = (
             transitions.join(ranks, transitions["src"] == ranks["node"])
             .groupBy(transitions["dst"].alias("node"))
@@ -201,7 +187,8 @@ def pagerank(
         )
         change = ranks.agg(F.sum("delta")).first()[0]
         ranks = ranks.drop("delta")
-        if change is None or change < tolerance:
+        if change is None or change < tolerance or (last_change is not None and change >= last_change):
             break
+        last_change = change
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("node").alias("address"), (F.col("rank") / F.lit(total)).alias("rank"))

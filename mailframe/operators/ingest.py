@@ -33,37 +33,23 @@ def route_entries_by_format(entries: DataFrame, fmt: str = DEFAULT_FORMAT) -> Da
     return entries.select("archive", "file_name", decoder.alias("decoder"))
 
 
-def spread_for_decoding(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
-    """Hash-spread rows before the Python decoding stage.
-
-    Files are read one task per file or row group, so a single large archive
-    or table file would otherwise be decoded by one Python worker. Hashing on
-    the entry name is deterministic under task retries, unlike round-robin.
-    """
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *[F.col(k) for k in keys])
-
-
 def archive_outcomes_by_path(paths: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
     """archive_outcomes for archives read by path: only central directories
-    are read per archive, then entries are spread over all tasks and each
-    task inflates and decodes its share. An archive holding a large share of
-    all entries is therefore split across the cluster instead of being
-    unzipped by one task. `paths` has a `path` column (see archive_paths)."""
+    are read per archive, and references to runs of entries are spread over
+    `partitions` tasks, which inflate and decode them. An archive holding a
+    large share of all entries is thereby split across the cluster, and only
+    references are shuffled. `paths` has a `path` column (see archive_paths)."""
+    spark = paths.sparkSession
     refs = selected_entry_refs(paths, fmt)
     if fmt != "eml":
         # No message decoder for this format: keep only the archive summaries.
-        refs = refs.where(F.col("file_name").isNull())
-    refs = spread_for_decoding(refs, partitions, "archive", "file_name")
-    # Entries of one archive stay together within a task, so each task opens
-    # an archive once per run of its entries.
-    refs = refs.sortWithinPartitions("archive")
-    return _outcomes_from_entries(read_entry_refs(refs))
+        refs = refs.where(F.col("positions").isNull())
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _outcomes_from_entries(read_entry_refs(refs.repartition(n, "archive", "positions")))
 
 
-def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
-    """One decoding pass over archives.
+def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """One decoding pass over archives, in the tasks that read them.
 
     Rows: one per selected entry (failed, reason and email fields), and one
     summary row per archive with a null file_name, `skipped` = unselected
@@ -73,8 +59,7 @@ def archive_outcomes(archives: DataFrame, fmt: str = DEFAULT_FORMAT, partitions:
     # Only message files have a decoder here; mailbox files go through
     # ingest_mailbox_archives with a caller-supplied decoder, and entries of
     # any other format yield neither an email nor a failure.
-    raw = selected_archive_entries(archives, fmt, emit=fmt == "eml")
-    return _outcomes_from_entries(spread_for_decoding(raw, partitions, "archive", "file_name"))
+    return _outcomes_from_entries(selected_archive_entries(archives, fmt, emit=fmt == "eml"))
 
 
 def _outcomes_from_entries(raw: DataFrame) -> DataFrame:
@@ -92,11 +77,11 @@ def _outcomes_from_entries(raw: DataFrame) -> DataFrame:
     )
 
 
-def file_outcomes(files: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
+def file_outcomes(files: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """One decoding pass over loose files (path, content, ...): one row per
     selected file. Columns as archive_outcomes (archive null, skipped 0)."""
     entries = select_entries_by_extension(mail_file_entries(files), fmt)
-    decoded = decode_files(spread_for_decoding(entries, partitions, "file_name"))
+    decoded = decode_files(entries)
     return decoded.select(
         "archive", "file_name", F.lit(0).cast("long").alias("skipped"), "failed", "reason", *EMAIL_COLUMNS
     )

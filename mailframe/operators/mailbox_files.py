@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailframe.operators.ingest import spread_for_decoding
 from mailframe.sources.archives import selected_archive_entries
 
 MAILBOX_FOLDER_FIELDS = ("folder_id", "parent_id", "position", "display_name")
@@ -60,6 +59,8 @@ _ROWS = T.StructType(
     ]
 )
 
+ROWS_PER_BATCH = 1000
+
 Decoder = Callable[[bytes], tuple[list, list, list]]
 
 
@@ -68,7 +69,7 @@ def unsupported_mailbox_decoder(data: bytes):
     raise NotImplementedError("no mailbox (.pst) codec is installed; pass a decoder")
 
 
-def decode_mailbox_files(archives: DataFrame, decoder: Decoder, fmt: str = "pst", partitions: int | None = None) -> DataFrame:
+def decode_mailbox_files(archives: DataFrame, decoder: Decoder, fmt: str = "pst") -> DataFrame:
     """Decode every entry with extension `fmt` into tagged mailbox rows.
 
     kind is 'folder', 'item' or 'recipient' for decoded rows, 'failure' for a
@@ -77,7 +78,7 @@ def decode_mailbox_files(archives: DataFrame, decoder: Decoder, fmt: str = "pst"
     """
     if decoder is None:
         raise ValueError("a mailbox decoder is required")
-    entries = spread_for_decoding(selected_archive_entries(archives, fmt), partitions, "archive", "file_name")
+    entries = selected_archive_entries(archives, fmt)
     arrow_schema = pa.schema(
         [
             (f.name, {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
@@ -116,16 +117,19 @@ def decode_mailbox_files(archives: DataFrame, decoder: Decoder, fmt: str = "pst"
                         rows = rows_of(archives_col[i], names_col[i], content[i].as_py())
                     except Exception as exc:  # the whole mailbox is one failure
                         rows = [dict(archive=archives_col[i], mailbox=names_col[i], kind="failure",
-                                     reason=f"undecodable mailbox: {type(exc).__name__}: {exc}"[:500])]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                                     reason=f"undecodable mailbox: {type(exc).__name__}: {exc}")]
+                # The file has decoded as a whole; its rows leave in bounded batches.
+                for start in range(0, len(rows), ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(rows[start : start + ROWS_PER_BATCH], schema=arrow_schema)
 
     return entries.mapInArrow(run, _ROWS)
 
 
 def mailbox_tables(decoded: DataFrame):
-    """Split tagged rows into (folders, items, recipients) tables."""
+    """Split tagged rows into (folders, items, recipients) tables. Archives
+    may hold files of one name, so a mailbox is named by archive and entry."""
     kind = F.col("kind")
+    decoded = decoded.withColumn("mailbox", F.concat_ws("\0", "archive", "mailbox"))
     folders = decoded.where(kind == "folder").select("mailbox", *MAILBOX_FOLDER_FIELDS)
     items = decoded.where(kind == "item").select("mailbox", *MAILBOX_ITEM_FIELDS)
     recips = decoded.where(kind == "recipient").select("mailbox", *MAILBOX_RECIPIENT_FIELDS)

@@ -19,9 +19,6 @@ from mailframe.functions import blank_to_null, recipient_type_label, trim_contro
 from mailframe.schema import EMAIL_COLUMNS
 from mailframe.session import cut_lineage
 
-# Folder trees deeper than this are treated as corrupt and cut off.
-MAX_FOLDER_DEPTH = 256
-
 # First sort component of an item step: larger than any folder position, so
 # a folder's subfolders are walked before its own items.
 _AFTER_SUBFOLDERS = 1 << 40
@@ -33,7 +30,7 @@ def _step(k1, k2, k3):
     return F.struct(k1.cast("long").alias("k1"), k2.cast("long").alias("k2"), k3.cast("long").alias("k3"))
 
 
-def reachable_folders(folders: DataFrame, max_depth: int = MAX_FOLDER_DEPTH) -> DataFrame:
+def reachable_folders(folders: DataFrame) -> DataFrame:
     """Folders reachable from their mailbox root (the folder with null parent).
 
     Columns: mailbox, folder_id, path (display names below the root joined
@@ -55,7 +52,8 @@ def reachable_folders(folders: DataFrame, max_depth: int = MAX_FOLDER_DEPTH) ->
         F.array().cast(_STEP_TYPE).alias("walk_key"),
     )
     levels = [level]
-    for depth in range(1, max_depth + 1):
+    # A folder has one parent, so a walk from the root cannot run in circles.
+    while True:
         p = level.alias("p")
         level = f.join(
             p, (F.col("c.mailbox") == F.col("p.mailbox")) & (F.col("c.parent_id") == F.col("p.folder_id"))

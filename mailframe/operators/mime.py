@@ -90,6 +90,9 @@ def _joined(headers, name: bytes):
     return ",".join(values) if values else None
 
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _charset_decode(data: bytes, charset: str) -> str:
     try:
         return data.decode(charset, errors="replace")
@@ -135,14 +138,22 @@ def decode_encoded_words(value: str) -> str:
     return "".join(out)
 
 
+def _inline_leaves(msg):
+    """Parts shown with the message; nothing inside an attachment, such as the
+    text of an attached message, is one."""
+    for part in msg.get_payload():
+        if part.get_content_disposition() not in (None, "inline"):
+            continue
+        if part.is_multipart():
+            yield from _inline_leaves(part)
+        else:
+            yield part
+
+
 def _text_part(msg):
     if not msg.is_multipart():
         return msg if msg.get_content_maintype() == "text" else None
-    leaves = [
-        p
-        for p in msg.walk()
-        if not p.is_multipart() and p.get_content_disposition() in (None, "inline")
-    ]
+    leaves = list(_inline_leaves(msg))
     for p in leaves:
         if p.get_content_type() == "text/plain":
             return p
@@ -219,8 +230,15 @@ def decode_body_full(headers, body: bytes | None) -> str | None:
     return _charset_decode(payload, part.get_content_charset() or "us-ascii")
 
 
-def decode_message(data: bytes | None) -> tuple:
-    """Decode one raw message into the raw fields of RAW_FIELDS.
+def _valid(value: str | None) -> str | None:
+    """`value` with lone surrogates, which some charsets decode to and no UTF-8
+    text can hold, replaced by U+FFFD."""
+    return None if value is None else _SURROGATE.sub("\ufffd", value)
+
+
+def decode_message(data: bytes | None, with_body: bool = True) -> tuple:
+    """Decode one raw message into the raw fields of RAW_FIELDS; without
+    `with_body` the body stays null and its MIME parts are not read.
 
     Never raises: a message that cannot be decoded comes back with every
     field None and a reason in `error`.
@@ -230,16 +248,16 @@ def decode_message(data: bytes | None) -> tuple:
     try:
         headers, body = split_header_block(data)
         subject = _first(headers, b"subject")
-        return (
+        fields = (
             _first(headers, b"message-id"),
             None if subject is None else decode_encoded_words(subject),
-            decode_body(headers, body),
+            decode_body(headers, body) if with_body else None,
             _first(headers, b"from"),
             _first(headers, b"sender"),
             _joined(headers, b"to"),
             _joined(headers, b"cc"),
             _joined(headers, b"bcc"),
-            None,
         )
+        return (*map(_valid, fields), None)
     except Exception as exc:  # any malformed input is one failed file
-        return (None,) * 8 + (f"undecodable message: {type(exc).__name__}: {exc}"[:500],)
+        return (None,) * 8 + (f"undecodable message: {type(exc).__name__}: {exc}",)

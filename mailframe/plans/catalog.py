@@ -32,8 +32,12 @@ from mailframe.streaming import aggregates as streaming_aggregates
 from mailframe.streaming import ingest as streaming_ingest
 
 
+def _emails_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/emails.parquet"
+
+
 def _emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_email_table(spark, f"{tables_dir.rstrip('/')}/emails.parquet")
+    return read_email_table(spark, _emails_path(tables_dir))
 
 
 # --- the email table -------------------------------------------------------
@@ -56,7 +60,10 @@ def recipient_total_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recipients.top_recipients(_emails(spark, tables_dir), 100)
+    """The ranking that the top-recipients job writes."""
+    out = scratch_path(spark, "ranking")
+    jobs.top_recipients_job(spark, _emails_path(tables_dir), out, 100)
+    return spark.read.parquet(out)
 
 
 def recipient_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +119,10 @@ def body_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_body_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.average_body_length(_emails(spark, tables_dir))
+    """The one row that the average-length job writes."""
+    out = scratch_path(spark, "average")
+    jobs.average_length_job(spark, _emails_path(tables_dir), out)
+    return spark.read.parquet(out)
 
 
 def body_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +225,13 @@ def archive_extension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.archive_extension_counts(zips.archive_listing(_archives(spark, tables_dir)))
 
 
-def _decoded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return eml.decode_entries(ingest.spread_for_decoding(_selected_files(spark, tables_dir), None, "file_name"))
+def _decoded_files(spark: SparkSession, tables_dir: str, with_body: bool = False) -> DataFrame:
+    return eml.decode_entries(_selected_files(spark, tables_dir), with_body)
 
 
 def decode_eml_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        eml.email_fields(_decoded_files(spark, tables_dir))
+        eml.email_fields(_decoded_files(spark, tables_dir, with_body=True))
         .select(F.col("file_name").alias("path"), "failed", "messageId", "subject", "body", "from", "recipients")
     )
 
@@ -240,7 +250,7 @@ def decode_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _decoded_files(spark, tables_dir).select(
+    return _decoded_files(spark, tables_dir, with_body=True).select(
         F.col("file_name").alias("path"), blank_to_null("body_raw").alias("body")
     )
 
@@ -266,7 +276,7 @@ def parse_recipient_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = ingest.spread_for_decoding(_selected_files(spark, tables_dir, "length"), None, "file_name")
+    entries = _selected_files(spark, tables_dir, "length")
     return (
         eml.decode_files(entries)
         .where(F.col("failed"))
@@ -275,19 +285,32 @@ def empty_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.emails_of(ingest.file_outcomes(_files(spark, tables_dir), FORMAT))
+    """The email table that the message-file job writes."""
+    out = scratch_path(spark, "mail-files")
+    jobs.ingest_mail_files_job(spark, _files(spark, tables_dir), out, FORMAT)
+    return read_email_table(spark, out)
+
+
+def _run_archive_ingest(spark: SparkSession, tables_dir: str) -> tuple[str, dict]:
+    out = scratch_path(spark, "archives")
+    return out, jobs.ingest_archives_job(spark, _archives(spark, tables_dir), out, FORMAT)
 
 
 def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.emails_of(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+    """The email table that the archive job writes."""
+    return read_email_table(spark, _run_archive_ingest(spark, tables_dir)[0])
 
 
 def ingest_parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.parse_stats(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+    """The counts that the archive job reports."""
+    _, stats = _run_archive_ingest(spark, tables_dir)
+    return spark.createDataFrame([stats], "success_count long, failure_count long")
 
 
 def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.failures_of(ingest.archive_outcomes(_archives(spark, tables_dir), FORMAT))
+    """The failure list that the archive job writes beside the email table."""
+    out, _ = _run_archive_ingest(spark, tables_dir)
+    return spark.read.parquet(jobs.failures_path_for(out))
 
 
 def parse_stats_by_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +357,10 @@ def mailbox_recipient_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_mailboxes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mailboxes.flatten_mailboxes(*_mailbox_tables(spark, tables_dir))
+    """The email table that the mailbox job writes."""
+    out = scratch_path(spark, "mailboxes")
+    jobs.ingest_mailboxes_job(spark, *_mailbox_tables(spark, tables_dir), out)
+    return read_email_table(spark, out)
 
 
 def mailbox_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ def ingest_archives_job(
     failures_path: str | None = None,
     partitions: int | None = None,
     split_archives: bool = False,
+    decoder=None,
 ) -> dict:
     """ZIP archives to the email table, with the failure list and counts.
 
@@ -63,11 +64,16 @@ def ingest_archives_job(
     decoded by all tasks, so one huge archive does not stall a single task.
     The file system must be one pyarrow can open (local or mounted paths,
     hdfs:, s3:).
+
+    With `fmt` "pst" the entries are mailbox files and go through `decoder`; see
+    ingest_mailbox_archives_job. Without a decoder that raises at once.
     """
+    if fmt == "pst":
+        return ingest_mailbox_archives_job(spark, archives, output_path, decoder, fmt, glob, failures_path)
     if split_archives and isinstance(archives, str):
         outcomes = ingest.archive_outcomes_by_path(archive_paths(spark, archives, glob), fmt, partitions)
     else:
-        outcomes = ingest.archive_outcomes(_files(spark, archives, glob), fmt, partitions)
+        outcomes = ingest.archive_outcomes(_files(spark, archives, glob), fmt)
     return _write_outcomes(outcomes, output_path, failures_path)
 
 
@@ -77,10 +83,9 @@ def ingest_mail_files_job(
     output_path: str,
     fmt: str = ingest.DEFAULT_FORMAT,
     failures_path: str | None = None,
-    partitions: int | None = None,
 ) -> dict:
     """Loose message files (listed recursively under a folder) to the email table."""
-    outcomes = ingest.file_outcomes(_files(spark, files, None), fmt, partitions)
+    outcomes = ingest.file_outcomes(_files(spark, files, None), fmt)
     return _write_outcomes(outcomes, output_path, failures_path)
 
 

@@ -60,22 +60,3 @@ def arrow_batch_rows(spark: SparkSession, rows: int = FILE_ROWS_PER_ARROW_BATCH)
         yield
     finally:
         spark.conf.set(_ARROW_ROWS, old)
-
-
-def bucketed_table(df: DataFrame, key: str, buckets: int | None = None, name: str = "t") -> DataFrame:
-    """Write `df` bucketed by `key` into the shared checkpoint folder and read
-    it back as a table.
-
-    Joins between tables bucketed on their join keys into the same number of
-    buckets need no shuffle, so an iterative job can keep a large table (such
-    as a graph's edges) in place while only the small side changes each round.
-    The write also cuts lineage, like a checkpoint.
-    """
-    import uuid
-
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"mailframe_{name}_{uuid.uuid4().hex}"
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{table}"
-    df.write.bucketBy(n, key).option("path", path).saveAsTable(table)
-    return spark.table(table)

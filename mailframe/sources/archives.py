@@ -224,7 +224,7 @@ def selected_archive_entries(archives: DataFrame, fmt: str, emit: bool = True) -
                     infos = zf.infolist()
                 except Exception as exc:  # the whole archive is one failure
                     r = b.add(archive=paths[i], skipped=0,
-                              read_error=f"unreadable archive: {type(exc).__name__}: {exc}"[:500])
+                              read_error=f"unreadable archive: {type(exc).__name__}: {exc}")
                     if r is not None:
                         yield r
                     continue
@@ -238,7 +238,7 @@ def selected_archive_entries(archives: DataFrame, fmt: str, emit: bool = True) -
                     try:
                         data, err = zf.read(info), None
                     except Exception as exc:  # corrupt entry data is one failed file
-                        data, err = None, f"unreadable entry: {type(exc).__name__}: {exc}"[:500]
+                        data, err = None, f"unreadable entry: {type(exc).__name__}: {exc}"
                     r = b.add(archive=paths[i], file_name=info.filename, content=data, read_error=err)
                     if r is not None:
                         yield r
@@ -265,10 +265,13 @@ def mail_file_entries(files: DataFrame, *keep: str) -> DataFrame:
 
 # --- reading archives by path, for archives too large for one task ---------
 
+# Uncompressed bytes of the entries that one reference covers.
+RUN_BYTES = 64 << 20
+
 REFS_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
-        T.StructField("file_name", T.StringType()),
+        T.StructField("positions", T.ArrayType(T.IntegerType())),
         T.StructField("skipped", T.LongType()),
         T.StructField("read_error", T.StringType()),
     ]
@@ -294,12 +297,13 @@ def archive_paths(spark: SparkSession, path: str, glob: str | None = None) -> Da
 
 
 def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
-    """Read only each archive's central directory and list the entries whose
-    extension equals `fmt`, plus one summary row per archive (null file_name,
-    `skipped` = unselected entries, `read_error` when it cannot be opened).
-    No entry is inflated here."""
+    """Read only each archive's central directory and refer to the entries
+    whose extension equals `fmt` by their positions in it, in runs of about
+    RUN_BYTES. One summary row per archive has null positions, `skipped` =
+    unselected entries and `read_error` when it cannot be opened. No entry is
+    inflated here."""
     out = pa.schema(
-        [("archive", pa.string()), ("file_name", pa.string()), ("skipped", pa.int64()), ("read_error", pa.string())]
+        [("archive", pa.string()), ("positions", pa.list_(pa.int32())), ("skipped", pa.int64()), ("read_error", pa.string())]
     )
 
     def run(batches):
@@ -310,16 +314,24 @@ def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
                     with _open_path(p) as zf:
                         infos = zf.infolist()
                 except Exception as exc:  # the whole archive is one failure
-                    r = b.add(archive=p, skipped=0, read_error=f"unreadable archive: {type(exc).__name__}: {exc}"[:500])
+                    r = b.add(archive=p, skipped=0, read_error=f"unreadable archive: {type(exc).__name__}: {exc}")
                     if r is not None:
                         yield r
                     continue
-                skipped = 0
-                for info in infos:
+                skipped, positions, size = 0, [], 0
+                for position, info in enumerate(infos):
                     if extension_of(info.filename) != fmt:
                         skipped += 1
                         continue
-                    r = b.add(archive=p, file_name=info.filename)
+                    if positions and size + info.file_size > RUN_BYTES:
+                        r = b.add(archive=p, positions=positions)
+                        if r is not None:
+                            yield r
+                        positions, size = [], 0
+                    positions.append(position)
+                    size += info.file_size
+                if positions:
+                    r = b.add(archive=p, positions=positions)
                     if r is not None:
                         yield r
                 r = b.add(archive=p, skipped=skipped)
@@ -333,39 +345,37 @@ def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
 
 
 def read_entry_refs(refs: DataFrame) -> DataFrame:
-    """Inflate the entries named by entry references, each task opening the
-    archives it needs by path. Adds `content`; summary rows pass through."""
+    """Inflate the entries that references point at, opening an archive by path
+    once per reference. Adds `content`; summary rows pass through."""
     out = pa.schema(
         [("archive", pa.string()), ("file_name", pa.string()), ("content", pa.binary()),
          ("skipped", pa.int64()), ("read_error", pa.string())]
     )
 
+    def entries_of(row):
+        if row["positions"] is None:
+            yield {"skipped": row["skipped"], "read_error": row["read_error"]}
+            return
+        with _open_path(row["archive"]) as zf:
+            infos = zf.infolist()
+            for position in row["positions"]:
+                info, data, err = infos[position], None, None
+                try:
+                    data = zf.read(info)
+                except Exception as exc:  # corrupt entry data is one failed file
+                    err = f"unreadable entry: {type(exc).__name__}: {exc}"
+                yield {"file_name": info.filename, "content": data, "read_error": err}
+
     def run(batches):
-        current, zf = None, None
-        try:
-            for batch in batches:
-                b = _Batcher(out, "content")
-                rows = batch.to_pylist()
-                for row in rows:
-                    data, err = None, row["read_error"]
-                    if row["file_name"] is not None and err is None:
-                        try:
-                            if row["archive"] != current:
-                                if zf is not None:
-                                    zf.close()
-                                current, zf = row["archive"], _open_path(row["archive"])
-                            data = zf.read(row["file_name"])
-                        except Exception as exc:  # corrupt entry data is one failed file
-                            err = f"unreadable entry: {type(exc).__name__}: {exc}"[:500]
-                    r = b.add(archive=row["archive"], file_name=row["file_name"], content=data,
-                              skipped=row["skipped"], read_error=err)
+        for batch in batches:
+            b = _Batcher(out, "content")
+            for row in batch.to_pylist():
+                for entry in entries_of(row):
+                    r = b.add(archive=row["archive"], **entry)
                     if r is not None:
                         yield r
-                r = b.flush()
-                if r is not None:
-                    yield r
-        finally:
-            if zf is not None:
-                zf.close()
+            r = b.flush()
+            if r is not None:
+                yield r
 
     return refs.mapInArrow(run, SELECTED_SCHEMA)

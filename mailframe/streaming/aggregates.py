@@ -7,6 +7,7 @@ snapshot of the current answer; `latest_versions` reads the newest one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,8 +80,10 @@ def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFra
     batch ignores its own earlier attempt)."""
     try:
         snaps = spark.read.parquet(path)
-    except Exception:  # no snapshot written yet
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # no snapshot written yet
     snaps = snaps.where(F.col("batch_id") < batch_id)
     last = snaps.agg(F.max("batch_id")).first()[0]
     if last is None:

@@ -21,11 +21,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mailframe.operators.eml import decode_files
-from mailframe.operators.ingest import DEFAULT_FORMAT, spread_for_decoding, select_entries_by_extension
-from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS
+from mailframe.operators.ingest import DEFAULT_FORMAT, select_entries_by_extension
+from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS, EMAIL_SCHEMA
 from mailframe.session import arrow_batch_rows
 from mailframe.sources.archives import mail_file_entries
 
@@ -35,7 +36,19 @@ CHECKPOINTS = "_checkpoints"
 # The file source ignores files older than the newest one seen by more than
 # its maximum file age; late arrivals must still be ingested, so the age
 # limit is set far beyond any mail archive's lifetime.
-LATE_FILE_AGE = "36500d"
+LATE_FILE_AGE = "100000000d"
+
+
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("failed", T.BooleanType()),
+        T.StructField("reason", T.StringType()),
+        *EMAIL_SCHEMA.fields,
+        T.StructField("status", T.StringType()),
+    ]
+)
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -66,11 +79,11 @@ def table_file_stream(spark: SparkSession, folder: str, table_file: str, max_fil
     return reader.parquet(folder)
 
 
-def file_outcome_stream(files: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
+def file_outcome_stream(files: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Decode a stream of files: one outcome row per selected file with its
     modification time, status and email fields."""
     entries = select_entries_by_extension(mail_file_entries(files, "modification_time"), fmt)
-    decoded = decode_files(spread_for_decoding(entries, partitions, "file_name"))
+    decoded = decode_files(entries)
     return decoded.select(
         "file_name",
         "modification_time",
@@ -114,8 +127,8 @@ def start_mail_file_ingest(
 
 def outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Committed outcomes (read through the file sink's log, so only files of
-    completed micro-batches are seen)."""
-    return spark.read.parquet(f"{location}/{OUTCOMES}")
+    completed micro-batches are seen); none before the first file."""
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{location}/{OUTCOMES}")
 
 
 def ingested_emails(spark: SparkSession, location: str) -> DataFrame:

@@ -16,19 +16,15 @@ from mailframe.operators.mime import decode_encoded_words, decode_message, split
 from mailframe.sources.archives import extension_of
 
 VALID = (
-    b"Date: Tue, 3 Apr 2001 09:15:00 -0700 (PDT)\n"
-    b"Message-ID: <1234.5678.JavaMail.test@example.org>\n"
-    b"MIME-Version: 1.0\n"
-    b"Content-Type: text/plain; charset=us-ascii\n"
-    b"Content-Transfer-Encoding: 7bit\n"
-    b"From:  Mara Quill\n"
-    b"To:  Oren Vale, Tessa Brook, Ivo Marsh\n"
-    b"Cc:  Lena Fisk, Pavel Orr\n"
-    b"Subject:  quarterly planning\n"
-    b"X-Folder:  \\Notes inbox\n"
-    b"X-Origin:  test\n"
-    b"\n"
-    b"See everyone on Thursday."
+    b"Subject: Boat shed keys\r\n"
+    b"Cc: harbour-office@pier.example\r\n"
+    b"To: \"Nkemelu, Ada\" <ada@pier.example>,\r\n"
+    b"\tYusuf\r\n"
+    b"Message-Id:   <keys/77@pier.example>  \r\n"
+    b"From: Signe Holm <signe@pier.example>\r\n"
+    b"\r\n"
+    b"They hang behind the door.\r\n"
+    b"Please put them back.\r\n"
 )
 
 
@@ -42,19 +38,37 @@ def decode(spark, contents):
 def test_valid_message(spark):
     (r,) = decode(spark, [VALID])
     assert not r.failed
-    assert r.messageId == "1234.5678.JavaMail.test@example.org"
-    assert r.subject == "quarterly planning"
-    assert r.body == "See everyone on Thursday."
-    assert r["from"] == "Mara Quill"
+    assert r.messageId == "keys/77@pier.example"
+    assert r.subject == "Boat shed keys"
+    assert r.body == "They hang behind the door.\r\nPlease put them back.\r\n"
+    assert r["from"] == "Signe Holm <signe@pier.example>"
     assert [(x.emailAddress, x.recipientType) for x in r.recipients] == [
-        ("Oren Vale", "To"),
-        ("Tessa Brook", "To"),
-        ("Ivo Marsh", "To"),
-        ("Lena Fisk", "Cc"),
-        ("Pavel Orr", "Cc"),
+        ('"Nkemelu, Ada" <ada@pier.example>', "To"),
+        ("Yusuf", "To"),
+        ("harbour-office@pier.example", "Cc"),
     ]
 
 
+def test_text_that_no_utf8_string_can_hold_does_not_end_the_job(spark):
+    # Made-up messages whose charset decodes to a lone surrogate.
+    body = b"Subject: odd\nContent-Type: text/plain; charset=utf-7\n\n+2AA-"
+    subject = b"Subject: =?utf-7?Q?+2AA-?=\n\nbody"
+    odd, coded, good = decode(spark, [body, subject, VALID])
+    assert (odd.body, coded.subject, good.failed) == ("\ufffd", "\ufffd", False)
+
+
+def test_text_of_an_attached_message_is_not_the_body(spark):
+    # A made-up HTML message with a plain-text message attached.
+    content = (
+        b"Subject: outer\nContent-Type: multipart/mixed; boundary=x\n\n"
+        b"--x\nContent-Type: text/html\n\n<p>outer</p>\n"
+        b"--x\nContent-Type: message/rfc822\nContent-Disposition: attachment\n\n"
+        b"Subject: inner\nContent-Type: text/plain\n\ninner text\n--x--\n"
+    )
+    (r,) = decode(spark, [content])
+    assert r.body == "<p>outer</p>"
+
+
 @pytest.mark.parametrize(
     "content",
     [b"", b"gibberish", b"Date: Mon, 1 Jan 2001 00:00:00 +0000\n", b"one\ntwo words\n"],

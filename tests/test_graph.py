@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from mailframe.operators import graph
 from mailframe.plans import catalog
 from tests.conftest import data_dir
 
@@ -76,13 +77,7 @@ def test_hops(spark, scale):
     assert got == dist
 
 
-@pytest.mark.parametrize("edges_per_bucket", [None, 500])
-def test_pagerank(spark, scale, edges_per_bucket, monkeypatch):
-    from mailframe.operators import graph
-
-    if edges_per_bucket:
-        # Small buckets send even this graph down the bucketed-edges path.
-        monkeypatch.setattr(graph, "EDGES_PER_BUCKET", edges_per_bucket)
+def test_pagerank(spark, scale):
     tables = data_dir(scale)
     nodes, weights, _ = load_graph(tables)
     order = sorted(nodes)
@@ -106,3 +101,14 @@ def test_pagerank(spark, scale, edges_per_bucket, monkeypatch):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for name, i in idx.items():
         assert got[name] == pytest.approx(r[i], rel=1e-6, abs=1e-12)
+
+
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    links = spark.range(700).selectExpr("(id * 37) % 701 a", "((id + 1) * 37) % 701 b")
+    labels = graph.component_labels(links.unionByName(spark.range(900, 902).selectExpr("id a", "id + 5 b")))
+    got = {r.node: r.label for r in labels.collect()}
+    assert got == {i: 0 for i in range(701)} | {900: 900, 905: 900, 901: 901, 906: 901}
+    assert len(rounds) < 20

@@ -90,21 +90,19 @@ def test_average_and_top_recipient_jobs(spark, scratch_dir):
     from mailframe.schema import EMAIL_SCHEMA
 
     rows = [
-        ("1", "s", "one two", "x", [("A", "To"), ("B", "Cc")]),
-        ("2", "s", "one two three", "x", [("C", "To"), ("A", "Cc")]),
-        ("3", "s", "one", "x", [("C", "To"), ("D", "Cc")]),
+        ("a", None, "tide tables for May", "kay", [("Io", "Bcc"), ("Bo", "To"), ("Io", "To")]),
+        ("b", "s", None, "kay", [("Bo", "To")]),
+        ("c", "s", "six words are in this note\n", None, []),
+        ("d", "s", "late", "lu", [("Io", "To"), ("Cy", "other"), ("Di", "Cc"), ("Bo", "To")]),
+        ("e", "s", "", "lu", [("Di", "Cc"), ("Al", "To")]),
     ]
     src = os.path.join(scratch_dir, "src")
     spark.createDataFrame(rows, EMAIL_SCHEMA).write.parquet(src)
-    assert jobs.average_length_job(spark, src, os.path.join(scratch_dir, "avg")) == 2.0
-    jobs.top_recipients_job(spark, src, os.path.join(scratch_dir, "top"), 2)
-    top = spark.read.parquet(os.path.join(scratch_dir, "top")).orderBy("totalScore", ascending=False).collect()
-    assert [(r.recipient, r.totalScore) for r in top] == [("C", 2.0), ("A", 1.5)]
-    jobs.top_recipients_job(spark, src, os.path.join(scratch_dir, "top3"), 3)
-    top3 = spark.read.parquet(os.path.join(scratch_dir, "top3")).collect()
-    assert sorted(r.recipient for r in top3) == ["A", "B", "C"]
-    jobs.top_recipients_job(spark, src, os.path.join(scratch_dir, "top0"), 0)
-    assert spark.read.parquet(os.path.join(scratch_dir, "top0")).count() == 0
+    assert jobs.average_length_job(spark, src, os.path.join(scratch_dir, "avg")) == 3.0
+    for n, expected in ((4, [("Bo", 3.0), ("Io", 2.5), ("Al", 1.0), ("Di", 1.0)]), (1, [("Bo", 3.0)]), (0, [])):
+        out = os.path.join(scratch_dir, f"top{n}")
+        jobs.top_recipients_job(spark, src, out, n)
+        assert [tuple(r) for r in spark.read.parquet(out).collect()] == expected
     with pytest.raises(Exception):
         jobs.average_length_job(spark, src, os.path.join(scratch_dir, "avg"))
 
@@ -171,19 +169,41 @@ def test_split_archive_reading_matches_whole_archive_reading(spark, archive_fold
     assert stats == {"success_count": 43, "failure_count": 4}
 
 
-def test_one_archive_is_decoded_by_many_tasks(spark, scratch_dir):
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_one_archive_is_decoded_by_many_tasks(spark, scratch_dir, monkeypatch):
+    import zipfile
+
     from pyspark.sql import functions as F
 
     from mailframe.operators import ingest
-    from mailframe.sources.archives import read_binary_files
+    from mailframe.sources import archives
 
+    monkeypatch.setattr(archives, "RUN_BYTES", 2000)
     folder = os.path.join(scratch_dir, "one")
     os.makedirs(folder)
-    write_archive(folder, "only_xml.zip", {f"m/{i}.eml": message(i) for i in range(200)})
-    outcomes = ingest.archive_outcomes(read_binary_files(spark, folder), partitions=6)
-    tasks = outcomes.where(F.col("file_name").isNotNull()).select(F.spark_partition_id().alias("t")).distinct().count()
-    assert tasks == 6
-    assert ingest.parse_stats(outcomes).first().success_count == 200
+    with zipfile.ZipFile(os.path.join(folder, "only_xml.zip"), "w") as zf:
+        for i in range(200):
+            # Every name occurs twice, with different messages.
+            zf.writestr(f"m/{i // 2}.eml", message(i))
+    outcomes = ingest.archive_outcomes_by_path(archives.archive_paths(spark, folder), partitions=6)
+    found = outcomes.where(F.col("file_name").isNotNull()).select(F.spark_partition_id().alias("t"), "messageId").collect()
+    assert len({r.t for r in found}) > 1
+    assert len({r.messageId for r in found}) == len(found) == 200
+
+
+def test_decoding_moves_no_file_contents(spark, archive_folder):
+    from mailframe.operators import ingest
+    from mailframe.sources.archives import read_binary_files
+
+    files = read_binary_files(spark, archive_folder)
+    for outcomes in (ingest.archive_outcomes(files), ingest.file_outcomes(files)):
+        assert "Exchange" not in outcomes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mailbox_format_needs_a_decoder(spark, scratch_dir):
+    config = {"processor": "preprocess", "emailsPath": "/missing", "outputPath": f"{scratch_dir}/x", "emailFormat": "pst"}
+    with pytest.raises(ValueError, match="decoder"):
+        configured.run_configured_job(spark, config)
 
 
 def test_properties_parsing():
