@@ -143,23 +143,16 @@ def top_recipients_per_sender(emails: DataFrame, k: int = 3) -> DataFrame:
 def mutual_correspondents(emails: DataFrame) -> DataFrame:
     """Unordered address pairs with mail in both directions, with both counts.
 
-    The join is on the aggregated directed edge table keyed by the pair, so
-    no single address concentrates the join work.
+    One aggregation by the ordered pair counts each direction, so no single
+    address concentrates the work.
     """
-    links = (
+    sender, recipient = F.col("sender"), F.col("recipient")
+    return (
         _sender_recipient_occurrences(emails)
-        .where(F.col("sender") != F.col("recipient"))
-        .groupBy("sender", "recipient")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    forward = links.where(F.col("sender") < F.col("recipient")).select(
-        F.col("sender").alias("address_a"), F.col("recipient").alias("address_b"), F.col("n").alias("a_to_b")
-    )
-    backward = links.where(F.col("sender") > F.col("recipient")).select(
-        F.col("recipient").alias("address_a"), F.col("sender").alias("address_b"), F.col("n").alias("b_to_a")
-    )
-    return forward.join(backward, ["address_a", "address_b"], "inner").select(
-        "address_a", "address_b", "a_to_b", "b_to_a"
+        .where(sender != recipient)
+        .groupBy(F.least(sender, recipient).alias("address_a"), F.greatest(sender, recipient).alias("address_b"))
+        .agg(F.count_if(sender < recipient).alias("a_to_b"), F.count_if(sender > recipient).alias("b_to_a"))
+        .where((F.col("a_to_b") > 0) & (F.col("b_to_a") > 0))
     )
 
 

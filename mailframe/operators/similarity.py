@@ -5,7 +5,7 @@ MinHash signature computed with built-in expressions; locality-sensitive
 banding puts similar bodies in shared buckets. Instead of pairing every
 member of a bucket with every other (quadratic in a hot bucket), each member
 is linked only to the bucket's smallest body — a star — and the link is kept
-when the two signatures agree on enough positions. Connected components
+when the two bodies share enough of their shingles, counted exactly. Connected components
 over the kept links give the groups, so work grows linearly with the number
 of bodies even when one bucket holds a large share of them.
 """
@@ -24,13 +24,8 @@ MIN_SIMILARITY = 0.7
 SHINGLE_WORDS = 3
 
 
-def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
-    """Distinct non-null bodies: (body_id, signature array<bigint>).
-
-    Shingles are exploded into rows and the k minimum hashes are ordinary
-    aggregates per body, so the work runs in generated code and a body's
-    shingles never leave the task that read it before being reduced.
-    """
+def body_shingles(emails: DataFrame) -> DataFrame:
+    """Distinct non-null bodies: (body_id, shingles array<string>)."""
     # Words are a column of their own, so the shingle lambda reads them
     # instead of re-splitting the body for every position.
     words = F.col("words")
@@ -41,7 +36,7 @@ def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
             lambda i: F.concat_ws(" ", F.slice(words, i, SHINGLE_WORDS)),
         )
     )
-    distinct = (
+    return (
         emails.where(F.col("body").isNotNull())
         .select("body")
         .distinct()
@@ -49,8 +44,18 @@ def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
             F.xxhash64("body").alias("body_id"),
             F.filter(F.split(F.col("body"), r"\s+"), lambda w: w != "").alias("words"),
         )
+        .select("body_id", shingles.alias("shingles"))
     )
-    exploded = distinct.select("body_id", F.explode(shingles).alias("shingle")).select(
+
+
+def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
+    """Distinct non-null bodies: (body_id, signature array<bigint>).
+
+    Shingles are exploded into rows and the k minimum hashes are ordinary
+    aggregates per body, so the work runs in generated code and a body's
+    shingles never leave the task that read it before being reduced.
+    """
+    exploded = body_shingles(emails).select("body_id", F.explode("shingles").alias("shingle")).select(
         "body_id", F.xxhash64("shingle").alias("h")
     )
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))).alias(f"m{j}") for j in range(k)]
@@ -59,11 +64,6 @@ def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
     )
 
 
-def _agreement(a, b, k: int) -> F.Column:
-    same = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
-    return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.lit(float(k))
-
-
 def near_duplicate_groups(
     emails: DataFrame, bands: int = BANDS, k: int = SIGNATURE_SIZE, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -84,15 +84,19 @@ def near_duplicate_groups(
         .select("body_id", "center")
         .distinct()
     )
-    a = sigs.select("body_id", F.col("signature").alias("sa"))
-    b = sigs.select(F.col("body_id").alias("center"), F.col("signature").alias("sb"))
-    kept = (
+    links = cut_lineage(links)
+    # Only linked bodies are compared, by their whole shingle sets.
+    linked = links.select("body_id").unionByName(links.select(F.col("center").alias("body_id"))).distinct()
+    sets = cut_lineage(body_shingles(emails).join(linked, "body_id", "left_semi"))
+    a = sets.select("body_id", F.col("shingles").alias("sa"))
+    b = sets.select(F.col("body_id").alias("center"), F.col("shingles").alias("sb"))
+    similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    kept = cut_lineage(
         links.join(a, "body_id")
         .join(b, "center")
-        .where(_agreement(F.col("sa"), F.col("sb"), k) >= min_similarity)
+        .where(similarity >= min_similarity)
         .select(F.col("body_id").alias("src"), F.col("center").alias("dst"))
     )
-    kept = cut_lineage(kept)
     # Bodies without a kept link form their own group (their exact copies
     # still group together, as rows sharing one body).
     nodes = sigs.select(F.col("body_id").alias("address"))

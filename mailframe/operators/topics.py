@@ -24,7 +24,7 @@ MIN_TOKEN_LENGTH = 3
 
 def email_topic_clusters(emails: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFrame:
     """One row per email with a body: messageId, subject, topic and the
-    topic's most frequent terms."""
+    topic's most telling terms."""
     docs = cut_lineage(
         emails.where(F.col("body").isNotNull()).select(
             "messageId", "subject", "body", F.monotonically_increasing_id().alias("doc")
@@ -46,9 +46,18 @@ def email_topic_clusters(emails: DataFrame, k: int = TOPICS, seed: int = 7) -> D
         .groupBy("topic", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("n"), F.asc("term")))
+    # A term speaks for a topic when its share of the topic's words is well
+    # above its share of all words; common words are as common everywhere.
+    totals = counts.groupBy("term").agg(F.sum("n").alias("term_n"))
+    sizes = counts.groupBy("topic").agg(F.sum("n").alias("topic_n"))
+    all_n = F.lit(sizes.agg(F.sum("topic_n")).first()[0])
+    lift = F.col("n") * F.log(F.col("n") * all_n / (F.col("term_n") * F.col("topic_n")))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("lift"), F.desc("n"), F.asc("term")))
     terms = (
-        counts.withColumn("r", rank)
+        counts.join(totals, "term")
+        .join(sizes, "topic")
+        .select("topic", "term", "n", lift.alias("lift"))
+        .withColumn("r", rank)
         .where(F.col("r") <= TERMS_PER_TOPIC)
         .groupBy("topic")
         .agg(F.array_sort(F.collect_list(F.struct("r", "term"))).alias("ranked"))

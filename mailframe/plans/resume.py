@@ -22,47 +22,43 @@ from mailframe.session import arrow_batch_rows
 from mailframe.streaming.ingest import CHECKPOINTS, LATE_FILE_AGE
 
 OUTCOMES = "outcomes"
-DEFAULT_ARCHIVES_PER_BATCH = 16
 
 
 def archive_stream(
-    spark: SparkSession, folder: str, glob: str | None = "*.zip", archives_per_batch: int = DEFAULT_ARCHIVES_PER_BATCH
+    spark: SparkSession, folder: str, glob: str | None = "*.zip", archives_per_batch: int | None = None
 ) -> DataFrame:
-    """ZIP archives under `folder` as a stream of binary files."""
+    """ZIP archives under `folder` as a stream of binary files. With
+    `archives_per_batch`, an interruption loses the work on so many at most."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(archives_per_batch))
         .option("maxFileAge", LATE_FILE_AGE)
     )
+    if archives_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(archives_per_batch))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def archive_table_stream(
-    spark: SparkSession, folder: str, table_file: str, files_per_batch: int = DEFAULT_ARCHIVES_PER_BATCH
-) -> DataFrame:
+def archive_table_stream(spark: SparkSession, folder: str, table_file: str) -> DataFrame:
     """Archive rows stored in Parquet files named `table_file`, as a stream."""
     return (
         spark.readStream.schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", table_file)
-        .option("maxFilesPerTrigger", str(files_per_batch))
         .option("maxFileAge", LATE_FILE_AGE)
         .parquet(folder)
     )
 
 
-def run_resumable_archive_ingest(
-    archives: DataFrame, location: str, fmt: str = ingest.DEFAULT_FORMAT, partitions: int | None = None
-) -> None:
+def run_resumable_archive_ingest(archives: DataFrame, location: str, fmt: str = ingest.DEFAULT_FORMAT) -> None:
     """Ingest every archive not yet committed under `location`, then stop.
 
     Safe to call again after any interruption with the same stream source and
     location: committed archives are not decoded again.
     """
-    outcomes = ingest.archive_outcomes(archives, fmt, partitions)
+    outcomes = ingest.archive_outcomes(archives, fmt)
     status = (
         F.when(F.col("failed"), F.lit("failed"))
         .when(F.col("file_name").isNotNull(), F.lit("email"))

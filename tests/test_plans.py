@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import re
 
+from mailframe.operators import corpus, recipients
 from mailframe.plans import catalog
 from tests.conftest import data_dir
 
@@ -19,13 +20,13 @@ def read_schemas(plan: str) -> list[str]:
 
 
 def test_average_reads_only_the_body_and_runs_no_python(spark):
-    plan = plan_of(catalog.average_body_length(spark, data_dir("sf0.01")))
+    plan = plan_of(corpus.average_body_length(catalog.read_emails(spark, data_dir("sf0.01"))))
     assert "Python" not in plan and "Arrow" not in plan
     assert read_schemas(plan) == ["struct<body:string>"]
 
 
 def test_top_recipients_reads_recipients_only_and_uses_top_k(spark):
-    plan = plan_of(catalog.top_recipients(spark, data_dir("sf0.01")))
+    plan = plan_of(recipients.top_recipients(catalog.read_emails(spark, data_dir("sf0.01")), 100))
     assert "Python" not in plan and "Arrow" not in plan
     assert "TakeOrderedAndProject" in plan
     assert all(s.startswith("struct<recipients:") for s in read_schemas(plan))

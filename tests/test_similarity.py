@@ -32,9 +32,18 @@ def test_near_copies_group_and_strangers_do_not(spark):
     assert sizes[frozenset({"id4", "id5"})] == (1, 2)
 
 
+def test_bodies_below_the_threshold_are_no_copies(spark):
+    # Pairs share about 0.6 of their shingles; the threshold is 0.7.
+    bodies = []
+    for i in range(60):
+        shared = [f"s{i}x{j}" for j in range(62)]
+        bodies += [" ".join(shared + [f"{side}{i}x{j}" for j in range(20)]) for side in "ab"]
+    assert near_duplicate_bodies(emails(spark, bodies)).count() == 0
+
+
 def test_topic_clusters_cover_every_body(spark):
-    a = [" ".join(["orbit", "rocket", "launch", "payload"] * 5 + [f"n{i}"]) for i in range(6)]
-    b = [" ".join(["harvest", "tractor", "wheat", "barley"] * 5 + [f"m{i}"]) for i in range(6)]
+    a = [" ".join(["orbit", "rocket", "launch", "payload"] * 5 + ["meeting"] * 9 + [f"n{i}"]) for i in range(6)]
+    b = [" ".join(["harvest", "tractor", "wheat", "barley"] * 5 + ["meeting"] * 9 + [f"m{i}"]) for i in range(6)]
     out = email_topic_clusters(emails(spark, a + b + [None]), k=2).collect()
     assert len(out) == 12
     by_id = {r.messageId: r.topic for r in out}
@@ -42,3 +51,4 @@ def test_topic_clusters_cover_every_body(spark):
     assert len({by_id[f"id{i}"] for i in range(6, 12)}) == 1
     assert by_id["id0"] != by_id["id6"]
     assert all(r.topic_terms for r in out)
+    assert all(r.topic_terms[0] != "meeting" for r in out)
