@@ -25,7 +25,7 @@ SHINGLE_WORDS = 3
 
 
 def body_shingles(emails: DataFrame) -> DataFrame:
-    """Distinct non-null bodies: (body_id, shingles array<string>)."""
+    """Shingle hashes of the distinct non-null bodies: (body_id, h)."""
     # Words are a column of their own, so the shingle lambda reads them
     # instead of re-splitting the body for every position.
     words = F.col("words")
@@ -44,7 +44,8 @@ def body_shingles(emails: DataFrame) -> DataFrame:
             F.xxhash64("body").alias("body_id"),
             F.filter(F.split(F.col("body"), r"\s+"), lambda w: w != "").alias("words"),
         )
-        .select("body_id", shingles.alias("shingles"))
+        .select("body_id", F.explode(shingles).alias("shingle"))
+        .select("body_id", F.xxhash64("shingle").alias("h"))
     )
 
 
@@ -55,9 +56,7 @@ def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
     aggregates per body, so the work runs in generated code and a body's
     shingles never leave the task that read it before being reduced.
     """
-    exploded = body_shingles(emails).select("body_id", F.explode("shingles").alias("shingle")).select(
-        "body_id", F.xxhash64("shingle").alias("h")
-    )
+    exploded = body_shingles(emails)
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))).alias(f"m{j}") for j in range(k)]
     return exploded.groupBy("body_id").agg(*mins).select(
         "body_id", F.array(*[F.col(f"m{j}") for j in range(k)]).alias("signature")
@@ -87,7 +86,8 @@ def near_duplicate_groups(
     links = cut_lineage(links)
     # Only linked bodies are compared, by their whole shingle sets.
     linked = links.select("body_id").unionByName(links.select(F.col("center").alias("body_id"))).distinct()
-    sets = cut_lineage(body_shingles(emails).join(linked, "body_id", "left_semi"))
+    shingles = body_shingles(emails).join(linked, "body_id", "left_semi")
+    sets = cut_lineage(shingles.groupBy("body_id").agg(F.collect_set("h").alias("shingles")))
     a = sets.select("body_id", F.col("shingles").alias("sa"))
     b = sets.select(F.col("body_id").alias("center"), F.col("shingles").alias("sb"))
     similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
