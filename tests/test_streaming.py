@@ -128,3 +128,17 @@ def test_stop_between_batches_then_resume(spark, scratch_dir):
     got = streaming.ingested_emails(spark, location)
     assert partial < got.count()
     assert canonical_rows(got.collect()) == canonical_rows(batch.collect())
+
+
+def test_a_folder_without_selected_files_gives_empty_results(spark, scratch_dir):
+    import os
+
+    from mailframe.streaming import ingest
+
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "note.txt"), "w") as fh:
+        fh.write("not a message")
+    ingest.start_mail_file_ingest(ingest.file_stream(spark, folder), f"{scratch_dir}/out").awaitTermination()
+    assert ingest.ingested_emails(spark, f"{scratch_dir}/out").count() == 0
+    assert ingest.ingest_failures(spark, f"{scratch_dir}/out").count() == 0
