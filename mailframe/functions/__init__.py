@@ -4,7 +4,9 @@ from mailframe.functions.addresses import (
     ADDRESS_PIECE,
     address_domain,
     address_mailbox,
+    address_name,
     first_address,
+    folded_address,
     split_addresses,
     tag_recipients,
 )
@@ -24,10 +26,12 @@ __all__ = [
     "ADDRESS_PIECE",
     "address_domain",
     "address_mailbox",
+    "address_name",
     "blank_to_null",
     "body_terms",
     "file_extension",
     "first_address",
+    "folded_address",
     "power_of_two_bucket",
     "recipient_score",
     "recipient_type_label",

@@ -13,6 +13,7 @@ from mailframe.functions.text import _col, trim_whitespace
 ADDRESS_PIECE = r'(?:"(?:[^"\\]|\\.)*+"|<[^<>]*+>|\([^()]*+\)|[^,])++'
 
 _LAST_ANGLE = r"(?s)\A.*<([^<>]*)>"
+_BEFORE_ANGLE = r"(?s)\A(.*)<[^<>]*>"
 _HAS_ANGLE = r"<[^<>]*>"
 _QUOTED = r"(?s)\A(['\"])(.*)\1\z"
 
@@ -39,21 +40,35 @@ def tag_recipients(pieces: Column, recipient_type: str) -> Column:
     )
 
 
-def address_mailbox(address: Column | str) -> Column:
-    """Fold the spellings of one mailbox together.
-
-    Take the text inside the last '<...>' pair when there is one, else the
-    whole value; trim it, strip one pair of surrounding single or double
-    quotes and lower-case it. Null unless the result contains '@', so bare
-    names and directory paths drop out.
-    """
+def folded_address(address: Column | str) -> Column:
+    """The text inside the last '<...>' pair when there is one, else the whole
+    value; trimmed, without one pair of surrounding single or double quotes,
+    in lower case."""
     a = _col(address)
     inner = F.when(a.rlike(_HAS_ANGLE), F.regexp_extract(a, _LAST_ANGLE, 1)).otherwise(a)
-    unquoted = F.regexp_replace(trim_whitespace(inner), _QUOTED, "$2")
-    mailbox = F.lower(unquoted)
+    return F.lower(F.regexp_replace(trim_whitespace(inner), _QUOTED, "$2"))
+
+
+def address_mailbox(address: Column | str) -> Column:
+    """Fold the spellings of one mailbox together: `folded_address` where it
+    contains '@', else null, so bare names and directory paths drop out."""
+    mailbox = folded_address(address)
     return F.when(mailbox.contains("@"), mailbox)
 
 
+def address_name(address: Column | str) -> Column:
+    """The name in an address, folded for comparison: the text before the last
+    '<...>' pair, or the whole value without one. One pair of quotes goes, 'Lee,
+    Ann' is turned around, white space becomes single and letters lower-case.
+    Null where nothing is left."""
+    a = _col(address)
+    name = F.when(a.rlike(_HAS_ANGLE), F.regexp_extract(a, _BEFORE_ANGLE, 1)).otherwise(a)
+    unquoted = F.regexp_replace(trim_whitespace(name), _QUOTED, "$2")
+    turned = F.regexp_replace(unquoted, r"(?s)\A([^,]*),([^,]*)\z", "$2 $1")
+    folded = F.lower(trim_whitespace(F.regexp_replace(turned, r"\s+", " ")))
+    return F.when(folded != "", folded)
+
+
 def address_domain(mailbox: Column | str) -> Column:
     """Text after the last '@' of a folded mailbox."""
     return F.substring_index(_col(mailbox), "@", -1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailframe.functions import blank_to_null, first_address, split_addresses, tag_recipients, trim_whitespace
-from mailframe.operators.mime import RAW_FIELDS, decode_message
+from mailframe.operators.mime import RAW_FIELDS, ExtraField, decode_message
 from mailframe.schema import EMAIL_COLUMNS
 
 _BATCH_BYTES = 32 << 20
@@ -30,9 +30,10 @@ _BATCH_ROWS = 1024
 _EMPTY_REASON = "no field survives decoding"
 
 
-def decode_entries(entries: DataFrame, with_body: bool = True) -> DataFrame:
-    """Decode the `content` column of an entry table into raw message fields.
-    Callers that read headers only leave the bodies undecoded.
+def decode_entries(entries: DataFrame, with_body: bool = True, extra: tuple[ExtraField, ...] = ()) -> DataFrame:
+    """Decode the `content` column of an entry table into raw message fields
+    and the `extra` ones. Callers that read headers only leave the bodies
+    undecoded.
 
     Every other input column is passed through unchanged; rows whose content
     is null keep null raw fields and no error (callers decide what a missing
@@ -40,8 +41,12 @@ def decode_entries(entries: DataFrame, with_body: bool = True) -> DataFrame:
     """
     passthrough = [f for f in entries.schema.fields if f.name != "content"]
     out_schema = T.StructType(
-        passthrough + [T.StructField(n, T.StringType(), True) for n in RAW_FIELDS]
+        passthrough
+        + [T.StructField(n, T.StringType(), True) for n in RAW_FIELDS]
+        + [T.StructField(f.name, T.DataType.fromDDL(f.spark_type), True) for f in extra]
     )
+    types = [pa.string()] * len(RAW_FIELDS) + [f.arrow_type for f in extra]
+    decoded = [*RAW_FIELDS, *(f.name for f in extra)]
     names = [f.name for f in passthrough]
 
     def run(batches):
@@ -49,23 +54,23 @@ def decode_entries(entries: DataFrame, with_body: bool = True) -> DataFrame:
         for batch in batches:
             if arrow_schema is None:
                 arrow_schema = pa.schema(
-                    [batch.schema.field(n) for n in names] + [(n, pa.string()) for n in RAW_FIELDS]
+                    [batch.schema.field(n) for n in names] + list(map(pa.field, decoded, types))
                 )
             content = batch.column("content")
             start, size = 0, 0
-            cols = [[] for _ in RAW_FIELDS]
+            cols = [[] for _ in decoded]
             for i in range(batch.num_rows):
                 raw = content[i].as_py()
-                values = (None,) * len(RAW_FIELDS) if raw is None else decode_message(raw, with_body)
+                values = (None,) * len(decoded) if raw is None else decode_message(raw, with_body, extra)
                 for c, v in zip(cols, values):
                     c.append(v)
                 size += 0 if raw is None else len(raw)
                 if size >= _BATCH_BYTES or i + 1 - start >= _BATCH_ROWS or i + 1 == batch.num_rows:
                     part = batch.slice(start, i + 1 - start)
-                    arrays = [part.column(n) for n in names] + [pa.array(c, pa.string()) for c in cols]
+                    arrays = [part.column(n) for n in names] + list(map(pa.array, cols, types))
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
                     start, size = i + 1, 0
-                    cols = [[] for _ in RAW_FIELDS]
+                    cols = [[] for _ in decoded]
 
     return entries.mapInArrow(run, out_schema)
 

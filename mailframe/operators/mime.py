@@ -16,8 +16,13 @@ import email
 import email.message
 import quopri
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from email import policy
 
+import pyarrow as pa
+
 # A header line is 'Name: value' with a name of printable ASCII other than ':'.
 _HEADER_LINE = re.compile(rb"([!-9;-~]+):(.*)", re.S)
 _ENCODED_WORD = re.compile(r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?=")
@@ -40,6 +45,17 @@ RAW_FIELDS = (
 )
 
 
+@dataclass(frozen=True)
+class ExtraField:
+    """One more field to read from a message: its name, its Spark and Arrow
+    types, and a function of the header list and the body bytes."""
+
+    name: str
+    spark_type: str
+    arrow_type: pa.DataType
+    read: Callable[[list, bytes | None], object]
+
+
 def split_header_block(data: bytes):
     """Split raw bytes into (headers, body).
 
@@ -85,9 +101,9 @@ def _first(headers, name: bytes):
     return None
 
 
-def _joined(headers, name: bytes):
+def _joined(headers, name: bytes, separator: str = ","):
     values = [_text(h[2]).lstrip(" \t") for h in headers if h[0] == name]
-    return ",".join(values) if values else None
+    return separator.join(values) if values else None
 
 
 _SURROGATE = re.compile("[\ud800-\udfff]")
@@ -138,6 +154,21 @@ def decode_encoded_words(value: str) -> str:
     return "".join(out)
 
 
+class _Part(email.message.Message):
+    """A MIME part. The parser takes an attached message for plain data, so it
+    stays one part with its bytes as they are."""
+
+    def get_content_type(self) -> str:
+        kind = super().get_content_type()
+        return "application/octet-stream" if kind.startswith("message/") else kind
+
+
+def _parse(headers, body: bytes | None) -> _Part:
+    top = [h for h in headers if h[0] in _CONTENT_HEADERS]
+    rebuilt = b"".join(h[1] + b":" + h[2] + b"\n" for h in top) + b"\n" + (body or b"")
+    return email.message_from_bytes(rebuilt, _class=_Part, policy=policy.compat32)
+
+
 def _inline_leaves(msg):
     """Parts shown with the message; nothing inside an attachment, such as the
     text of an attached message, is one."""
@@ -203,25 +234,12 @@ def decode_body(headers, body: bytes | None) -> str | None:
             return _charset_decode(*fast)
         if ctype and not ctype.startswith("text/") and "/" in ctype:
             return None
-    rebuilt = b"".join(h[1] + b":" + h[2] + b"\n" for h in top) + b"\n" + body
-    msg = email.message_from_bytes(rebuilt, policy=policy.compat32)
-    part = _text_part(msg)
-    if part is None:
-        return None
-    payload = part.get_payload(decode=True)
-    if payload is None:
-        return None
-    return _charset_decode(payload, part.get_content_charset() or "us-ascii")
+    return decode_body_full(headers, body)
 
 
 def decode_body_full(headers, body: bytes | None) -> str | None:
     """decode_body through the stdlib MIME parser only, without the single-part shortcut."""
-    if body is None:
-        body = b""
-    top = [h for h in headers if h[0] in _CONTENT_HEADERS]
-    rebuilt = b"".join(h[1] + b":" + h[2] + b"\n" for h in top) + b"\n" + body
-    msg = email.message_from_bytes(rebuilt, policy=policy.compat32)
-    part = _text_part(msg)
+    part = _text_part(_parse(headers, body))
     if part is None:
         return None
     payload = part.get_payload(decode=True)
@@ -236,28 +254,116 @@ def _valid(value: str | None) -> str | None:
     return None if value is None else _SURROGATE.sub("\ufffd", value)
 
 
-def decode_message(data: bytes | None, with_body: bool = True) -> tuple:
-    """Decode one raw message into the raw fields of RAW_FIELDS; without
-    `with_body` the body stays null and its MIME parts are not read.
+def attachments(headers, body: bytes | None) -> list[dict]:
+    """The attachments of a message in order: name, contentType and size.
+
+    An attachment is a part other than the body text that says so, has a name
+    or is no text. An attached message is one attachment. The size counts
+    bytes with the transfer encoding undone.
+    """
+    msg = _parse(headers, body)
+    text, found = _text_part(msg), []
+    for part in msg.walk():
+        if part is text or part.get_content_maintype() == "multipart":
+            continue
+        name = _valid(decode_encoded_words(part.get_filename() or "")).strip() or None
+        if name or part.get_content_disposition() == "attachment" or part.get_content_maintype() != "text":
+            kind = email.message.Message.get_content_type(part)
+            found.append({"name": name, "contentType": _valid(kind), "size": len(part.get_payload(decode=True) or b"")})
+    return found
+
+
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+# Hours from UTC of the named zones; other names count as UTC.
+_ZONES = {"EST": -5, "EDT": -4, "CST": -6, "CDT": -5, "MST": -7, "MDT": -6, "PST": -8, "PDT": -7}
+_DATE = re.compile(
+    r"(?:[a-z]+\s*,)?\s*(\d{1,2})\s+([a-z]{3})\s+(\d{2,4})\s+(\d{1,2})\s*:\s*(\d{2})(?:\s*:\s*(\d{2}))?"
+    r"\s*(?:([+-])(\d{2})([0-5]\d)|([a-z]{2,}|[a-ik-z]))",
+    re.ASCII | re.IGNORECASE,
+)
+
+
+def _without_comments(value: str) -> str:
+    """A structured header with a space for each comment; comments nest."""
+    if "(" not in value:
+        return value
+    kept, depth, escaped = [], 0, False
+    for c in value:
+        if escaped:
+            escaped = False
+        elif c == "\\":
+            escaped = True
+        elif c == "(":
+            depth += 1
+        elif c == ")" and depth:
+            depth -= 1
+            c = " "
+        if not depth:
+            kept.append(c)
+    return "".join(kept)
+
+
+def parse_date(value: str | None) -> datetime | None:
+    """The instant of a Date header by RFC 5322, obsolete forms included; None
+    without a zone or where there is no such date. The day name is ignored."""
+    m = _DATE.fullmatch(_without_comments(value or "").strip())
+    if not m:
+        return None
+    day, month, year, hour, minute, second, sign, zone_hours, zone_minutes, zone = m.groups()
+    # Years of two digits are 1950 to 2049, those of three count from 1900.
+    full_year = int(year) + (0 if len(year) == 4 else 2000 if len(year) == 2 and int(year) < 50 else 1900)
+    if zone:
+        offset = timedelta(hours=_ZONES.get(zone.upper(), 0))
+    else:
+        offset = timedelta(hours=int(zone_hours), minutes=int(zone_minutes)) * (-1 if sign == "-" else 1)
+    leap = second == "60"
+    try:
+        written = datetime(
+            full_year, _MONTHS.index(month.lower()) + 1, int(day), int(hour), int(minute), 59 if leap else int(second or 0),
+            tzinfo=timezone.utc,
+        )
+        return written - offset + timedelta(seconds=leap)
+    except (ValueError, OverflowError):
+        return None
+
+
+SENT_AT = ExtraField("sentAt", "timestamp", pa.timestamp("us", "UTC"), lambda h, _: parse_date(_first(h, b"date")))
+IN_REPLY_TO = ExtraField("in_reply_to_header", "string", pa.string(), lambda h, _: _first(h, b"in-reply-to"))
+# The separator cannot close or open an id across two headers.
+REFERENCES = ExtraField("references_header", "string", pa.string(), lambda h, _: _joined(h, b"references", "<>"))
+ATTACHMENTS = ExtraField(
+    "attachments",
+    "array<struct<name: string, contentType: string, size: bigint>>",
+    pa.list_(pa.struct([("name", pa.string()), ("contentType", pa.string()), ("size", pa.int64())])),
+    attachments,
+)
+
+
+def decode_message(data: bytes | None, with_body: bool = True, extra: tuple[ExtraField, ...] = ()) -> tuple:
+    """Decode one raw message into the raw fields of RAW_FIELDS and the `extra`
+    ones. Without `with_body` the MIME parts are read only where no other field
+    has text, because a message with a body alone is a message too.
 
     Never raises: a message that cannot be decoded comes back with every
     field None and a reason in `error`.
     """
     if data is None:
-        return (None,) * 8 + ("no content",)
+        return (None,) * 8 + ("no content",) + (None,) * len(extra)
     try:
         headers, body = split_header_block(data)
         subject = _first(headers, b"subject")
+        subject = None if subject is None else decode_encoded_words(subject)
+        message_id, sender = _first(headers, b"message-id"), _first(headers, b"from")
+        recipients = [_joined(headers, name) for name in (b"to", b"cc", b"bcc")]
+        with_body = with_body or not any((v or "").strip(" ,\t\r\n\v\f") for v in (sender, *recipients)) and not (subject or "").strip()
         fields = (
-            _first(headers, b"message-id"),
-            None if subject is None else decode_encoded_words(subject),
+            message_id,
+            subject,
             decode_body(headers, body) if with_body else None,
-            _first(headers, b"from"),
+            sender,
             _first(headers, b"sender"),
-            _joined(headers, b"to"),
-            _joined(headers, b"cc"),
-            _joined(headers, b"bcc"),
+            *recipients,
         )
-        return (*map(_valid, fields), None)
+        return (*map(_valid, fields), None, *(f.read(headers, body) for f in extra))
     except Exception as exc:  # any malformed input is one failed file
-        return (None,) * 8 + (f"undecodable message: {type(exc).__name__}: {exc}",)
+        return (None,) * 8 + (f"undecodable message: {type(exc).__name__}: {exc}",) + (None,) * len(extra)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailframe.functions import address_domain, address_mailbox, recipient_score
+from mailframe.functions import address_domain, address_mailbox, address_name, recipient_score
+from mailframe.session import cut_lineage
 
 # Rank of the shipped ranking job.
 DEFAULT_TOP_N = 100
@@ -321,3 +322,32 @@ FROM (SELECT "from" AS sender, CAST(count(*) AS BIGINT) AS emails FROM emails WH
 LEFT JOIN (SELECT sender, count(*) AS occ, count(DISTINCT emailAddress) AS d FROM {_UNNESTED}
            WHERE sender IS NOT NULL AND emailAddress IS NOT NULL GROUP BY 1) r ON r.sender = s.sender
 """
+
+
+def address_directory(emails: DataFrame) -> DataFrame:
+    """Every distinct sender and recipient string with its mailbox: (address,
+    mailbox, occurrences).
+
+    A string without a mailbox of its own is looked up by name: it gets the
+    mailbox that stands behind the same name elsewhere, and null where none or
+    several do.
+    """
+    written = emails.select(F.col("from").alias("address")).unionByName(
+        emails.select(F.inline("recipients")).select(F.col("emailAddress").alias("address"))
+    )
+    addresses = cut_lineage(
+        written.where(F.col("address").isNotNull())
+        .groupBy("address")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .select("address", address_mailbox("address").alias("own"), address_name("address").alias("name"), "occurrences")
+    )
+    named = (
+        addresses.where(F.col("own").isNotNull() & F.col("name").isNotNull() & F.col("address").rlike("<[^<>]*>"))
+        .groupBy("name")
+        .agg(F.min("own").alias("mailbox"), F.max("own").alias("_last"))
+        .where(F.col("mailbox") == F.col("_last"))
+        .select("name", "mailbox")
+    )
+    # Only addresses without a mailbox need the look-up.
+    looked_up = addresses.where(F.col("own").isNull()).join(named, "name", "left").select("address", "mailbox", "occurrences")
+    return addresses.where(F.col("own").isNotNull()).select("address", F.col("own").alias("mailbox"), "occurrences").unionByName(looked_up)

@@ -20,8 +20,10 @@ from mailframe.operators import (
     ingest,
     mailbox_files,
     mailboxes,
+    messages,
     recipients,
     similarity,
+    threads,
     topics,
 )
 from mailframe.plans import configured, jobs, resume
@@ -387,18 +389,20 @@ def mailbox_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_configured_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranking job run through a configuration, read back from its output."""
-    out = scratch_path(spark, "top-recipients")
-    configured.run_configured_job(
-        spark,
-        {
-            "processor": "topRecipients",
-            "processedPath": f"{tables_dir.rstrip('/')}/emails.parquet",
-            "outputPath": out,
-            "topN": "100",
-        },
-    )
-    return spark.read.parquet(out)
+    """Ingest, average and ranking, each run through a configuration: one row
+    per job with the figures that it reports."""
+    base, out = tables_dir.rstrip("/"), scratch_path(spark, "configured")
+    runs = [
+        {"processor": "preprocess", "emailsPath": f"{base}/mail_archives.parquet", "inputFormat": "parquet"},
+        {"processor": "average", "processedPath": f"{base}/emails.parquet"},
+        {"processor": "topRecipients", "processedPath": f"{base}/emails.parquet", "topN": "100"},
+    ]
+    rows = []
+    for config in runs:
+        figures = configured.run_configured_job(spark, config | {"outputPath": f"{out}/{config['processor']}"})
+        name = figures.pop("processor")
+        rows.append((name, {k: None if v is None else float(v) for k, v in figures.items()}))
+    return spark.createDataFrame(rows, "processor string, figures map<string, double>")
 
 
 def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +415,52 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_email_table(spark, out)
 
 
+# --- single messages and conversations --------------------------------------
+
+
+def _loose_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    threads = read_table(spark, tables_dir, "thread_files").select("path", "content")
+    return _files(spark, tables_dir).select("path", "content").unionByName(threads)
+
+
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """`table` as its job writes it."""
+    out = scratch_path(table.sparkSession, name)
+    jobs.message_table_job(table, out)
+    return table.sparkSession.read.parquet(out)
+
+
+def message_header_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(messages.header_index(_archives(spark, tables_dir), _loose_files(spark, tables_dir)), "headers")
+
+
+def message_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(messages.search_index(_archives(spark, tables_dir), _loose_files(spark, tables_dir)), "words")
+
+
+def mailbox_attachment_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, stored = (read_table(spark, tables_dir, t) for t in ("mailbox_items", "mailbox_attachments"))
+    found = messages.attachment_inventory(_archives(spark, tables_dir), _loose_files(spark, tables_dir), items, stored)
+    return _written(found, "attachments")
+
+
+def sender_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.sender_activity_by_month(message_header_index(spark, tables_dir))
+
+
+def thread_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trees = threads.conversation_trees(message_header_index(spark, tables_dir))
+    return trees.select("messageId", "parentId", "threadId", "depth")
+
+
+def reply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_times(message_header_index(spark, tables_dir))
+
+
+def address_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recipients.address_directory(_emails(spark, tables_dir))
+
+
 # --- correspondent graph ----------------------------------------------------
 
 

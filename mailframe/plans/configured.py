@@ -24,9 +24,18 @@ class ConfigError(ValueError):
     """The job configuration is incomplete or names an unknown processor."""
 
 
+def _archives(spark, c):
+    """Archive files under a path, or with inputFormat=parquet a table whose
+    rows hold them."""
+    kind = c.get("inputFormat", "files")
+    if kind not in ("files", "parquet"):
+        raise ConfigError(f"inputFormat must be files or parquet, got {kind!r}")
+    return spark.read.parquet(c["emailsPath"]) if kind == "parquet" else c["emailsPath"]
+
+
 def _ingest(spark, c):
     return jobs.ingest_archives_job(
-        spark, c["emailsPath"], c["outputPath"], fmt=c.get("emailFormat", "eml"), glob=c.get("pathGlob")
+        spark, _archives(spark, c), c["outputPath"], fmt=c.get("emailFormat", "eml"), glob=c.get("pathGlob")
     )
 
 

@@ -89,6 +89,13 @@ def ingest_mail_files_job(
     return _write_outcomes(outcomes, output_path, failures_path)
 
 
+def message_table_job(table: DataFrame, output_path: str) -> None:
+    """Write a table of `mailframe.operators.messages`, such as the header or
+    the search index, decoding whole files in small batches."""
+    with arrow_batch_rows(table.sparkSession):
+        write_table(table, output_path)
+
+
 def ingest_mailboxes_job(
     spark: SparkSession, folders, items, item_recipients, output_path: str
 ) -> None:
