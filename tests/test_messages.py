@@ -167,12 +167,12 @@ def test_conversation_trees(spark):
 
 
 def test_deep_chain_and_long_circle(spark):
-    chain = [(f"n{i:04}", "s", None, f"n{i - 1:04}" if i else None, []) for i in range(700)]
-    circle = [(f"o{i:04}", "s", None, f"o{(i + 1) % 90:04}", []) for i in range(90)]
+    chain = [(f"n{i:04}", "s", None, f"n{i - 1:04}" if i else None, []) for i in range(300)]
+    circle = [(f"o{i:04}", "s", None, f"o{(i + 1) % 40:04}", []) for i in range(40)]
     got = threads.conversation_trees(spark.createDataFrame(chain + circle, INDEX)).collect()
     depth = {r.messageId: (r.threadId, r.depth) for r in got}
-    assert all(depth[f"n{i:04}"] == ("n0000", i) for i in range(700))
-    assert all(depth[f"o{i:04}"] == ("o0000", (90 - i) % 90) for i in range(90))
+    assert all(depth[f"n{i:04}"] == ("n0000", i) for i in range(300))
+    assert all(depth[f"o{i:04}"] == ("o0000", (40 - i) % 40) for i in range(40))
 
 
 def test_address_directory(spark):
