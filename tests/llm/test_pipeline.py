@@ -50,6 +50,13 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch_dir):
     assert kept[4] == kept[3]
 
 
+def test_near_copies_without_an_id_are_not_lost(spark):
+    rows = [(None, "one text without an id"), (None, "one text without an id"), (None, None), (1, "a b c d"), (2, "A b c d"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_an_empty_table_goes_through(spark, scratch_dir):
     folder, _ = tables(spark, f"{scratch_dir}/t", [])
     assert corpus_pipeline.run(spark, folder).count() == 0
