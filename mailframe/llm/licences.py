@@ -13,7 +13,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences by identifier, normalised as `_normal` does.
+# Known sentences by identifier, cut where `_SENTENCE_ENDS` cuts and normalised
+# as `_normal` does.
 SENTENCES = {
     "mit-notice": "released under the mit license",
     "mit-notice-2": "licensed under the mit license",
@@ -23,14 +24,21 @@ SENTENCES = {
     "and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-keep": "the above copyright notice and this permission notice shall be included in all copies or substantial "
     "portions of the software",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-2": "permission to use copy modify and distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "apache-notice": "licensed under the apache license version 2 0",
-    "apache-header": "licensed under the apache license version 2 0 the license you may not use this file except in "
+    "apache-header": "licensed under the apache license version 2 0 the license",
+    "apache-header-2": "the asf licenses this file to you under the apache license version 2 0 the license",
+    "apache-use": "you may not use this file except in compliance with the license",
+    "apache-header-3": "licensed under the apache license version 2 0 the license you may not use this file except in "
     "compliance with the license",
     "apache-terms": "see the license for the specific language governing permissions and limitations under the license",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl3-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation either version 3 of the license or at your "
-    "option any later version",
+    "mpl2-header": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl2-copy": "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
+    "mpl2-copy-2": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-notice": "licensed under cc by 4 0",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
@@ -41,24 +49,97 @@ SENTENCES = {
     "and the following disclaimer in the documentation and or other materials provided with the distribution",
 }
 
-# Licences and the identifiers that must occur in this order.
-RULES = (
+# Licences and the identifiers that must occur in this order. Others may stand
+# between two items, but not between identifiers inside one item.
+RULES = [
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
     ("MIT", ("mit-grant", "mit-keep")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-2",)),
     ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-header", "apache-terms")),
+    ("Apache-2.0", ("apache-header apache-use",)),
+    ("Apache-2.0", ("apache-header-2 apache-use",)),
+    ("Apache-2.0", ("apache-header-3",)),
     ("GPL-3.0", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("gpl3-grant",)),
+    ("MPL-2.0", ("mpl2-header mpl2-copy",)),
+    ("MPL-2.0", ("mpl2-header mpl2-copy-2",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
-)
+]
+
+# One-line notices: what follows "licensed under" and the like.
+_NOTICES = {
+    "mit": ("MIT", "the mit license"),
+    "isc": ("ISC", "the isc license"),
+    "apache": ("Apache-2.0", "the apache license version 2 0"),
+    "apache-short": ("Apache-2.0", "the apache license 2 0"),
+    "gpl2": ("GPL-2.0", "the gnu general public license version 2"),
+    "gpl3": ("GPL-3.0", "the gnu general public license version 3"),
+    "lgpl21": ("LGPL-2.1", "the gnu lesser general public license version 2 1"),
+    "lgpl3": ("LGPL-3.0", "the gnu lesser general public license version 3"),
+    "agpl3": ("AGPL-3.0", "the gnu affero general public license version 3"),
+    "mpl2": ("MPL-2.0", "the mozilla public license version 2 0"),
+    "cc0": ("CC0-1.0", "cc0 1 0"),
+    "cc0-long": ("CC0-1.0", "cc0 1 0 universal"),
+    "cc-by": ("CC-BY-4.0", "cc by 4 0"),
+    "cc-by-long": ("CC-BY-4.0", "a creative commons attribution 4 0 international license"),
+    "cc-by-sa": ("CC-BY-SA-4.0", "cc by sa 4 0"),
+    "cc-by-sa-long": ("CC-BY-SA-4.0", "a creative commons attribution sharealike 4 0 international license"),
+    "cc-by-nc": ("CC-BY-NC-4.0", "cc by nc 4 0"),
+    "cc-by-nc-long": ("CC-BY-NC-4.0", "a creative commons attribution noncommercial 4 0 international license"),
+}
+_OPENINGS = {
+    "licensed": "licensed under",
+    "released": "released under",
+    "work": "this work is licensed under",
+    "project": "this project is licensed under",
+    "marked": "this work is marked with",
+}
+# The GNU headers differ in the licence, the version and the marks between their
+# clauses, so that the version is a sentence of its own or ends the grant.
+_GNU = {
+    "gpl": ("GPL", "general", {"2": "2.0", "3": "3.0"}),
+    "lgpl": ("LGPL", "lesser general", {"2 1": "2.1", "3": "3.0"}),
+    "agpl": ("AGPL", "affero general", {"3": "3.0"}),
+}
+
+
+def _add(identifier: str, sentence: str, licence: str | None = None) -> None:
+    """A further sentence, unless known; with a licence, it shows that alone."""
+    if sentence not in SENTENCES.values():
+        SENTENCES[identifier] = sentence
+        if licence:
+            RULES.append((licence, (identifier,)))
+
+
+for _key, (_licence, _name) in _NOTICES.items():
+    for _start, _words in _OPENINGS.items():
+        _add(f"{_key}-{_start}", f"{_words} {_name}", _licence)
+_add("cc0-title", "cc0 1 0 universal", "CC0-1.0")
+for _key, (_short, _name, _versions) in _GNU.items():
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_name} public license"
+    _grant = f"{_terms} as published by the free software foundation"
+    _add(f"{_key}-grant", _grant)
+    for _version, _number in _versions.items():
+        _id = _key + _version.replace(" ", "")
+        _later = f"either version {_version} of the license or at your option any later version"
+        _later_id, _only_id = (f"gnu{_version.replace(' ', '')}-{kind}" for kind in ("later", "only"))
+        _add(_later_id, _later)
+        _add(_only_id, f"version {_version} of the license")
+        _add(f"{_id}-grant", f"{_grant} {_later}", f"{_short}-{_number}-or-later")
+        _add(f"{_id}-grant-run", f"this program is free software {_grant} {_later}", f"{_short}-{_number}-or-later")
+        _add(f"{_id}-only", f"{_grant} version {_version} of the license", f"{_short}-{_number}")
+        _add(f"{_id}-only-2", f"{_terms} version {_version} as published by the free software foundation", f"{_short}-{_number}")
+        RULES.append((f"{_short}-{_number}-or-later", (f"{_key}-grant {_later_id}",)))
+        RULES.append((f"{_short}-{_number}", (f"{_key}-grant {_only_id}",)))
 
 # Every rule has a sentence with one of these; other texts need no look-up.
-_ANCHORS = r"(?i)licen[sc]e|permission|redistribut"
+_ANCHORS = r"(?i)licen[sc]e|permission|redistribut|cc0"
 _LINE_ENDS = r"(?<=[.!?:;])\s+|\s*\n\s*"
-_SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\s*\n\s*\n\s*"
+# Lines without words, such as the empty lines of a comment, part paragraphs.
+_SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*\n"
 
 
 def _normal(sentence: Column) -> Column:
