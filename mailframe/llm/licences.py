@@ -137,7 +137,6 @@ for _key, (_short, _name, _versions) in _GNU.items():
 
 # Every rule has a sentence with one of these; other texts need no look-up.
 _ANCHORS = r"(?i)licen[sc]e|permission|redistribut|cc0"
-_LINE_ENDS = r"(?<=[.!?:;])\s+|\s*\n\s*"
 # Lines without words, such as the empty lines of a comment, part paragraphs.
 _SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*\n"
 
@@ -149,11 +148,16 @@ def _normal(sentence: Column) -> Column:
     return F.regexp_replace(words, r"^\d+ (?=redistributions )", "")
 
 
-def _identifiers(text: Column, ends: str) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order. A sentence that
+    is not known as a whole is looked up line by line."""
     catalogue = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, i) for i, s in SENTENCES.items())))
-    known = F.transform(F.split(text, ends), lambda s: F.try_element_at(catalogue, _normal(s)))
-    return F.filter(known, lambda i: i.isNotNull())
+    known = lambda s: F.try_element_at(catalogue, _normal(s))
+    read = F.transform(
+        F.split(text, _SENTENCE_ENDS),
+        lambda s: F.when(s.contains("\n") & known(s).isNull(), F.transform(F.split(s, "\n"), known)).otherwise(F.array(known(s))),
+    )
+    return F.filter(F.flatten(read), lambda i: i.isNotNull())
 
 
 def licences(documents: DataFrame) -> DataFrame:
@@ -162,16 +166,11 @@ def licences(documents: DataFrame) -> DataFrame:
     Returns one row per input row: doc_id, sentences (identifiers in order) and
     licences (sorted names, each once); both arrays are empty where nothing is
     known, and for null and empty texts. Sentences may end at a line end or run
-    over several lines; the reading that recognises more of them is kept.
+    over several lines, both in one document.
     """
     text = F.col("text")
     none = F.array().cast("array<string>")
-    by_line, by_sentence = _identifiers(text, _LINE_ENDS), _identifiers(text, _SENTENCE_ENDS)
-    read = documents.select(
-        "doc_id", F.when(text.rlike(_ANCHORS), F.struct(by_line.alias("line"), by_sentence.alias("run"))).alias("ids")
-    )
-    longer = F.when(F.size("ids.run") > F.size("ids.line"), F.col("ids.run")).otherwise(F.col("ids.line"))
-    found = read.select("doc_id", F.coalesce(longer, none).alias("sentences"))
+    found = documents.select("doc_id", F.coalesce(F.when(text.rlike(_ANCHORS), _identifiers(text)), none).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     # A rule's identifiers in order, others may stand between.
     matches = [F.when(sequence.rlike(" " + r" (?:\S+ )*".join(rule) + " "), F.lit(name)) for name, rule in RULES]
