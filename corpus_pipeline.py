@@ -52,7 +52,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Documents without any benchmark passage."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     spans = contamination.contaminated_spans(docs, contamination.benchmark_windows(benchmark))
-    return docs.join(spans.select("doc_id").distinct(), "doc_id", "left_anti")
+    # Ids can be missing or shared by different texts.
+    found = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"])
+    return docs.join(found, same, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_near_copies_without_an_id_are_not_lost(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
 
 
+def test_benchmark_passages_are_found_by_id_and_text(spark, scratch_dir):
+    folder, item = tables(spark, f"{scratch_dir}/t", [])
+    rows = [(None, f"so {item} it is"), (None, "clean without an id"), (1, item), (1, "clean with a shared id"), (2, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+
+
 def test_an_empty_table_goes_through(spark, scratch_dir):
     folder, _ = tables(spark, f"{scratch_dir}/t", [])
     assert corpus_pipeline.run(spark, folder).count() == 0
