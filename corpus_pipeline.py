@@ -38,14 +38,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies.
-    Documents without an id belong to no group; equal texts among them stay
-    once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    # Rows that repeat a doc_id are copies of one document as well.
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"]))
+    """One document of each group of near copies, the one with the smallest
+    doc_id; documents without an id come last. Different texts that share an id
+    are different documents. Of the rows with neither id nor text one stays."""
+    # The numbers are written, so that every later read sees the same ones.
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    blank = F.col("doc_id").isNull() & F.col("text").isNull()
+    # Structs compare field by field.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(numbered.where(~blank).select(order.alias("doc_id"), "text"))
+    first = groups.select(F.col("component_id._row").alias("_row")).distinct()
+    kept = numbered.join(first, "_row", "left_semi").unionByName(numbered.where(blank).dropDuplicates(["text"]))
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

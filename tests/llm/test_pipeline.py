@@ -57,6 +57,14 @@ def test_near_copies_without_an_id_are_not_lost(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
 
 
+def test_texts_that_share_an_id_or_have_none_are_compared(spark):
+    rows = [(7, "first source has this text"), (7, "another source has other words here"), (8, "First source has this text"),
+            (None, "no id on this text"), (None, "No ID on this text"), (None, "Another source has other words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert kept == [(0, "no id on this text"), (7, "another source has other words here"), (7, "first source has this text")]
+
+
 def test_benchmark_passages_are_found_by_id_and_text(spark, scratch_dir):
     folder, item = tables(spark, f"{scratch_dir}/t", [])
     rows = [(None, f"so {item} it is"), (None, "clean without an id"), (1, item), (1, "clean with a shared id"), (2, None), (None, None)]
