@@ -1,27 +1,29 @@
 """Near-duplicate email bodies (forwards, re-sent drafts) across a whole table.
 
-Bodies are compared as sets of word 3-shingles. Each distinct body gets a
-MinHash signature computed with built-in expressions; locality-sensitive
-banding puts similar bodies in shared buckets. Instead of pairing every
-member of a bucket with every other (quadratic in a hot bucket), each member
-is linked only to the bucket's smallest body — a star — and the link is kept
-when the two bodies share enough of their shingles, counted exactly. Connected components
-over the kept links give the groups, so work grows linearly with the number
-of bodies even when one bucket holds a large share of them.
+Distinct bodies are compared as sets of word 3-shingles, by a prefix-filtered
+set join. With the shingles of every body sorted from rare to common, two similar
+bodies must share one among their first few. Pairs that share such a shingle are
+candidates if their sizes, and the shingles left after it, allow the similarity;
+candidates are then compared exactly. No similar pair is missed.
+
+Groups are connected components, so not every pair is needed. A first pass links
+the bodies that share a rare shingle to the first and last of them only, which
+joins large groups of copies at a cost that grows with their size. The second
+pass compares all candidates that are still in different groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.operators.graph import connected_components
 from mailframe.session import cut_lineage
 
-SIGNATURE_SIZE = 64
-BANDS = 16  # 16 bands of 4 rows: pairs above about 0.5 similarity share a band
 MIN_SIMILARITY = 0.7
 SHINGLE_WORDS = 3
+# Bodies with one shingle that meet in one task; more are split into chunks.
+CHUNK = 2048
 
 
 def body_shingles(emails: DataFrame) -> DataFrame:
@@ -49,59 +51,98 @@ def body_shingles(emails: DataFrame) -> DataFrame:
     )
 
 
-def body_signatures(emails: DataFrame, k: int = SIGNATURE_SIZE) -> DataFrame:
-    """Distinct non-null bodies: (body_id, signature array<bigint>).
+def _sorted_sets(shingles: DataFrame) -> DataFrame:
+    """The shingles of every body once each, rare ones first: (body_id, shingles)."""
+    distinct = cut_lineage(shingles.distinct())
+    counts = distinct.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+    ranked = distinct.join(counts, "h").groupBy("body_id").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("s"))
+    return cut_lineage(ranked.select("body_id", F.col("s.h").alias("shingles")))
+
+
+def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The first shingles of every body, of which similar bodies share one:
+    (body_id, size, place, h). Shingles of a single body are left out."""
+    size = F.size("shingles")
+    # The small number keeps rounding from shortening a prefix.
+    length = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1
+    places = sets.select("body_id", size.alias("size"), F.posexplode(F.slice("shingles", F.lit(1), length)).alias("place", "h"))
+    shared = places.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    return cut_lineage(places.join(shared, "h"))
+
+
+def _possible(a: str, b: str, min_similarity: float) -> Column:
+    """Whether two bodies that share a shingle can be similar, by their sizes
+    and by what follows the shingle in both. It holds for the first shingle
+    that a similar pair shares."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
+    return most * (1 + min_similarity) >= (size_a + size_b) * min_similarity - 1e-9
 
-    Shingles are exploded into rows and the k minimum hashes are ordinary
-    aggregates per body, so the work runs in generated code and a body's
-    shingles never leave the task that read it before being reduced.
-    """
-    exploded = body_shingles(emails)
-    mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))).alias(f"m{j}") for j in range(k)]
-    return exploded.groupBy("body_id").agg(*mins).select(
-        "body_id", F.array(*[F.col(f"m{j}") for j in range(k)]).alias("signature")
+
+def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The `pairs` (a, b) whose whole shingle sets are similar enough."""
+    left = sets.select(F.col("body_id").alias("a"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("body_id").alias("b"), F.col("shingles").alias("sb"))
+    common = F.size(F.array_intersect("sa", "sb"))
+    similarity = common / (F.size("sa") + F.size("sb") - common)
+    return cut_lineage(pairs.join(left, "a").join(right, "b").where(similarity >= min_similarity).select("a", "b"))
+
+
+def _star_pairs(prefixes: DataFrame, min_similarity: float) -> DataFrame:
+    """Candidates (a, b) of each body with the first and the last body that
+    share a shingle with it."""
+    member = F.struct("body_id", "size", "place")
+    ends = prefixes.groupBy("h").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+    both = ends.select("h", F.explode(F.array("low", "high")).alias("end")).select("h", "end.*")
+    return (
+        prefixes.alias("x")
+        .join(both.alias("y"), (F.col("x.h") == F.col("y.h")) & (F.col("x.body_id") != F.col("y.body_id")) & _possible("x", "y", min_similarity))
+        .select(F.least("x.body_id", "y.body_id").alias("a"), F.greatest("x.body_id", "y.body_id").alias("b"))
+        .distinct()
     )
 
 
-def near_duplicate_groups(
-    emails: DataFrame, bands: int = BANDS, k: int = SIGNATURE_SIZE, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
-    """(body_id, group_id) for every distinct body; near-identical bodies share
-    a group, whose id is its smallest body_id."""
-    sigs = cut_lineage(body_signatures(emails, k))
-    rows = k // bands
-    buckets = sigs.select(
-        "body_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("signature", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "key"),
+def _pairs_between_groups(prefixes: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """All candidates (a, b) that are in different `groups` (body_id, group_id)."""
+    members = prefixes.join(groups, "body_id")
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    mixed = (
+        members.groupBy("h")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+        .where("low != high")
+        .select("h", chunks.alias("chunks"))
     )
-    centers = buckets.groupBy("band", "key").agg(F.min("body_id").alias("center"), F.count(F.lit(1)).alias("n"))
-    links = (
-        buckets.join(centers.where(F.col("n") >= 2), ["band", "key"])
-        .where(F.col("body_id") != F.col("center"))
-        .select("body_id", "center")
+    members = cut_lineage(members.join(mixed, "h").withColumn("own", F.pmod(F.xxhash64("body_id"), F.col("chunks")).cast("int")))
+    # Every chunk meets itself and each later one.
+    x = members.withColumn("other", F.explode(F.sequence(F.col("own"), F.col("chunks") - 1))).alias("x")
+    y = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own")))).alias("y")
+    meet = (F.col("x.h") == F.col("y.h")) & (F.col("x.own") == F.col("y.other")) & (F.col("x.other") == F.col("y.own"))
+    once = (F.col("x.own") != F.col("y.own")) | (F.col("x.body_id") < F.col("y.body_id"))
+    apart = F.col("x.group_id") != F.col("y.group_id")
+    return (
+        x.join(y, meet & once & apart & _possible("x", "y", min_similarity))
+        .select(F.least("x.body_id", "y.body_id").alias("a"), F.greatest("x.body_id", "y.body_id").alias("b"))
         .distinct()
     )
-    links = cut_lineage(links)
-    # Only linked bodies are compared, by their whole shingle sets.
-    linked = links.select("body_id").unionByName(links.select(F.col("center").alias("body_id"))).distinct()
-    shingles = body_shingles(emails).join(linked, "body_id", "left_semi")
-    sets = cut_lineage(shingles.groupBy("body_id").agg(F.collect_set("h").alias("shingles")))
-    a = sets.select("body_id", F.col("shingles").alias("sa"))
-    b = sets.select(F.col("body_id").alias("center"), F.col("shingles").alias("sb"))
-    similarity = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    kept = cut_lineage(
-        links.join(a, "body_id")
-        .join(b, "center")
-        .where(similarity >= min_similarity)
-        .select(F.col("body_id").alias("src"), F.col("center").alias("dst"))
-    )
-    # Bodies without a kept link form their own group (their exact copies
-    # still group together, as rows sharing one body).
-    nodes = sigs.select(F.col("body_id").alias("address"))
-    comps = connected_components(nodes, kept)
-    return comps.select(F.col("address").alias("body_id"), F.col("component").alias("group_id"))
+
+
+def near_duplicate_groups(emails: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(body_id, group_id) for every distinct body; near-identical bodies share
+    a group, whose id is its smallest body_id."""
+    sets = _sorted_sets(body_shingles(emails))
+    prefixes = _prefixes(sets, min_similarity)
+    nodes = sets.select(F.col("body_id").alias("address"))
+
+    def grouped(links: DataFrame) -> DataFrame:
+        # Bodies without a link form their own group (their exact copies still
+        # group together, as rows sharing one body).
+        found = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        return found.select(F.col("address").alias("body_id"), F.col("component").alias("group_id"))
+
+    links = _similar(_star_pairs(prefixes, min_similarity), sets, min_similarity)
+    groups = cut_lineage(grouped(links))
+    more = _similar(_pairs_between_groups(prefixes, groups, min_similarity), sets, min_similarity)
+    return groups if more.isEmpty() else grouped(links.unionByName(more))
 
 
 def near_duplicate_bodies(emails: DataFrame) -> DataFrame:

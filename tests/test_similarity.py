@@ -5,6 +5,7 @@ The bodies are made up for the tests.
 
 from __future__ import annotations
 
+from mailframe.operators import similarity
 from mailframe.operators.similarity import near_duplicate_bodies
 from mailframe.operators.topics import email_topic_clusters
 from mailframe.schema import EMAIL_SCHEMA
@@ -41,6 +42,21 @@ def test_bodies_below_the_threshold_are_no_copies(spark):
     assert near_duplicate_bodies(emails(spark, bodies)).count() == 0
 
 
+def test_copies_among_bodies_of_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CHUNK", 100)
+    # Bodies of one template share about 0.6 of their shingles, each pair of
+    # copies about 0.75.
+    template = [f"t{j}" for j in range(80)]
+    bodies = []
+    for i in range(150):
+        own = [f"o{i}x{j}" for j in range(12)]
+        bodies += [" ".join(template + own + [f"{side}{i}x{j}" for j in range(14)]) for side in "ab"]
+    groups = {}
+    for r in near_duplicate_bodies(emails(spark, bodies)).collect():
+        groups.setdefault(r.group_id, set()).add(int(r.messageId[2:]))
+    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, 300, 2)]
+
+
 def test_topic_clusters_cover_every_body(spark):
     a = [" ".join(["orbit", "rocket", "launch", "payload"] * 5 + ["meeting"] * 9 + [f"n{i}"]) for i in range(6)]
     b = [" ".join(["harvest", "tractor", "wheat", "barley"] * 5 + ["meeting"] * 9 + [f"m{i}"]) for i in range(6)]
