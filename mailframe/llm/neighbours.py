@@ -1,11 +1,13 @@
 """Approximate nearest neighbours over sharded, robust-pruned graphs.
 
 Distinct vectors are spread over shards of bounded size. In each shard a
-directed graph is grown in batches: a greedy beam search from the shard's
-medoid proposes neighbours for the new points, and pruning keeps the nearest
-proposal and drops those that it already leads to, with the distance relaxed by
-SLACK so that some long edges survive. Queries run the same beam search in every
-shard, in blocks, and the best answers of all shards are merged.
+directed graph is grown in batches: a greedy beam search proposes neighbours for
+the new points, and pruning keeps the nearest proposal and drops those that it
+already leads to, with the distance relaxed by SLACK so that some long edges
+survive. Edges may all stay inside a cluster, so each search starts from the
+nearest of many entry points that are spread over the shard. Queries run the same
+beam search in every shard, in blocks, and the best answers of all shards are
+merged.
 
 Distances that come back are exact Euclidean distances in double precision.
 """
@@ -26,20 +28,26 @@ QUERIES_PER_BLOCK = 512
 DEGREE = 32
 BEAM = 64
 SLACK = 1.2
+ENTRIES = 256  # entry points of a shard
+STARTS = 16  # entry points that a search starts from
 
 
 def beam_search(
-    queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, entry: int, beam: int = BEAM
+    queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, entries: np.ndarray, beam: int = BEAM
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `beam` nearest vectors found for each query, nearest first, and all
-    vectors whose edges were followed; -1 fills up both."""
+    vectors whose edges were followed; -1 fills up both. The search starts from
+    the nearest of the `entries`."""
     n, norms = len(queries), np.einsum("nd,nd->n", vectors, vectors)
     own = np.einsum("nd,nd->n", queries, queries)
     ids = np.full((n, beam), -1, np.int32)
     far = np.full((n, beam), np.inf, np.float32)
     done = np.ones((n, beam), bool)
-    ids[:, 0], done[:, 0] = entry, False
-    far[:, 0] = own + norms[entry] - 2 * queries @ vectors[entry]
+    starts = min(STARTS, beam, len(entries))
+    gap = own[:, None] + norms[entries] - 2 * queries @ vectors[entries].T
+    nearest = np.argsort(gap, axis=1, kind="stable")[:, :starts]
+    ids[:, :starts], done[:, :starts] = entries[nearest], False
+    far[:, :starts] = np.take_along_axis(gap, nearest, axis=1)
     followed = []
     active = np.arange(n)
     while len(active):
@@ -91,18 +99,29 @@ def prune(points: np.ndarray, proposals: np.ndarray, vectors: np.ndarray, degree
     return kept
 
 
-def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, batch: int = 256) -> tuple[np.ndarray, int]:
-    """Neighbour lists (-1: none) of a navigable graph, and its entry point."""
+def spread_points(vectors: np.ndarray, count: int = ENTRIES) -> np.ndarray:
+    """The medoid, then each time the vector farthest from all chosen ones."""
+    chosen = [int(np.argmin(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1)))]
+    far = np.full(len(vectors), np.inf, np.float32)
+    while len(chosen) < min(count, len(vectors)):
+        far = np.minimum(far, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
+        far[chosen[-1]] = -1
+        chosen.append(int(np.argmax(far)))
+    return np.array(chosen, np.int32)
+
+
+def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbour lists (-1: none) of a navigable graph, and its entry points."""
     n = len(vectors)
     graph = np.full((n, degree), -1, np.int32)
-    entry = int(np.argmin(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1)))
+    entries = spread_points(vectors)
     order = np.random.default_rng(n).permutation(n).astype(np.int32)
-    order = np.concatenate(([entry], order[order != entry])).astype(np.int32)
+    order = np.concatenate((entries, order[~np.isin(order, entries)])).astype(np.int32)
     at = 1
     while at < n:
         new = order[at : at + min(batch, at)]
         at += len(new)
-        found, followed = beam_search(vectors[new], vectors, graph, entry, beam)
+        found, followed = beam_search(vectors[new], vectors, graph, entries[: at - len(new)], beam)
         graph[new] = prune(new, np.concatenate([found, followed], axis=1), vectors, degree)
         # Every new edge also leads back; full lists are pruned again.
         source, target = np.repeat(new, degree), graph[new].ravel()
@@ -120,7 +139,7 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, bat
             graph[points[some[fits]]] = -np.sort(-both[fits], axis=1)[:, :degree]
             if not fits.all():
                 graph[points[some[~fits]]] = prune(points[some[~fits]], both[~fits], vectors, degree)
-    return graph, entry
+    return graph, entries
 
 
 def usable(vector: Column) -> Column:
@@ -134,13 +153,13 @@ def _index_shard(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by([("first_id", "ascending")]).combine_chunks()
     values = shard["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32)
     vectors = values.reshape(len(shard), -1)
-    graph, entry = build_graph(vectors)
+    graph, entries = build_graph(vectors)
     return pa.table({
         "shard": shard["shard"][:1],
         "ids": pa.array([shard["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
         "vectors": pa.array([vectors.tobytes()], pa.binary()),
         "graph": pa.array([graph.tobytes()], pa.binary()),
-        "entry": pa.array([entry], pa.int32()),
+        "entries": pa.array([entries.tobytes()], pa.binary()),
     })
 
 
@@ -165,7 +184,7 @@ def build_index(rows: DataFrame, keep: int) -> DataFrame:
     return (
         points.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), F.col("ids")[0].alias("first_id"), "ids", "vector")
         .groupBy("shard")
-        .applyInArrow(_index_shard, "shard long, ids array<array<long>>, vectors binary, graph binary, entry int")
+        .applyInArrow(_index_shard, "shard long, ids array<array<long>>, vectors binary, graph binary, entries binary")
     )
 
 
@@ -176,7 +195,7 @@ def _searcher(keep: int):
                 vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(row["ids"]), -1)
                 graph = np.frombuffer(row["graph"], np.int32).reshape(len(vectors), -1)
                 queries = np.array(row["queries"], np.float32)
-                found, _ = beam_search(queries, vectors, graph, row["entry"])
+                found, _ = beam_search(queries, vectors, graph, np.frombuffer(row["entries"], np.int32))
                 exact = np.linalg.norm(vectors[found].astype(np.float64) - queries.astype(np.float64)[:, None], axis=2)
                 exact[found < 0] = np.inf
                 nearest = np.argsort(exact, axis=1, kind="stable")[:, :keep]

@@ -88,6 +88,17 @@ def test_nearest_vectors_recall_and_ties(spark, monkeypatch):
     assert hits / (10 * len(got)) >= 0.9
 
 
+def test_nearest_vectors_in_clusters_far_apart():
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(12, 32)) * 100
+    vectors = (centres[rng.integers(12, size=4096)] + rng.normal(size=(4096, 32))).astype(np.float32)
+    queries = vectors[::20]
+    found, _ = neighbours.beam_search(queries, vectors, *neighbours.build_graph(vectors))
+    far = np.linalg.norm(queries[:, None].astype(float) - vectors[None], axis=2)
+    true = np.argsort(far, axis=1)[:, :11]
+    assert np.mean([len(set(a) & set(b[:11])) / 11 for a, b in zip(true, found)]) >= 0.95
+
+
 def test_packing_covers_every_token_once(spark, monkeypatch):
     from tokenizers import Tokenizer
 
