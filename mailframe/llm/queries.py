@@ -17,6 +17,7 @@ from mailframe.llm import (
     lines,
     neighbours,
     packing,
+    personal,
     quality,
     simhash,
     toxicity,
@@ -115,3 +116,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document. The digest covers the kinds that are
+    certain by their form; `spans` lists all kinds."""
+    found = personal.personal_data(_read(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*certain))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
