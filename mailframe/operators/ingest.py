@@ -7,12 +7,12 @@ failures and counts are all filters and aggregates over one decoding pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import file_extension
 from mailframe.operators.eml import decode_files
-from mailframe.schema import EMAIL_COLUMNS
+from mailframe.schema import EMAIL_COLUMNS, EMAIL_SCHEMA
 from mailframe.sources.archives import mail_file_entries, read_entry_refs, selected_archive_entries, selected_entry_refs
 
 # Formats the ingest can route to a decoder.
@@ -39,8 +39,12 @@ def archive_outcomes_by_path(paths: DataFrame, fmt: str = DEFAULT_FORMAT, partit
     `partitions` tasks, which inflate and decode them. An archive holding a
     large share of all entries is thereby split across the cluster, and only
     references are shuffled. `paths` has a `path` column (see archive_paths)."""
-    spark = paths.sparkSession
-    refs = selected_entry_refs(paths, fmt)
+    return outcomes_of_refs(selected_entry_refs(paths, fmt), fmt, partitions)
+
+
+def outcomes_of_refs(refs: DataFrame, fmt: str = DEFAULT_FORMAT, partitions: int | None = None) -> DataFrame:
+    """Decode the entries that `refs` of selected_entry_refs point at."""
+    spark = refs.sparkSession
     if fmt != "eml":
         # No message decoder for this format: keep only the archive summaries.
         refs = refs.where(F.col("positions").isNull())
@@ -87,13 +91,44 @@ def file_outcomes(files: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     )
 
 
-def is_email(outcomes: DataFrame):
+def file_failures(files: DataFrame, reason: str) -> DataFrame:
+    """Outcomes of loose files (path) that fail without being decoded."""
+    return files.select(
+        F.lit(None).cast("string").alias("archive"),
+        F.col("path").alias("file_name"),
+        F.lit(0).cast("long").alias("skipped"),
+        F.lit(True).alias("failed"),
+        F.lit(reason).alias("reason"),
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in EMAIL_SCHEMA.fields),
+    )
+
+
+def account_of_files(files: DataFrame, selected: DataFrame, failures: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """What became of every file of a folder: path, length, emails and failures.
+
+    `files` lists all files (path, length), `selected` the number of selected
+    entries of each archive (archive, entries), and `failures` is the failure list.
+    Emails are the selected entries that did not fail; skipped files have none.
+    """
+    failed = failures.groupBy(F.coalesce("archive", "file_name").alias("path")).agg(
+        F.count(F.lit(1)).alias("failures"), F.count("file_name").alias("decoded_in_vain")
+    )
+    none = lambda c: F.coalesce(F.col(c), F.lit(0))
+    taken = F.when(file_extension("path") == F.lit(fmt), F.lit(1)).otherwise(none("entries"))
+    return (
+        files.join(selected.withColumnRenamed("archive", "path"), "path", "left")
+        .join(failed, "path", "left")
+        .select("path", "length", (taken - none("decoded_in_vain")).alias("emails"), none("failures").alias("failures"))
+    )
+
+
+def is_email() -> Column:
     return F.col("file_name").isNotNull() & ~F.col("failed")
 
 
 def emails_of(outcomes: DataFrame) -> DataFrame:
     """The email-table rows of an outcome table."""
-    return outcomes.where(is_email(outcomes)).select(*EMAIL_COLUMNS)
+    return outcomes.where(is_email()).select(*EMAIL_COLUMNS)
 
 
 def failures_of(outcomes: DataFrame) -> DataFrame:
@@ -101,18 +136,38 @@ def failures_of(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("failed")).select("archive", "file_name", "reason")
 
 
+def in_one_table(outcomes: DataFrame) -> DataFrame:
+    """Emails and failures of an outcome table as rows of one shape, so that one
+    write stores both: the email columns and `failed`. A failure keeps its archive,
+    file name and reason in the first three; see `failures_from_one_table`."""
+    names = dict(zip(EMAIL_COLUMNS, ("archive", "file_name", "reason")))
+    columns = [F.when(F.col("failed"), F.col(names[c]) if c in names else None).otherwise(F.col(c)).alias(c) for c in EMAIL_COLUMNS]
+    return outcomes.where(is_email() | F.col("failed")).select(*columns, "failed")
+
+
+def failures_from_one_table(rows: DataFrame) -> DataFrame:
+    """The failed rows of `in_one_table` as archive, file_name and reason."""
+    names = zip(EMAIL_COLUMNS, ("archive", "file_name", "reason"))
+    return rows.select(*(F.col(c).alias(name) for c, name in names))
+
+
+def parse_counts() -> list[Column]:
+    """Aggregates over an outcome table: emails parsed and sources that failed."""
+    return [
+        F.count_if(is_email()).cast("long").alias("success_count"),
+        F.count_if(F.col("failed")).cast("long").alias("failure_count"),
+    ]
+
+
 def parse_stats(outcomes: DataFrame) -> DataFrame:
     """One row: emails parsed and sources that failed (0, never null)."""
-    return outcomes.agg(
-        F.count_if(is_email(outcomes)).cast("long").alias("success_count"),
-        F.count_if(F.col("failed")).cast("long").alias("failure_count"),
-    )
+    return outcomes.agg(*parse_counts())
 
 
 def parse_stats_by_archive(outcomes: DataFrame) -> DataFrame:
     """Per archive: emails parsed, files failed and entries skipped."""
     return outcomes.groupBy("archive").agg(
-        F.count_if(is_email(outcomes)).cast("long").alias("emails"),
+        F.count_if(is_email()).cast("long").alias("emails"),
         F.count_if(F.col("failed")).cast("long").alias("failures"),
         F.sum("skipped").cast("long").alias("skipped"),
     )

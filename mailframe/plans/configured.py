@@ -70,6 +70,17 @@ PROCESSORS: dict[str, tuple[tuple[str, ...], Callable]] = {
 }
 
 
+# Job files may name a class instead, with any prefix before these endings.
+CLASS_NAMES = {
+    "EmailProcessor": "preprocess",
+    "AverageLengthProcessor": "average",
+    "TopRecipientsProcessor": "topRecipients",
+}
+# Settings that have a default when a job is called from Python, but that a job
+# file has to state.
+STATED = {"preprocess": ("emailFormat",), "topRecipients": ("topN",)}
+
+
 def parse_properties(lines) -> dict[str, str]:
     """Parse `key=value` (or `key: value`) lines; '#' and '!' start comments."""
     out: dict[str, str] = {}
@@ -90,13 +101,18 @@ def load_config(spark: SparkSession, path: str) -> dict[str, str]:
     return parse_properties(r["value"] for r in spark.read.text(path).collect())
 
 
-def validate(config: Mapping[str, str]) -> tuple[str, Callable]:
+def validate(config: Mapping[str, str], complete: bool = False) -> tuple[str, Callable]:
+    """The processor's name and runner. With `complete`, the settings that a job
+    file has to state must be there too."""
     processor = config.get("processor")
     if not processor:
         raise ConfigError("missing setting 'processor'")
+    processor = next((name for ending, name in CLASS_NAMES.items() if processor.endswith(ending)), processor)
     if processor not in PROCESSORS:
         raise ConfigError(f"unknown processor {processor!r}; known: {sorted(PROCESSORS)}")
     required, runner = PROCESSORS[processor]
+    if complete:
+        required = ("jobName", *required, *STATED.get(processor, ()))
     missing = [k for k in required if not config.get(k)]
     if missing:
         raise ConfigError(f"processor {processor!r} is missing settings {missing}")

@@ -9,37 +9,96 @@ DataFrames with the same columns.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mailframe.functions import file_extension
 from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
-from mailframe.session import arrow_batch_rows, cut_lineage
-from mailframe.sources.archives import archive_paths, read_binary_files
+from mailframe.schema import EMAIL_SCHEMA
+from mailframe.session import arrow_batch_rows, cut_lineage, open_writers
+from mailframe.sources.archives import (
+    archive_listing,
+    archive_paths,
+    read_binary_files,
+    selected_entry_refs,
+    with_empty_files,
+)
+from mailframe.sources.files import delete_made, exists, opens_in_tasks, put_in_place, storage_settings
 from mailframe.sources.tables import read_email_table, write_table
 
 log = logging.getLogger(__name__)
 
+# A message is decoded in memory; larger files are no messages.
+MAX_MESSAGE_BYTES = 1 << 30
+
 
 def failures_path_for(output_path: str) -> str:
     """Where a job writes the failure list: beside the email table."""
     return output_path.rstrip("/") + "_failures"
 
 
+def files_path_for(output_path: str) -> str:
+    """Where a job writes what became of every file: beside the email table."""
+    return output_path.rstrip("/") + "_files"
+
+
 def _files(spark: SparkSession, source, glob: str | None) -> DataFrame:
-    return read_binary_files(spark, source, glob=glob) if isinstance(source, str) else source
-
-
-def _write_outcomes(outcomes: DataFrame, output_path: str, failures_path: str | None) -> dict:
-    # Decoding runs once: the outcome table is materialised in the shared
-    # checkpoint folder, then emails, failures and counts are read from it.
-    with arrow_batch_rows(outcomes.sparkSession):
-        outcomes = cut_lineage(outcomes)
-    write_table(ingest.emails_of(outcomes), output_path)
-    write_table(ingest.failures_of(outcomes), failures_path or failures_path_for(output_path))
-    row = ingest.parse_stats(outcomes).first()
-    stats = {"success_count": int(row["success_count"]), "failure_count": int(row["failure_count"])}
-    log.info("ingest wrote %s: %s", output_path, stats)
-    return stats
+    return with_empty_files(read_binary_files(spark, source, glob=glob)) if isinstance(source, str) else source
+
+
+def _file_outcomes(spark: SparkSession, files, fmt: str) -> DataFrame:
+    if not isinstance(files, str):
+        return ingest.file_outcomes(files, fmt)
+    listed = _files(spark, files, f"*.{fmt}")
+    # Spark tests the length before it reads a file.
+    too_large = listed.select("path", "length").where(F.col("length") > MAX_MESSAGE_BYTES)
+    fitting = ingest.file_outcomes(listed.where(F.col("length") <= MAX_MESSAGE_BYTES), fmt)
+    return fitting.unionByName(ingest.file_failures(too_large, "larger than a message can be"))
+
+
+def _archive_outcomes(spark: SparkSession, archives, fmt: str, glob: str | None, partitions: int | None = None) -> DataFrame:
+    if isinstance(archives, str) and opens_in_tasks(archives, storage_settings(spark)):
+        return ingest.archive_outcomes_by_path(archive_paths(spark, archives, glob), fmt, partitions)
+    return ingest.archive_outcomes(_files(spark, archives, glob), fmt)
+
+
+def _write_outcomes(
+    outcomes: DataFrame, output_path: str, failures_path: str | None, more_emails: DataFrame | None = None
+) -> dict:
+    """Write the emails and the failure list of an outcome table, and count both.
+
+    One write decodes and stores everything in a folder of its own; the counts are
+    taken on the way. The finished tables are then moved to their paths, emails
+    last, so that a run that fails leaves no table at the output path. Both paths
+    must be on one file system.
+    """
+    spark = outcomes.sparkSession
+    failures_path = failures_path or failures_path_for(output_path)
+    for path in (output_path, failures_path):
+        if exists(spark, path):
+            raise FileExistsError(f"the output path {path} exists already")
+    made = f"{output_path.rstrip('/')}_unfinished-{uuid.uuid4().hex}"
+    counts = Observation("parsed and failed")
+    rows = ingest.in_one_table(outcomes.observe(counts, *ingest.parse_counts()))
+    if more_emails is not None:
+        rows = rows.unionByName(more_emails.withColumn("failed", F.lit(False)))
+    emails, failures = f"{made}/rows/failed=false", f"{made}/failures"
+    try:
+        with arrow_batch_rows(spark), open_writers(spark, 2):
+            rows.write.partitionBy("failed").parquet(f"{made}/rows")
+        stored = spark.read.schema(T.StructType([*EMAIL_SCHEMA.fields, T.StructField("failed", T.BooleanType())]))
+        ingest.failures_from_one_table(stored.parquet(f"{made}/rows").where("failed")).write.parquet(failures)
+        if not exists(spark, emails):
+            spark.createDataFrame([], EMAIL_SCHEMA).write.parquet(emails)
+        put_in_place(spark, failures, failures_path)
+        put_in_place(spark, emails, output_path)
+    finally:
+        delete_made(spark, made)
+    log.info("ingest wrote %s: %s", output_path, counts.get)
+    return dict(counts.get)
 
 
 def ingest_archives_job(
@@ -50,7 +109,6 @@ def ingest_archives_job(
     glob: str | None = None,
     failures_path: str | None = None,
     partitions: int | None = None,
-    split_archives: bool = False,
     decoder=None,
 ) -> dict:
     """ZIP archives to the email table, with the failure list and counts.
@@ -59,22 +117,17 @@ def ingest_archives_job(
     path and content columns. Entries whose extension equals `fmt` are
     decoded; a file that fails is counted and listed, and the job continues.
 
-    With `split_archives` (paths only), archives are opened by path and only
-    their directories are read up front; entries are then inflated and
-    decoded by all tasks, so one huge archive does not stall a single task.
-    The file system must be one pyarrow can open (local or mounted paths,
-    hdfs:, s3:).
+    Archives given by path may have any size: tasks read their directories first,
+    and then share out the entries, so one huge archive does not stall a single
+    task. On file systems that only Spark can open, an archive is read as a whole
+    by one task and is limited to 2 GB.
 
     With `fmt` "pst" the entries are mailbox files and go through `decoder`; see
     ingest_mailbox_archives_job. Without a decoder that raises at once.
     """
     if fmt == "pst":
         return ingest_mailbox_archives_job(spark, archives, output_path, decoder, fmt, glob, failures_path)
-    if split_archives and isinstance(archives, str):
-        outcomes = ingest.archive_outcomes_by_path(archive_paths(spark, archives, glob), fmt, partitions)
-    else:
-        outcomes = ingest.archive_outcomes(_files(spark, archives, glob), fmt)
-    return _write_outcomes(outcomes, output_path, failures_path)
+    return _write_outcomes(_archive_outcomes(spark, archives, fmt, glob, partitions), output_path, failures_path)
 
 
 def ingest_mail_files_job(
@@ -85,8 +138,36 @@ def ingest_mail_files_job(
     failures_path: str | None = None,
 ) -> dict:
     """Loose message files (listed recursively under a folder) to the email table."""
-    outcomes = ingest.file_outcomes(_files(spark, files, None), fmt)
-    return _write_outcomes(outcomes, output_path, failures_path)
+    return _write_outcomes(_file_outcomes(spark, files, fmt), output_path, failures_path)
+
+
+def ingest_folder_job(
+    spark: SparkSession, folder: str, output_path: str, fmt: str = ingest.DEFAULT_FORMAT, partitions: int | None = None
+) -> dict:
+    """Everything that was delivered below `folder` to the email table: archives
+    (extension zip) and loose messages, in any depth and of any size.
+
+    Beside the email table go the failure list and, at files_path_for(output_path),
+    an account of every file: path, length, emails and failures, both 0 for files
+    that are neither. Files whose names start with a dot or an underscore do not
+    count as delivered, as everywhere in Spark.
+    """
+    if opens_in_tasks(folder, storage_settings(spark)):
+        # Only names and places of entries; kept, as decoding and account need them.
+        refs = cut_lineage(selected_entry_refs(archive_paths(spark, folder, "*.zip"), fmt))
+        selected = refs.groupBy("archive").agg(F.sum(F.coalesce(F.size("positions"), F.lit(0))).alias("entries"))
+        zipped = ingest.outcomes_of_refs(refs, fmt, partitions)
+    else:
+        archives = _files(spark, folder, "*.zip")
+        listing = archive_listing(archives).where(file_extension("file_name") == F.lit(fmt))
+        selected = listing.groupBy("archive").agg(F.count(F.lit(1)).alias("entries"))
+        zipped = ingest.archive_outcomes(archives, fmt)
+    stats = _write_outcomes(zipped.unionByName(_file_outcomes(spark, folder, fmt)), output_path, None)
+    failures = spark.read.parquet(failures_path_for(output_path))
+    with arrow_batch_rows(spark):
+        account = ingest.account_of_files(archive_paths(spark, folder), selected, failures, fmt)
+        write_table(account, files_path_for(output_path))
+    return stats
 
 
 def message_table_job(table: DataFrame, output_path: str) -> None:
@@ -129,16 +210,11 @@ def ingest_all_sources_job(
     def table(t):
         return spark.read.parquet(t) if isinstance(t, str) else t
 
-    outcomes = ingest.archive_outcomes(_files(spark, archives, archives_glob), fmt).unionByName(
-        ingest.file_outcomes(_files(spark, files, None), fmt)
+    outcomes = _archive_outcomes(spark, archives, fmt, archives_glob).unionByName(
+        _file_outcomes(spark, files, fmt)
     )
-    with arrow_batch_rows(spark):
-        outcomes = cut_lineage(outcomes)
     mail = mailboxes.flatten_mailboxes(table(folders), table(items), table(item_recipients))
-    write_table(ingest.emails_of(outcomes).unionByName(mail), output_path)
-    write_table(ingest.failures_of(outcomes), failures_path or failures_path_for(output_path))
-    row = ingest.parse_stats(outcomes).first()
-    return {"success_count": int(row["success_count"]), "failure_count": int(row["failure_count"])}
+    return _write_outcomes(outcomes, output_path, failures_path, mail)
 
 
 def ingest_mailbox_archives_job(

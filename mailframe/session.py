@@ -49,14 +49,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 # one batch.
 FILE_ROWS_PER_ARROW_BATCH = 32
 _ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @contextmanager
-def arrow_batch_rows(spark: SparkSession, rows: int = FILE_ROWS_PER_ARROW_BATCH):
-    """Run the enclosed actions with at most `rows` rows per Arrow batch."""
-    old = spark.conf.get(_ARROW_ROWS)
-    spark.conf.set(_ARROW_ROWS, str(rows))
+def _setting(spark: SparkSession, name: str, value: int):
+    old = spark.conf.get(name)
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(_ARROW_ROWS, old)
+        spark.conf.set(name, old)
+
+
+def arrow_batch_rows(spark: SparkSession, rows: int = FILE_ROWS_PER_ARROW_BATCH):
+    """Run the enclosed actions with at most `rows` rows per Arrow batch."""
+    return _setting(spark, _ARROW_ROWS, rows)
+
+
+def open_writers(spark: SparkSession, writers: int):
+    """Let each task of the enclosed writes fill so many partition folders at
+    once, instead of sorting its rows by folder first."""
+    return _setting(spark, _OPEN_WRITERS, writers)

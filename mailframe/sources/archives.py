@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailframe.sources.files import empty_files, open_file, storage_settings
+
 # Arrow output batches are flushed at whichever bound is reached first.
 BATCH_BYTES = 32 << 20
 BATCH_ROWS = 1024
@@ -26,13 +28,21 @@ def read_binary_files(
 ) -> DataFrame:
     """List files under `path` (a folder, file or glob) as (path,
     modification_time, length, content). Paths pass to Spark unchanged, so any
-    Hadoop file system works."""
+    Hadoop file system works. Spark gives no rows for files of zero bytes; see
+    `with_empty_files`."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
 
 
+def with_empty_files(files: DataFrame) -> DataFrame:
+    """A listing of `read_binary_files` with the files of zero bytes; these have no
+    modification time."""
+    empty = empty_files(files).withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
 def extension_of(name: str | None) -> str:
     """Python twin of functions.file_extension, used to select entries while
     unzipping so unselected entries are never inflated."""
@@ -263,7 +273,7 @@ def mail_file_entries(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-# --- reading archives by path, for archives too large for one task ---------
+# --- reading archives by path, whatever their size --------------------------
 
 # Uncompressed bytes of the entries that one reference covers.
 RUN_BYTES = 64 << 20
@@ -278,22 +288,11 @@ REFS_SCHEMA = T.StructType(
 )
 
 
-def _open_path(path: str):
-    """Open an archive by path for random access (any file system pyarrow can
-    open: local and mounted paths, file:, hdfs:, s3:)."""
-    from pyarrow import fs
-
-    if "://" in path or path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path
-    return zipfile.ZipFile(filesystem.open_input_file(inner))
-
-
 def archive_paths(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Archive files under `path` as (path, length) — the binaryFile source
-    skips reading file contents when the content column is not selected."""
-    return read_binary_files(spark, path, glob).select("path", "length")
+    """Archive files under `path` as (path, length), empty ones included. Without
+    the content column Spark does not read the files."""
+    files = read_binary_files(spark, path, glob).select("path", "length")
+    return files.unionByName(empty_files(files))
 
 
 def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
@@ -302,6 +301,7 @@ def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
     RUN_BYTES. One summary row per archive has null positions, `skipped` =
     unselected entries and `read_error` when it cannot be opened. No entry is
     inflated here."""
+    settings = storage_settings(paths.sparkSession)
     out = pa.schema(
         [("archive", pa.string()), ("positions", pa.list_(pa.int32())), ("skipped", pa.int64()), ("read_error", pa.string())]
     )
@@ -310,14 +310,16 @@ def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
         for batch in batches:
             b = _Batcher(out)
             for p in batch.column("path").to_pylist():
-                try:
-                    with _open_path(p) as zf:
-                        infos = zf.infolist()
-                except Exception as exc:  # the whole archive is one failure
-                    r = b.add(archive=p, skipped=0, read_error=f"unreadable archive: {type(exc).__name__}: {exc}")
-                    if r is not None:
-                        yield r
-                    continue
+                # A file that cannot be opened ends the task; only its content
+                # can make it a failure.
+                with open_file(p, settings) as file:
+                    try:
+                        infos = zipfile.ZipFile(file).infolist()
+                    except Exception as exc:  # the whole archive is one failure
+                        r = b.add(archive=p, skipped=0, read_error=f"unreadable archive: {type(exc).__name__}: {exc}")
+                        if r is not None:
+                            yield r
+                        continue
                 skipped, positions, size = 0, [], 0
                 for position, info in enumerate(infos):
                     if extension_of(info.filename) != fmt:
@@ -347,6 +349,7 @@ def selected_entry_refs(paths: DataFrame, fmt: str) -> DataFrame:
 def read_entry_refs(refs: DataFrame) -> DataFrame:
     """Inflate the entries that references point at, opening an archive by path
     once per reference. Adds `content`; summary rows pass through."""
+    settings = storage_settings(refs.sparkSession)
     out = pa.schema(
         [("archive", pa.string()), ("file_name", pa.string()), ("content", pa.binary()),
          ("skipped", pa.int64()), ("read_error", pa.string())]
@@ -356,7 +359,7 @@ def read_entry_refs(refs: DataFrame) -> DataFrame:
         if row["positions"] is None:
             yield {"skipped": row["skipped"], "read_error": row["read_error"]}
             return
-        with _open_path(row["archive"]) as zf:
+        with open_file(row["archive"], settings) as file, zipfile.ZipFile(file) as zf:
             infos = zf.infolist()
             for position in row["positions"]:
                 info, data, err = infos[position], None, None

@@ -28,9 +28,11 @@ from mailframe.operators.eml import decode_files
 from mailframe.operators.ingest import DEFAULT_FORMAT, select_entries_by_extension
 from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS, EMAIL_SCHEMA
 from mailframe.session import arrow_batch_rows
-from mailframe.sources.archives import mail_file_entries
+from mailframe.sources.archives import mail_file_entries, read_binary_files, with_empty_files
+from mailframe.sources.files import exists
 
 OUTCOMES = "outcomes"
+EMPTY_FILES = "empty_files"
 CHECKPOINTS = "_checkpoints"
 
 # The file source ignores files older than the newest one seen by more than
@@ -119,12 +121,32 @@ def start_mail_file_ingest(
         .option("path", f"{location}/{OUTCOMES}")
         .outputMode("append")
     )
+    _prepare_empty_files(files.sparkSession, location)
     # The query runs on a copy of the session taken at start, so the batch
     # bound for whole-file rows applies to every micro-batch.
     with arrow_batch_rows(files.sparkSession):
         return _trigger(writer, available_now, interval).start()
 
 
+def _prepare_empty_files(spark: SparkSession, location: str) -> None:
+    path = f"{location}/{EMPTY_FILES}"
+    if not exists(spark, path):
+        spark.createDataFrame([], OUTCOME_SCHEMA).write.parquet(path)
+
+
+def note_empty_files(spark: SparkSession, folder: str, location: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Count the message files of zero bytes under `folder` as failures, each once.
+
+    Spark's file stream passes over them, so call this after a run, or from time
+    to time while a query runs; one call at a time.
+    """
+    _prepare_empty_files(spark, location)
+    empty = with_empty_files(read_binary_files(spark, folder, f"*.{fmt}")).where("length = 0")
+    known = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{location}/{EMPTY_FILES}").select("file_name")
+    found = file_outcome_stream(empty, fmt).join(known, "file_name", "left_anti")
+    found.select(*OUTCOME_SCHEMA.names).write.mode("append").parquet(f"{location}/{EMPTY_FILES}")
+
+
 def outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Committed outcomes (read through the file sink's log, so only files of
     completed micro-batches are seen); none before the first file."""
@@ -137,16 +159,18 @@ def ingested_emails(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingest_failures(spark: SparkSession, location: str) -> DataFrame:
-    """Files that failed so far: file_name, modification_time and reason."""
-    return outcomes(spark, location).where(F.col("status") == "failed").select(
-        "file_name", "modification_time", "reason"
-    )
+    """Files that failed so far, noted empty ones included: file_name,
+    modification_time (null for empty ones) and reason."""
+    empty = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{location}/{EMPTY_FILES}")
+    failed = outcomes(spark, location).where(F.col("status") == "failed").unionByName(empty)
+    return failed.select("file_name", "modification_time", "reason")
 
 
 def outcome_stream(spark: SparkSession, location: str) -> DataFrame:
-    """The committed outcomes, read again as a stream."""
-    schema = outcomes(spark, location).schema
-    return spark.readStream.schema(schema).option("maxFileAge", LATE_FILE_AGE).parquet(f"{location}/{OUTCOMES}")
+    """The committed outcomes and the noted empty files, read again as a stream."""
+    reader = spark.readStream.option("maxFileAge", LATE_FILE_AGE)
+    committed = reader.schema(outcomes(spark, location).schema).parquet(f"{location}/{OUTCOMES}")
+    return committed.unionByName(reader.schema(OUTCOME_SCHEMA).parquet(f"{location}/{EMPTY_FILES}"))
 
 
 def _versioned_writer(path: str):

@@ -165,7 +165,7 @@ def test_split_archive_reading_matches_whole_archive_reading(spark, archive_fold
     cols = ["archive", "file_name", "skipped", "failed", "messageId", "subject", "body", "from", "recipients"]
     assert canonical_rows(split.select(*cols).collect()) == canonical_rows(whole.select(*cols).collect())
     out = os.path.join(scratch_dir, "split")
-    stats = jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip", split_archives=True)
+    stats = jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip")
     assert stats == {"success_count": 43, "failure_count": 4}
 
 
@@ -200,6 +200,116 @@ def test_decoding_moves_no_file_contents(spark, archive_folder):
         assert "Exchange" not in outcomes._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_file_by_path_gets_lost(spark, archive_folder, scratch_dir, monkeypatch):
+    from mailframe.plans import jobs as module
+
+    open(os.path.join(archive_folder, "zero_xml.zip"), "wb").close()
+    for name, opens in (("ranged", True), ("whole", False)):
+        monkeypatch.setattr(module, "opens_in_tasks", lambda *_: opens)
+        out = os.path.join(scratch_dir, name)
+        assert jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip") == {"success_count": 3, "failure_count": 4}
+        failed = spark.read.parquet(jobs.failures_path_for(out)).where("file_name IS NULL").collect()
+        assert sorted(os.path.basename(r.archive) for r in failed) == ["c_xml.zip", "zero_xml.zip"]
+    loose = os.path.join(scratch_dir, "loose files", "50%25 ü")
+    os.makedirs(loose)
+    for name, data in {"good.eml": message(1), "empty +#1.eml": b"", "other.txt": b""}.items():
+        with open(os.path.join(loose, name), "wb") as fh:
+            fh.write(data)
+    out = os.path.join(scratch_dir, "mail")
+    assert jobs.ingest_mail_files_job(spark, os.path.dirname(loose), out) == {"success_count": 1, "failure_count": 1}
+    (failure,) = spark.read.parquet(jobs.failures_path_for(out)).collect()
+    assert failure.file_name == f"file:{loose}/empty +#1.eml" and failure.reason
+
+
+def test_archives_beyond_the_limit_of_whole_files(spark, archive_folder, scratch_dir):
+    # Spark refuses the content of files above this size, here lowered from 2 GB.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    try:
+        stats = jobs.ingest_archives_job(spark, archive_folder, os.path.join(scratch_dir, "out"), glob="*.zip")
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert stats == {"success_count": 3, "failure_count": 3}
+
+
+def test_every_file_of_a_delivery_is_accounted_for(spark, archive_folder, scratch_dir, monkeypatch):
+    from mailframe.plans import jobs as module
+
+    deep = os.path.join(archive_folder, "deep", "er")
+    os.makedirs(deep)
+    write_archive(deep, "none.zip", {})
+    for name, data in {"x.eml": message(9), "bad.eml": b"junkword", "zero.eml": b"", "zero.zip": b"", "big.eml": b"x" * 5000, "n.txt": b""}.items():
+        with open(os.path.join(deep, name), "wb") as fh:
+            fh.write(data)
+    monkeypatch.setattr(module, "MAX_MESSAGE_BYTES", 4000)
+    expected = {
+        "a_xml.zip": (2, 1), "b_xml.zip": (1, 1), "c_xml.zip": (0, 1), "none.zip": (0, 0), "zero.zip": (0, 1),
+        "x.eml": (1, 0), "bad.eml": (0, 1), "zero.eml": (0, 1), "big.eml": (0, 1), "n.txt": (0, 0),
+    }
+    for name, opens in (("ranged", True), ("whole", False)):
+        monkeypatch.setattr(module, "opens_in_tasks", lambda *_: opens)
+        out = os.path.join(scratch_dir, name)
+        assert jobs.ingest_folder_job(spark, archive_folder, out) == {"success_count": 4, "failure_count": 7}
+        files = spark.read.parquet(jobs.files_path_for(out)).collect()
+        assert {os.path.basename(r.path): (r.emails, r.failures) for r in files} == expected
+        assert all(r.length == os.path.getsize(r.path.removeprefix("file:")) for r in files)
+
+
+def test_command_runs_a_job_file_or_reports_its_failure(spark, archive_folder, scratch_dir, capsys):
+    from mailframe.plans.submit import main
+
+    out = os.path.join(scratch_dir, "out")
+    settings = {"jobName": "x", "processor": "some.EmailProcessor", "emailsPath": f"{archive_folder}/*.zip", "outputPath": out, "emailFormat": "eml"}
+
+    def run(**changes):
+        path = os.path.join(scratch_dir, "job.properties")
+        with open(path, "w") as fh:
+            fh.writelines(f"{k}={v}\n" for k, v in (settings | changes).items() if v is not None)
+        return main(["--job-config", path]), capsys.readouterr()
+
+    for wrong in ({"processor": "Unknown"}, {"emailFormat": None}, {"jobName": None}, {"outputPath": ""}):
+        status, said = run(**wrong)
+        assert status == 1 and "job failed" in said.err and not os.path.exists(out)
+    status, said = run()
+    assert status == 0 and "success_count=3" in said.out and "failure_count=3" in said.out
+    assert run()[0] == 1  # the output exists
+    top = {"processor": "TopRecipientsProcessor", "processedPath": out, "outputPath": f"{out}-top"}
+    assert run(**top)[0] == 1 and run(**top, topN="2")[0] == 0
+    assert spark.read.parquet(f"{out}-top").count() == 2
+    with pytest.raises(SystemExit):
+        main([])
+
+
+def test_path_schemes_in_tasks():
+    from mailframe.sources.files import file_system, opens_in_tasks
+
+    # Made-up keys: nothing is opened.
+    settings = {"access_key": "a", "secret_key": "b", "region": "eu-west-1", "endpoint_override": "http://store.example"}
+    for scheme in ("s3a", "s3n", "s3"):
+        system, inner = file_system(f"{scheme}://bucket/50% of it/x y.zip", settings)
+        assert system.type_name == "s3" and inner == "bucket/50% of it/x y.zip" and system.region == "eu-west-1"
+    for path in ("/a b/c%20.zip", "file:/a b/c%20.zip", "file:///a b/c%20.zip"):
+        assert file_system(path, {})[1] == "/a b/c%20.zip"
+    assert opens_in_tasks("s3a://bucket/*.zip", settings) and not opens_in_tasks("viewfs://cluster/x.zip", {})
+
+
+def test_a_failed_ingest_leaves_no_output(spark, archive_folder, scratch_dir, monkeypatch):
+    from mailframe.plans import jobs as module
+
+    def broken(*_):
+        raise OSError("no space left")
+
+    out = os.path.join(scratch_dir, "results", "emails")
+    with monkeypatch.context() as patch:
+        patch.setattr(module.ingest, "failures_from_one_table", broken)
+        with pytest.raises(OSError):
+            jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip")
+    assert os.listdir(os.path.dirname(out)) == []
+    jobs.ingest_archives_job(spark, archive_folder, out, glob="*.zip")
+    assert sorted(n for n in os.listdir(os.path.dirname(out)) if n[0] != ".") == ["emails", "emails_failures"]
+    assert os.path.exists(f"{out}/_SUCCESS")
+    assert spark.read.parquet(out).columns == ["messageId", "subject", "body", "from", "recipients"]
+
+
 def test_mailbox_format_needs_a_decoder(spark, scratch_dir):
     config = {"processor": "preprocess", "emailsPath": "/missing", "outputPath": f"{scratch_dir}/x", "emailFormat": "pst"}
     with pytest.raises(ValueError, match="decoder"):

@@ -64,6 +64,21 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, scratch_dir):
     assert any(r.window_start.year == 2000 for r in counts)
 
 
+def test_empty_files_are_failures_of_a_stream(spark, scratch_dir):
+    inbox, location = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "stream")
+    write_files(inbox, 0, 3)
+    open(os.path.join(inbox, "empty.eml"), "wb").close()
+    streaming.start_mail_file_ingest(streaming.file_stream(spark, inbox), location).awaitTermination()
+    for _ in range(2):  # noted once, however often it is asked for
+        streaming.note_empty_files(spark, inbox, location)
+    (failure,) = streaming.ingest_failures(spark, location).collect()
+    assert failure.file_name == f"file:{inbox}/empty.eml" and failure.reason
+    stats = streaming.parse_stats_stream(streaming.outcome_stream(spark, location))
+    streaming.start_running_aggregate(stats, location, "parse_stats", "complete").awaitTermination()
+    (row,) = streaming.latest_versions(spark, f"{location}/parse_stats", []).collect()
+    assert (row.success_count, row.failure_count) == (3, 1)
+
+
 def test_running_top_recipients_and_average(spark, scratch_dir):
     from mailframe.schema import EMAIL_SCHEMA
 
