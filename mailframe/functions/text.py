@@ -79,6 +79,13 @@ def body_terms(body: Column | str) -> Column:
     return F.regexp_extract_all(_col(body), F.lit(r"\S+"), 0)
 
 
+def search_terms(text: Column | str) -> Column:
+    """The words of a text as searches see them, in order and in lower case: runs
+    of letters, combining marks and decimal digits of any script."""
+    runs = F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    return F.transform(runs, F.lower)
+
+
 def power_of_two_bucket(n: Column | str) -> Column:
     """0 for 0, else the largest power of two not above n (n >= 1)."""
     n = _col(n)

@@ -1,7 +1,8 @@
 """Near-duplicate email bodies (forwards, re-sent drafts) across a whole table.
 
 Distinct bodies are compared as sets of word 3-shingles, by a prefix-filtered
-set join. With the shingles of every body sorted from rare to common, two similar
+set join. Words are those of searches, so case, punctuation and line breaks do not
+matter. With the shingles of every body sorted from rare to common, two similar
 bodies must share one among their first few. Pairs that share such a shingle are
 candidates if their sizes, and the shingles left after it, allow the similarity;
 candidates are then compared exactly. No similar pair is missed.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.functions.text import search_terms
 from mailframe.operators.graph import connected_components
 from mailframe.session import cut_lineage
 
@@ -26,8 +28,20 @@ SHINGLE_WORDS = 3
 CHUNK = 2048
 
 
-def body_shingles(emails: DataFrame) -> DataFrame:
-    """Shingle hashes of the distinct non-null bodies: (body_id, h)."""
+def distinct_bodies(emails: DataFrame) -> DataFrame:
+    """The distinct non-null bodies that hold words: body, key (a short name for
+    the joins) and emails (rows with this body)."""
+    return (
+        emails.where(F.col("body").isNotNull())
+        .groupBy("body")
+        .agg(F.count(F.lit(1)).alias("emails"))
+        .where(F.size(search_terms("body")) > 0)
+        .withColumn("key", F.xxhash64("body"))
+    )
+
+
+def body_shingles(bodies: DataFrame) -> DataFrame:
+    """Shingle hashes of `bodies` (key, body): (body_id, h)."""
     # Words are a column of their own, so the shingle lambda reads them
     # instead of re-splitting the body for every position.
     words = F.col("words")
@@ -39,13 +53,7 @@ def body_shingles(emails: DataFrame) -> DataFrame:
         )
     )
     return (
-        emails.where(F.col("body").isNotNull())
-        .select("body")
-        .distinct()
-        .select(
-            F.xxhash64("body").alias("body_id"),
-            F.filter(F.split(F.col("body"), r"\s+"), lambda w: w != "").alias("words"),
-        )
+        bodies.select(F.col("key").alias("body_id"), search_terms("body").alias("words"))
         .select("body_id", F.explode(shingles).alias("shingle"))
         .select("body_id", F.xxhash64("shingle").alias("h"))
     )
@@ -126,10 +134,10 @@ def _pairs_between_groups(prefixes: DataFrame, groups: DataFrame, min_similarity
     )
 
 
-def near_duplicate_groups(emails: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(body_id, group_id) for every distinct body; near-identical bodies share
-    a group, whose id is its smallest body_id."""
-    sets = _sorted_sets(body_shingles(emails))
+def near_duplicate_groups(bodies: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(body_id, group_id) for every row of `distinct_bodies`; near-identical
+    bodies share a group, named by its smallest key."""
+    sets = _sorted_sets(body_shingles(bodies))
     prefixes = _prefixes(sets, min_similarity)
     nodes = sets.select(F.col("body_id").alias("address"))
 
@@ -145,19 +153,16 @@ def near_duplicate_groups(emails: DataFrame, min_similarity: float = MIN_SIMILAR
     return groups if more.isEmpty() else grouped(links.unionByName(more))
 
 
-def near_duplicate_bodies(emails: DataFrame) -> DataFrame:
-    """Email rows whose body has an exact or near copy elsewhere in the table:
-    messageId, subject, from, body_id, group_id, group_bodies (distinct bodies
-    in the group) and group_emails (rows in the group, at least two)."""
-    groups = near_duplicate_groups(emails)
-    rows = emails.where(F.col("body").isNotNull()).select(
-        "messageId", "subject", "from", F.xxhash64("body").alias("body_id")
-    )
-    joined = rows.join(groups, "body_id")
-    sizes = joined.groupBy("group_id").agg(
-        F.countDistinct("body_id").alias("group_bodies"), F.count(F.lit(1)).alias("group_emails")
-    )
-    return (
-        joined.join(sizes.where(F.col("group_emails") >= 2), "group_id")
-        .select("messageId", "subject", "from", "body_id", "group_id", "group_bodies", "group_emails")
-    )
+def near_duplicate_bodies(emails: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Distinct bodies that several rows of `emails` (body) hold, exactly or nearly.
+
+    One row per body: body_id (SHA-256 of the body), group_id (the smallest
+    body_id among all bodies linked by a chain of near copies) and emails (rows
+    with exactly this body). Groups of a single row are left out.
+    """
+    bodies = distinct_bodies(emails)
+    groups = near_duplicate_groups(bodies, min_similarity).withColumnRenamed("body_id", "key")
+    named = cut_lineage(bodies.select("key", F.sha2("body", 256).alias("body_id"), "emails").join(groups, "key"))
+    # A group may hold a large part of all bodies, so it is summed up, not windowed.
+    totals = named.groupBy("group_id").agg(F.min("body_id").alias("first"), F.sum("emails").alias("total")).where("total > 1")
+    return named.join(totals, "group_id").select("body_id", F.col("first").alias("group_id"), "emails")

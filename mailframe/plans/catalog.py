@@ -551,8 +551,13 @@ def folder_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.folder_classifier(*_mailbox_tables(spark, tables_dir))
 
 
+def _all_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    projects = read_email_table(spark, f"{tables_dir.rstrip('/')}/project_emails.parquet")
+    return _emails(spark, tables_dir).unionByName(projects).select("body")
+
+
 def near_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.near_duplicate_bodies(_emails(spark, tables_dir))
+    return similarity.near_duplicate_bodies(_all_bodies(spark, tables_dir))
 
 
 def email_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

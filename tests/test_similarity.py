@@ -5,6 +5,10 @@ The bodies are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+
 from mailframe.operators import similarity
 from mailframe.operators.similarity import near_duplicate_bodies
 from mailframe.operators.topics import email_topic_clusters
@@ -17,20 +21,53 @@ def emails(spark, bodies):
     return spark.createDataFrame([(f"id{i}", f"s{i}", b, "x", []) for i, b in enumerate(bodies)], EMAIL_SCHEMA)
 
 
+def groups_of(spark, bodies):
+    """The places in `bodies` of each group, and the rows that each body stands for."""
+    rows = near_duplicate_bodies(emails(spark, bodies)).collect()
+    places = {}
+    for i, body in enumerate(bodies):
+        places.setdefault(hashlib.sha256((body or "").encode()).hexdigest(), []).append(i)
+    groups = {}
+    for r in rows:
+        assert r.emails == len(places[r.body_id])
+        groups.setdefault(r.group_id, []).append(r.body_id)
+    assert all(name == min(members) for name, members in groups.items())
+    return sorted(sorted(i for body in members for i in places[body]) for members in groups.values())
+
+
+def test_groups_agree_with_a_full_comparison(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(12)]
+    bodies = [" ".join(rng.choices(words, k=rng.randint(0, 9))) for _ in range(60)]
+    for _ in range(200):
+        parts = rng.choice(bodies).split()
+        for _ in range(rng.randint(0, 2)):
+            parts.insert(rng.randint(0, len(parts)), rng.choice(words))
+        bodies.append(rng.choice([" ", "\n", "; "]).join(rng.choice([p, p.upper()]) for p in parts))
+    bodies += [None, "...", ""]
+
+    def runs(body):
+        terms = re.findall(r"w\d+", (body or "").lower())
+        return {tuple(terms[i : i + 3]) for i in range(max(1, len(terms) - 2))} if terms else set()
+
+    sets, group = [runs(b) for b in bodies], list(range(len(bodies)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and len(a & sets[j]) >= 0.7 * len(a | sets[j]) and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    members = {}
+    for i, g in enumerate(group):
+        members.setdefault(g, []).append(i)
+    assert groups_of(spark, bodies) == sorted(m for m in members.values() if len(m) > 1)
+
+
 def test_near_copies_group_and_strangers_do_not(spark):
     edited = BASE.replace("word10 ", "wordTEN ", 1)
     forwarded = "---- forwarded ----\n" + BASE
     other = " ".join(f"zeta{i} omega{i % 5}" for i in range(90))
     other2 = " ".join(f"kappa{i} sigma{i % 3}" for i in range(90))
-    df = emails(spark, [BASE, edited, forwarded, other, other2, other2, None, ""])
-    rows = near_duplicate_bodies(df).collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault(r.group_id, set()).add(r.messageId)
-    assert sorted(map(sorted, groups.values())) == [["id0", "id1", "id2"], ["id4", "id5"]]
-    sizes = {frozenset(groups[r.group_id]): (r.group_bodies, r.group_emails) for r in rows}
-    assert sizes[frozenset({"id0", "id1", "id2"})] == (3, 3)
-    assert sizes[frozenset({"id4", "id5"})] == (1, 2)
+    bodies = [BASE, edited, forwarded, other, other2, other2, None, ""]
+    assert groups_of(spark, bodies) == [[0, 1, 2], [4, 5]]
 
 
 def test_bodies_below_the_threshold_are_no_copies(spark):
@@ -51,10 +88,7 @@ def test_copies_among_bodies_of_one_template_are_found(spark, monkeypatch):
     for i in range(150):
         own = [f"o{i}x{j}" for j in range(12)]
         bodies += [" ".join(template + own + [f"{side}{i}x{j}" for j in range(14)]) for side in "ab"]
-    groups = {}
-    for r in near_duplicate_bodies(emails(spark, bodies)).collect():
-        groups.setdefault(r.group_id, set()).add(int(r.messageId[2:]))
-    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, 300, 2)]
+    assert groups_of(spark, bodies) == [[i, i + 1] for i in range(0, 300, 2)]
 
 
 def test_topic_clusters_cover_every_body(spark):
