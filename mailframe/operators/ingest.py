@@ -91,14 +91,14 @@ def file_outcomes(files: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     )
 
 
-def file_failures(files: DataFrame, reason: str) -> DataFrame:
-    """Outcomes of loose files (path) that fail without being decoded."""
-    return files.select(
-        F.lit(None).cast("string").alias("archive"),
-        F.col("path").alias("file_name"),
+def failed_outcomes(failures: DataFrame) -> DataFrame:
+    """A failure list (archive, file_name, reason) in the form of an outcome table."""
+    return failures.select(
+        "archive",
+        "file_name",
         F.lit(0).cast("long").alias("skipped"),
         F.lit(True).alias("failed"),
-        F.lit(reason).alias("reason"),
+        "reason",
         *(F.lit(None).cast(f.dataType).alias(f.name) for f in EMAIL_SCHEMA.fields),
     )
 

@@ -3,9 +3,8 @@ normalisation and recipient lists.
 
 A mailbox is three tables: folders (a tree through parent_id), items (each
 in one folder) and recipient rows (each for one item). The walk from each
-mailbox's root is a level-by-level join over folders only — folder trees are
-shallow and small next to items — and items then join the reachable folders
-once. Item order inside a mailbox is a distributed rank (range-partitioned
+mailbox's root joins folders only, which are few next to items, and items then
+join the reachable folders once. Item order inside a mailbox is a distributed rank (range-partitioned
 sort plus per-partition offsets), so a mailbox holding a large share of all
 items is never sorted by one task.
 """
@@ -23,8 +22,6 @@ from mailframe.session import cut_lineage
 # a folder's subfolders are walked before its own items.
 _AFTER_SUBFOLDERS = 1 << 40
 
-_STEP_TYPE = "array<struct<k1:bigint,k2:bigint,k3:bigint>>"
-
 
 def _step(k1, k2, k3):
     return F.struct(k1.cast("long").alias("k1"), k2.cast("long").alias("k2"), k3.cast("long").alias("k3"))
@@ -38,48 +35,51 @@ def reachable_folders(folders: DataFrame) -> DataFrame:
     from the root down to the folder) and walk_key (sibling order along the
     path; arrays compare element by element).
 
-    Each level is one join of the previous level with the folder table; the
-    loop ends at the first empty level.
+    Every folder knows the way down from some ancestor, and each round puts that
+    ancestor's own way before it, so the rounds grow with the logarithm of the
+    depth. Ways that lead nowhere or in a circle are given up. Of rows that share
+    mailbox and folder_id one counts: the root, else the one with the smallest
+    parent_id, position and name.
     """
-    f = folders.select("mailbox", "folder_id", "parent_id", "position", "display_name").alias("c")
-    name = F.coalesce(F.col("c.display_name"), F.lit(""))
-    level = folders.where(F.col("parent_id").isNull()).select(
+    row = F.struct("parent_id", "position", F.coalesce("display_name", F.lit("")).alias("name"))
+    one = folders.groupBy("mailbox", "folder_id").agg(F.min(row).alias("row"))
+    below = F.col("row.parent_id").isNotNull()
+    step = F.struct(
+        F.col("row.name").alias("name"), _step(F.col("row.position"), F.col("folder_id"), F.lit(0)).alias("order")
+    )
+    state = cut_lineage(
+        one.select(
+            "mailbox",
+            "folder_id",
+            F.col("row.parent_id").alias("up"),
+            F.array("folder_id").alias("ancestors"),
+            F.filter(F.array(step), lambda _: below).alias("steps"),
+        )
+    )
+    partitions = int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while not (waiting := state.where("up IS NOT NULL")).isEmpty():
+        at = state.select(*(F.col(c).alias(f"_{c}") for c in state.columns))
+        moved = (
+            waiting.where(~F.array_contains("ancestors", F.col("up")))
+            .join(at, (F.col("mailbox") == F.col("_mailbox")) & (F.col("up") == F.col("_folder_id")))
+            .select(
+                "mailbox",
+                "folder_id",
+                F.col("_up").alias("up"),
+                F.concat("_ancestors", "ancestors").alias("ancestors"),
+                F.concat("_steps", "steps").alias("steps"),
+            )
+        )
+        # A union has the partitions of both sides, so they would add up.
+        state = cut_lineage(state.where("up IS NULL").unionByName(moved).coalesce(partitions))
+    return state.select(
         "mailbox",
         "folder_id",
-        F.lit("").alias("path"),
-        F.lit(0).alias("depth"),
-        F.array(F.col("folder_id")).alias("ancestors"),
-        F.array().cast(_STEP_TYPE).alias("walk_key"),
+        F.array_join("steps.name", "/").alias("path"),
+        (F.size("ancestors") - 1).alias("depth"),
+        "ancestors",
+        F.col("steps.order").alias("walk_key"),
     )
-    levels = [level]
-    # A folder has one parent, so a walk from the root cannot run in circles.
-    while True:
-        p = level.alias("p")
-        level = f.join(
-            p, (F.col("c.mailbox") == F.col("p.mailbox")) & (F.col("c.parent_id") == F.col("p.folder_id"))
-        ).select(
-            F.col("c.mailbox").alias("mailbox"),
-            F.col("c.folder_id").alias("folder_id"),
-            F.when(F.col("p.depth") == 0, name).otherwise(F.concat(F.col("p.path"), F.lit("/"), name)).alias("path"),
-            # Computed from the parent rather than a per-level literal, so every
-            # level compiles to the same generated code and reuses it.
-            (F.col("p.depth") + 1).alias("depth"),
-            F.concat(F.col("p.ancestors"), F.array(F.col("c.folder_id"))).alias("ancestors"),
-            F.concat(
-                F.col("p.walk_key"), F.array(_step(F.col("c.position"), F.col("c.folder_id"), F.lit(0)))
-            ).alias("walk_key"),
-        )
-        # Each level is materialised, so the next join and the emptiness
-        # check read only the previous level; plans stay one join deep
-        # however deep the tree is.
-        level = cut_lineage(level)
-        if level.isEmpty():
-            break
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
 
 
 def folder_paths(folders: DataFrame) -> DataFrame:

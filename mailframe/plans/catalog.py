@@ -18,7 +18,6 @@ from mailframe.operators import (
     eml,
     graph,
     ingest,
-    mailbox_files,
     mailboxes,
     messages,
     recipients,
@@ -29,6 +28,7 @@ from mailframe.operators import (
 from mailframe.plans import configured, jobs, resume
 from mailframe.session import scratch_path
 from mailframe.sources import archives as zips
+from mailframe.sources import pst
 from mailframe.sources.tables import read_email_table, read_table
 from mailframe.streaming import aggregates as streaming_aggregates
 from mailframe.streaming import ingest as streaming_ingest
@@ -532,16 +532,11 @@ def ingest_archives_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_mailbox_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mailbox files found in the archives, read with the decoder available here.
-
-    No mailbox codec is installed, so every mailbox file is reported as one
-    failure (archive, file_name, reason); with a real decoder the same path
-    yields the email rows (see plans.jobs.ingest_mailbox_archives_job).
-    """
-    decoded = mailbox_files.decode_mailbox_files(
-        _archives(spark, tables_dir), mailbox_files.unsupported_mailbox_decoder, "pst"
-    )
-    return mailbox_files.mailbox_failures(decoded)
+    """The email table of all mailbox files inside the mailbox archives."""
+    out = scratch_path(spark, "mailbox-archives")
+    archives = read_table(spark, tables_dir, "mailbox_archives")
+    jobs.ingest_mailbox_archives_job(spark, archives, out, pst.read_mailbox)
+    return read_email_table(spark, out)
 
 
 # --- learned and exploratory reports ----------------------------------------
@@ -561,4 +556,4 @@ def near_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def email_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.email_topic_clusters(_emails(spark, tables_dir))
+    return topics.email_topic_clusters(_all_bodies(spark, tables_dir))

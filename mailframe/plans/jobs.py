@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from mailframe.functions import file_extension
 from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
 from mailframe.schema import EMAIL_SCHEMA
-from mailframe.session import arrow_batch_rows, cut_lineage, open_writers
+from mailframe.session import arrow_batch_rows, cut_lineage, open_writers, scratch_path
 from mailframe.sources.archives import (
     archive_listing,
     archive_paths,
@@ -54,9 +54,11 @@ def _file_outcomes(spark: SparkSession, files, fmt: str) -> DataFrame:
         return ingest.file_outcomes(files, fmt)
     listed = _files(spark, files, f"*.{fmt}")
     # Spark tests the length before it reads a file.
-    too_large = listed.select("path", "length").where(F.col("length") > MAX_MESSAGE_BYTES)
+    too_large = listed.where(F.col("length") > MAX_MESSAGE_BYTES).select(
+        F.lit(None).cast("string").alias("archive"), F.col("path").alias("file_name"), F.lit("larger than a message can be").alias("reason")
+    )
     fitting = ingest.file_outcomes(listed.where(F.col("length") <= MAX_MESSAGE_BYTES), fmt)
-    return fitting.unionByName(ingest.file_failures(too_large, "larger than a message can be"))
+    return fitting.unionByName(ingest.failed_outcomes(too_large))
 
 
 def _archive_outcomes(spark: SparkSession, archives, fmt: str, glob: str | None, partitions: int | None = None) -> DataFrame:
@@ -226,23 +228,31 @@ def ingest_mailbox_archives_job(
     glob: str | None = None,
     failures_path: str | None = None,
 ) -> dict:
-    """Mailbox files inside archives to the email table through `decoder`.
+    """Mailbox files inside archives to the email table through `decoder`, such as
+    mailframe.sources.pst.read_mailbox.
 
-    Each mailbox file decodes once (the tagged rows are materialised in the
-    shared checkpoint folder); a file that does not decode is one failure.
+    Each mailbox file decodes once, into a folder of the job's own below the
+    checkpoint folder; a file that does not decode is one failure. By path,
+    archives and mailboxes may have any size.
     """
     if decoder is None:
         raise ValueError("a mailbox decoder is required to ingest mailbox files")
-    with arrow_batch_rows(spark):
-        decoded = cut_lineage(mailbox_files.decode_mailbox_files(_files(spark, archives, glob), decoder, fmt))
-    folders, items, recips = mailbox_files.mailbox_tables(decoded)
-    write_table(mailboxes.flatten_mailboxes(folders, items, recips), output_path)
-    failures = mailbox_files.mailbox_failures(decoded)
-    write_table(failures, failures_path or failures_path_for(output_path))
-    return {
-        "success_count": spark.read.parquet(output_path).count(),
-        "failure_count": spark.read.parquet(failures_path or failures_path_for(output_path)).count(),
-    }
+    made = scratch_path(spark, "decoded-mailboxes")
+    try:
+        with arrow_batch_rows(spark):
+            if isinstance(archives, str) and opens_in_tasks(archives, storage_settings(spark)):
+                refs = selected_entry_refs(archive_paths(spark, archives, glob), fmt)
+                decoded = mailbox_files.decode_mailbox_refs(refs, decoder)
+            else:
+                decoded = mailbox_files.decode_mailbox_files(_files(spark, archives, glob), decoder, fmt)
+            decoded.write.parquet(made)
+        decoded = spark.read.parquet(made)
+        failures = ingest.failed_outcomes(mailbox_files.mailbox_failures(decoded))
+        mail = mailboxes.flatten_mailboxes(*mailbox_files.mailbox_tables(decoded))
+        stats = _write_outcomes(failures, output_path, failures_path, mail)
+    finally:
+        delete_made(spark, made)
+    return stats | {"success_count": spark.read.parquet(output_path).count()}
 
 
 def average_length_job(spark: SparkSession, processed_path: str, output_path: str) -> float | None:

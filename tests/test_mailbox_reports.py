@@ -66,6 +66,21 @@ def test_item_order_matches_a_depth_first_walk(spark, scale):
     assert got == want
 
 
+def test_folder_walks_end_and_take_few_rounds(spark, monkeypatch):
+    chain = [("deep", 0, None, 0, "")] + [("deep", i, i - 1, 0, f"f{i}") for i in range(1, 1001)]
+    circle = [("odd", 0, None, 0, ""), ("odd", 1, 0, 3, None), ("odd", 2, 4, 0, "x"), ("odd", 3, 2, 0, "y"), ("odd", 4, 3, 0, "z")]
+    leading = [("odd", 5, 4, 0, "into the circle"), ("odd", 6, 6, 0, "own parent"), ("odd", 7, 99, 0, "lost"), ("odd", 1, 2, 0, "repeated id")]
+    folders = spark.createDataFrame(chain + circle + leading, "mailbox string, folder_id long, parent_id long, position int, display_name string")
+    rounds, cut = [], mailboxes.cut_lineage
+    monkeypatch.setattr(mailboxes, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    got = {(r.mailbox, r.folder_id): r for r in mailboxes.reachable_folders(folders).collect()}
+    assert len(rounds) <= 12
+    assert sorted(f for box, f in got if box == "odd") == [0, 1] and got["odd", 1].path == ""
+    last = got["deep", 1000]
+    assert last.depth == 1000 and last.ancestors == list(range(1001)) and len(last.walk_key) == 1000
+    assert last.path == "/".join(f"f{i}" for i in range(1, 1001)) and len(got) == 1003
+
+
 def test_sequence_rank_splits_a_hot_group(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

@@ -8,11 +8,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from mailframe.operators import similarity
+from mailframe.operators.corpus import thread_subject
 from mailframe.operators.similarity import near_duplicate_bodies
 from mailframe.operators.topics import email_topic_clusters
 from mailframe.schema import EMAIL_SCHEMA
+from tests.conftest import data_dir
 
 BASE = " ".join(f"word{i} filler{i % 7} item{i * 3}" for i in range(60))
 
@@ -94,11 +99,31 @@ def test_copies_among_bodies_of_one_template_are_found(spark, monkeypatch):
 def test_topic_clusters_cover_every_body(spark):
     a = [" ".join(["orbit", "rocket", "launch", "payload"] * 5 + ["meeting"] * 9 + [f"n{i}"]) for i in range(6)]
     b = [" ".join(["harvest", "tractor", "wheat", "barley"] * 5 + ["meeting"] * 9 + [f"m{i}"]) for i in range(6)]
-    out = email_topic_clusters(emails(spark, a + b + [None]), k=2).collect()
-    assert len(out) == 12
-    by_id = {r.messageId: r.topic for r in out}
-    assert len({by_id[f"id{i}"] for i in range(6)}) == 1
-    assert len({by_id[f"id{i}"] for i in range(6, 12)}) == 1
-    assert by_id["id0"] != by_id["id6"]
-    assert all(r.topic_terms for r in out)
-    assert all(r.topic_terms[0] != "meeting" for r in out)
+    out = email_topic_clusters(emails(spark, a + b + [None, "", "- -", a[0]]), k=2).collect()
+    assert len(out) == 14
+    by_id = {r.body_id: r for r in out}
+    first, second = ([by_id[hashlib.sha256(x.encode()).hexdigest()] for x in part] for part in (a, b))
+    assert len({r.topic for r in first}) == len({r.topic for r in second}) == 1
+    assert first[0].topic != second[0].topic
+    assert "rocket" in first[0].terms and "wheat" in second[0].terms
+    assert all(5 <= len(r.terms) <= 10 and r.terms[0] != "meeting" for r in out)
+    assert email_topic_clusters(emails(spark, [None])).collect() == []
+
+
+def test_conversations_stay_within_topics(spark):
+    tables = data_dir("sf0.1")
+    rows = spark.read.parquet(f"{tables}/project_emails.parquet").where("body IS NOT NULL AND subject IS NOT NULL")
+    found = email_topic_clusters(spark.read.parquet(f"{tables}/emails.parquet").select("body").unionByName(rows.select("body")))
+    threads = rows.select(F.sha2("body", 256).alias("body_id"), thread_subject("subject").alias("thread")).distinct()
+    counts = threads.join(found, "body_id").groupBy("thread", "topic").count().collect()
+
+    def pairs(key):
+        sizes = Counter()
+        for r in counts:
+            sizes[key(r)] += r["count"]
+        return sum(n * (n - 1) // 2 for n in sizes.values())
+
+    within, every = pairs(lambda r: r.thread), pairs(lambda r: 0)
+    together = pairs(lambda r: (r.thread, r.topic))
+    assert together >= 0.85 * within
+    assert pairs(lambda r: r.topic) - together <= 0.25 * (every - within)
