@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.session import scratch_path
+
 RULE_VERSION = "2"
 
 KINDS = ("assign", "access", "hex")
@@ -54,22 +56,9 @@ def find_secrets(text: str) -> list[dict]:
     return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(found)]
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on the first row of each blob in this task, so that a file copied
-    millions of times is not sent millions of times."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        keep = []
-        for i, blob in enumerate(batch["blob"].to_pylist()):
-            if blob not in seen:
-                seen.add(blob)
-                keep.append(i)
-        yield batch.take(pa.array(keep, pa.int64()))
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _first_copies(batches):
-        spans = [find_secrets(text) for text in batch["text"].to_pylist()]
+    for batch in batches:
+        spans = [find_secrets(text.as_py()) for text in batch["text"]]
         rules = pa.array([RULE_VERSION] * len(spans), pa.string())
         yield pa.RecordBatch.from_arrays([batch["blob"], rules, pa.array(spans, _SPANS)], ["blob", "rules", "spans"])
 
@@ -95,15 +84,22 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    addressed = versions.select("path", F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
-    fresh = (
-        addressed.select("blob", "text")
-        .mapInArrow(_first_copies, "blob binary, text string")
-        .repartition("blob")
-    )
+    addressed = versions.select("path", F.unhex(F.sha2(text, 256)).alias("blob"))
     ledger = read_ledger(spark, ledger_path)
+    texts = versions.select(F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
+    fresh = ledger is None
     if ledger is not None:
-        fresh = fresh.join(ledger.where(F.col("rules") == RULE_VERSION).select("blob"), "blob", "left_anti")
-    fresh.mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-    findings = read_ledger(spark, ledger_path).where(F.col("rules") == RULE_VERSION).select("blob", "spans")
-    return addressed.select("path", "blob").join(findings, "blob").select("path", "blob", "spans")
+        # Only hashes are compared; texts move for blobs that no run has seen.
+        path = scratch_path(spark, "unseen-blobs")
+        known = ledger.where(F.col("rules") == RULE_VERSION).select("blob")
+        addressed.select("blob").distinct().join(known, "blob", "left_anti").write.parquet(path)
+        unseen = spark.read.parquet(path)
+        fresh = not unseen.isEmpty()
+        texts = texts.join(unseen, "blob")
+    if fresh:
+        # Copies within a task merge before they are sent.
+        once = texts.groupBy("blob").agg(F.min("text").alias("text"))
+        once.mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+    # Two runs at once may both have scanned a blob.
+    findings = read_ledger(spark, ledger_path).where(F.col("rules") == RULE_VERSION).groupBy("blob").agg(F.min("spans").alias("spans"))
+    return addressed.join(findings, "blob").select("path", "blob", "spans")

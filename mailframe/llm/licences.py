@@ -135,10 +135,32 @@ for _key, (_short, _name, _versions) in _GNU.items():
         RULES.append((f"{_short}-{_number}-or-later", (f"{_key}-grant {_later_id}",)))
         RULES.append((f"{_short}-{_number}", (f"{_key}-grant {_only_id}",)))
 
+# Tags that name a licence by its standard identifier; GNU ones also say -only.
+_TAGGED = ("MIT", "ISC", "Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")
+_TAG = "spdx license identifier"
+for _licence in _TAGGED:
+    _add(f"tag-{_licence.lower()}", f"{_TAG} {_licence.lower().replace('-', ' ').replace('.', ' ')}", _licence)
+for _clauses in ("2", "3"):
+    _add(f"tag-bsd-{_clauses}", f"{_TAG} bsd {_clauses} clause", "BSD")
+for _short, _, _versions in _GNU.values():
+    for _number in _versions.values():
+        _name = f"{_short} {_number}".lower().replace(".", " ")
+        for _ending, _suffix in (("", ""), (" only", ""), (" or later", "-or-later")):
+            _add(f"tag-{_name}{_ending}".replace(" ", "-"), f"{_TAG} {_name}{_ending}", f"{_short}-{_number}{_suffix}")
+
 # Every rule has a sentence with one of these; other texts need no look-up.
 _ANCHORS = r"(?i)licen[sc]e|permission|redistribut|cc0"
 # Lines without words, such as the empty lines of a comment, part paragraphs.
 _SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*\n"
+# A copyright line ends a sentence without a mark, and a tag's colon ends none.
+_COPYRIGHT_LINE = r"(?im)^([^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*)\n"
+_TAG_START = r"(?i)SPDX-License-Identifier:[ \t]*"
+# Where a licence may begin within a sentence: after a title, or after its subject.
+_BEGINNINGS = (
+    r"^.*?\b(permission is hereby granted free of charge .*|permission to use copy modify .*"
+    r"|redistribution and use in source and binary forms .*)$"
+    r"|^this (?:\w+ ){1,3}(?:is|are) ((?:licensed|released) under .*)$"
+)
 
 
 def _normal(sentence: Column) -> Column:
@@ -150,9 +172,12 @@ def _normal(sentence: Column) -> Column:
 
 def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order. A sentence that
-    is not known as a whole is looked up line by line."""
+    is not known as a whole is looked up from where a licence may begin in it, and
+    line by line."""
     catalogue = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, i) for i, s in SENTENCES.items())))
-    known = lambda s: F.try_element_at(catalogue, _normal(s))
+    text = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, "$1\n\n"), _TAG_START, f"\n\n{_TAG} ")
+    later = lambda s: F.concat(F.regexp_extract(s, _BEGINNINGS, 1), F.regexp_extract(s, _BEGINNINGS, 2))
+    known = lambda s: F.coalesce(F.try_element_at(catalogue, _normal(s)), F.try_element_at(catalogue, later(_normal(s))))
     read = F.transform(
         F.split(text, _SENTENCE_ENDS),
         lambda s: F.when(s.contains("\n") & known(s).isNull(), F.transform(F.split(s, "\n"), known)).otherwise(F.array(known(s))),

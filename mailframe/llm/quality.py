@@ -117,10 +117,13 @@ def fit_from_tables(documents: DataFrame, labels: DataFrame, max_labelled: int =
     def shares(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for start in range(0, len(texts), 512) for row in term_shares(texts.slice(start, 512))])
 
-    # The limits bound the drawn ids, so they fit a broadcast.
+    # The limits bound the drawn ids, so they fit a broadcast. An id may be on any
+    # number of rows; one text stands for it.
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(classes[0].unionByName(classes[1])), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", shares("text").alias("shares"))
         .toArrow()
         .sort_by("doc_id")

@@ -32,8 +32,9 @@ def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def _fold(folds: int) -> Column:
-    """The part of the documents, 0 to folds - 1, that a doc_id falls in."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    """The part of the documents, 0 to folds - 1, that a doc_id falls in, and -1
+    for documents without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,14 +74,24 @@ def pieces_of(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data[start:]
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words in `data`, A-Z lower-cased, and where each
-    word starts. A word is a run of ASCII letters and non-ASCII bytes."""
+    word starts. A word is a run of ASCII letters and non-ASCII bytes. With
+    `beginning`, only the first so many bytes of longer words are hashed, and
+    the others are left out."""
     at = np.flatnonzero(_LETTER[data])
     if not len(at):
         return np.zeros(0, np.uint64), at
     first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-    place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+    lengths = np.diff(first, append=len(at))
+    place = np.arange(len(at)) - np.repeat(first, lengths)
     codes = _BYTE_CODES[data[at]] * _PLACE_CODES[place & 63]
+    if beginning:
+        codes[place >= beginning] = 0
     hashes = np.add.reduceat(codes, first)
-    return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15), at[first]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    if beginning:
+        longer = lengths > beginning
+        # A beginning is another feature than the same letters as a word.
+        return ~hashes[longer], at[first][longer]
+    return hashes, at[first]

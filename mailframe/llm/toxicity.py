@@ -9,8 +9,9 @@ confirmed toxic documents and unlabelled documents, with the risk estimator
 whose second term takes the toxic share out of the unlabelled sample and is
 kept from going below zero, where a model would only be overfitting.
 
-A document is the set of its words, so one insult in a very long text counts
-as much as in a short one. Words whose share among the positives stands out
+A document is the set of its words and of their beginnings, so one insult in a
+very long text counts as much as in a short one, and new forms of a known one
+count too. Words and beginnings whose share among the positives stands out
 against the unlabelled sample become features; the linear model over them is
 trained with numpy on the driver from bounded samples and then scores every
 document in Arrow batches.
@@ -31,10 +32,14 @@ from mailframe.llm.texts import passes, pieces_of, text_bytes, word_hashes
 HASH_BITS = 20
 MAX_POSITIVES = 2048
 MAX_UNLABELLED = 6144
-MAX_FEATURES = 128
+# Bytes in the beginnings of longer words that are features as well.
+BEGINNINGS = (6, 8)
 # How many standard errors a word's share among the positives must lie above
 # its share in the unlabelled sample.
-MIN_Z = 3.5
+MIN_Z = 3.0
+# Pull of the weights towards zero. Without it, ever larger scores of the positives
+# would make room for high scores of all others.
+SHRINKAGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -51,15 +56,22 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32)
 
 
+def _features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words and beginnings in `data`, and where each word starts."""
+    words, at = word_hashes(data)
+    found = [(words, at)] + [word_hashes(data, most) for most in BEGINNINGS]
+    return _buckets(np.concatenate([h for h, _ in found])), np.concatenate([a for _, a in found])
+
+
 def word_buckets(text: Column) -> Column:
-    """Distinct word buckets of a whole text, as an array of ints."""
+    """Distinct buckets of a whole text, as an array of ints."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def buckets(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         found = []
         for i in range(len(texts)):
-            own = [np.unique(_buckets(word_hashes(p)[0])) for p in pieces_of(data[offsets[i] : offsets[i + 1]])]
+            own = [np.unique(_features(p)[0]) for p in pieces_of(data[offsets[i] : offsets[i + 1]])]
             found.append(np.unique(np.concatenate(own)))
         flat = np.concatenate(found) if found else np.zeros(0, np.int32)
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
@@ -99,8 +111,7 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     # One more positive document in the variance keeps words that only a
     # couple of them hold from standing out.
     z = (share_p - share_u) / np.sqrt((pooled + 1 / n_p) * (1 / n_p + 1 / n_u))
-    chosen = np.flatnonzero(z >= MIN_Z)
-    chosen = np.sort(chosen[np.argsort(-z[chosen], kind="stable")][:MAX_FEATURES]).astype(np.int32)
+    chosen = np.flatnonzero(z >= MIN_Z).astype(np.int32)
     if not len(chosen):
         return constant
 
@@ -111,19 +122,24 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     w, b = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     logistic = lambda s: 1 / (1 + np.exp(-np.clip(s, -40, 40)))
+    least, best = np.inf, (w, b)
     for step in range(1, steps + 1):
         s_p, s_u = x_p @ w + b, x_u @ w + b
         # Slopes of the logistic losses log(1 + exp(-s)) and log(1 + exp(s)).
         up_p, down_p, down_u = logistic(s_p) - 1, logistic(s_p), logistic(s_u)
         negative_risk = np.logaddexp(0, s_u).mean() - prior * np.logaddexp(0, s_p).mean()
+        # Steps against a negative risk can run away from the best model.
+        risk = prior * np.logaddexp(0, -s_p).mean() + max(0, negative_risk)
+        if risk < least:
+            least, best = risk, (w, b)
         negative = np.append(x_u.T @ down_u, down_u.sum()) / n_u - prior * np.append(x_p.T @ down_p, down_p.sum()) / n_p
         positive = prior * np.append(x_p.T @ up_p, up_p.sum()) / n_p
         slope = positive + negative if negative_risk >= 0 else -negative
-        slope[:-1] += 1e-4 * w
+        slope[:-1] += SHRINKAGE * w
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    return ToxicityModel(chosen, w, float(b))
+    return ToxicityModel(chosen, best[0], float(best[1]))
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -138,8 +154,8 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
             start = int(offsets[first])
             seen = []
             for piece in pieces_of(data[start : offsets[last]]):
-                hashes, at = word_hashes(piece)
-                hit = feature[_buckets(hashes)]
+                buckets, at = _features(piece)
+                hit = feature[buckets]
                 keep = hit >= 0
                 owner = np.searchsorted(offsets, at[keep] + start, side="right") - 1
                 seen.append(owner * k + hit[keep])
@@ -175,14 +191,17 @@ def train_from_tables(
     prior = known.agg(F.avg("toxic")).first()[0]
     by_hash = (F.xxhash64("doc_id"), F.col("doc_id"))
     positives = known.where("toxic = 1").select("doc_id").distinct().orderBy(*by_hash).limit(max_positives)
-    anyone = documents.select("doc_id").orderBy(*by_hash).limit(max_unlabelled)
+    anyone = documents.select("doc_id").distinct().orderBy(*by_hash).limit(max_unlabelled)
     # Both id lists are bounded by their limits, so they fit a broadcast.
     drawn = positives.select("doc_id", F.lit(True).alias("positive")).unionByName(
         anyone.select("doc_id", F.lit(False).alias("positive"))
     )
+    # An id may be on any number of rows; one text stands for it.
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "positive")
+        .agg(F.min("text").alias("text"))
         .select("positive", word_buckets(F.col("text")).alias("buckets"))
         .toArrow()
     )

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mailframe.llm import chat, neighbours, packing, quality, toxicity
+from mailframe.llm import chat, neighbours, packing, quality, queries, toxicity
 
 SYLLABLES = "ka lo mi ne ru ta vo shi".split()
 
@@ -63,6 +63,53 @@ def test_quality_of_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in scored]) > 0.97
 
 
+def test_risk_never_rewards_calling_everything_toxic():
+    # Few positives with many features of their own, as in small tables.
+    rng = np.random.default_rng(3)
+    common, marks = np.arange(40), np.arange(1000, 1030)
+    positives = [np.union1d(rng.choice(common, 20), rng.choice(marks, 9)) for _ in range(30)]
+    unlabelled = [np.union1d(rng.choice(common, 20), [5000 + i]) for i in range(400)] + positives
+    model = toxicity.train(positives, unlabelled, prior=0.1)
+    score = lambda words: 1 / (1 + np.exp(-model.bias - model.weights[np.isin(model.buckets, words)].sum()))
+    assert max(score(u) for u in unlabelled[:400]) < 0.3 < min(score(p) for p in positives)
+
+
+def test_repeated_ids_do_not_enlarge_the_training_samples(spark, monkeypatch):
+    rows = [(7, f"text {i}", 1) for i in range(500)] + [(i, "other text", i % 2) for i in range(20, 60)] + [(None, "x", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").withColumn("toxic", F.col("quality"))
+    sizes = []
+    monkeypatch.setattr(toxicity, "train", lambda p, u, prior: sizes.append((len(p), len(u))))
+    monkeypatch.setattr(quality, "fit", lambda shares, labels: sizes.append(len(labels)))
+    toxicity.train_from_tables(table, table, max_positives=10, max_unlabelled=15)
+    quality.fit_from_tables(table, table, max_labelled=10)
+    assert sizes[0][0] <= 10 and sizes[0][1] <= 15 and sizes[1] <= 20
+
+
+def test_votes_agree_with_all_neighbours():
+    rng = random.Random(9)
+    texts = [prose(rng) if i % 2 else prose(rng).upper() for i in range(60)]
+    labels = np.array([i % 2 for i in range(60)])
+    model = quality.fit(quality.term_shares(pa.array(texts)), labels)
+    asked = pa.array([prose(rng), prose(rng).upper(), "", None])
+    vectors = quality._unit(quality.term_shares(asked) @ model.projection)
+    for vector, score in zip(vectors, quality.score_texts(asked, model)):
+        cosines = np.array([float(vector @ other) for other in model.vectors])
+        nearest = np.argsort(-cosines)[: quality.NEIGHBOURS]
+        votes = np.maximum(cosines[nearest], 0)
+        assert np.isclose(score, (votes * labels[nearest]).sum() / votes.sum() if votes.sum() else 0, atol=1e-5)
+
+
+def test_scored_documents_without_an_id_are_not_held_out(spark, scratch_dir):
+    rows = [(i, "some text", 1, 0) for i in range(30)] + [(None, "text", 1, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{scratch_dir}/documents.parquet")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{scratch_dir}/labels.parquet")
+    for query, folds, held, least in ((queries.document_quality, 3, 1, 0.5), (queries.document_toxicity, 4, 2, 0.3)):
+        for r in query(spark, scratch_dir).collect():
+            assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % folds == held)
+            assert r.predicted == int(r.score >= least)
+
+
 def test_nearest_vectors_recall_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 700)
     rng = np.random.default_rng(3)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
+from mailframe import session
 
 COLUMNS = "doc_id long, text string, lang string, n_chars long, keep string, component_id string, words string, score string"
+# Names that the stages use or used themselves.
+COLUMNS += ", _row string, _lines_kept string, row string, Lines_Kept string"
 SHARED = "This footer stands below a great many documents of the table."
 
 
 def tables(spark, folder, documents):
-    rows = [(i, t, None, None if t is None else len(t), "k", "c", "w", None) for i, t in documents]
+    rows = [(i, t, None, None if t is None else len(t), "k", "c", "w", None, "r", "l", "R", "L") for i, t in documents]
     spark.createDataFrame(rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     # An invented insult marks the toxic documents.
     labels = [(i, 1, int("snotwort" in (t or ""))) for i, t in documents]
@@ -38,6 +42,8 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch_dir):
             assert result.columns == docs.columns
         result.write.parquet(f"{scratch_dir}/{number}")
         docs = spark.read.parquet(f"{scratch_dir}/{number}")
+        if number < 4:
+            assert [tuple(r) for r in docs.select("_row", "_lines_kept", "row", "lines_kept").distinct().collect()] == [("r", "l", "R", "L")]
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     assert kept[0] == set(range(120)) | {300, 301, 302, 303, 304}
     assert kept[1] == kept[0]
@@ -76,3 +82,11 @@ def test_benchmark_passages_are_found_by_id_and_text(spark, scratch_dir):
 def test_an_empty_table_goes_through(spark, scratch_dir):
     folder, _ = tables(spark, f"{scratch_dir}/t", [])
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_run_leaves_its_result_only(spark, scratch_dir, monkeypatch):
+    folder, _ = tables(spark, f"{scratch_dir}/t", [(i, f"text number {i} of a few") for i in range(9)])
+    monkeypatch.setattr(session, "checkpoint_dir", lambda _: f"{scratch_dir}/shared")
+    packed = corpus_pipeline.run(spark, folder)
+    (run,) = os.listdir(f"{scratch_dir}/shared")
+    assert os.listdir(f"{scratch_dir}/shared/{run}") == ["4"] and packed.count() == 9
