@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailframe.sources.files import delete_made
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -37,11 +41,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch parent", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the shared checkpoint folder for job outputs."""
-    import uuid
+    parent = _scratch_parent.get() or checkpoint_dir(spark).rstrip("/")
+    return f"{parent}/mailframe-{name}-{uuid.uuid4().hex}"
+
 
-    return f"{checkpoint_dir(spark).rstrip('/')}/mailframe-{name}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str):
+    """Put every scratch_path of the enclosed code below one folder, and delete
+    that at the end. Results must be stored elsewhere by then."""
+    folder = scratch_path(spark, name)
+    before = _scratch_parent.set(folder)
+    try:
+        yield folder
+    finally:
+        _scratch_parent.reset(before)
+        delete_made(spark, folder)
 
 
 # Rows per Arrow batch sent to the Python decoding stages. Archive and message
