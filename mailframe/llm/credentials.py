@@ -100,6 +100,9 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
         # Copies within a task merge before they are sent.
         once = texts.groupBy("blob").agg(F.min("text").alias("text"))
         once.mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-    # Two runs at once may both have scanned a blob.
-    findings = read_ledger(spark, ledger_path).where(F.col("rules") == RULE_VERSION).groupBy("blob").agg(F.min("spans").alias("spans"))
-    return addressed.join(findings, "blob").select("path", "blob", "spans")
+    # Two runs at once may both have scanned a blob. Once stored, the findings
+    # meet the paths in a join of their own, which splits up a blob of many paths.
+    path = scratch_path(spark, "findings")
+    current = read_ledger(spark, ledger_path).where(F.col("rules") == RULE_VERSION)
+    current.groupBy("blob").agg(F.min("spans").alias("spans")).write.parquet(path)
+    return addressed.join(spark.read.parquet(path), "blob").select("path", "blob", "spans")
