@@ -69,6 +69,7 @@ def scratch_folder(spark: SparkSession, name: str):
 FILE_ROWS_PER_ARROW_BATCH = 32
 _ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @contextmanager
@@ -90,3 +91,9 @@ def open_writers(spark: SparkSession, writers: int):
     """Let each task of the enclosed writes fill so many partition folders at
     once, instead of sorting its rows by folder first."""
     return _setting(spark, _OPEN_WRITERS, writers)
+
+
+def split_bytes(spark: SparkSession, size: int):
+    """Let each task of the enclosed actions read at most `size` bytes of files,
+    where little data means much work."""
+    return _setting(spark, _SPLIT_BYTES, size)
