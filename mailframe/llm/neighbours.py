@@ -5,11 +5,15 @@ directed graph is grown in batches: a greedy beam search proposes neighbours for
 the new points, and pruning keeps the nearest proposal and drops those that it
 already leads to, with the distance relaxed by SLACK so that some long edges
 survive. Edges may all stay inside a cluster, so each search starts from the
-nearest of many entry points that are spread over the shard. Queries run the same
-beam search in every shard, in blocks, and the best answers of all shards are
-merged.
+nearest of many entry points that are spread over the shard.
 
-Distances that come back are exact Euclidean distances in double precision.
+A shard stays in the file that it was written to. The queries come to it, in
+passes of about QUERIES_PER_PASS, run a wider beam search there, and the best
+answers of all shards are merged.
+
+Searches work in single precision, relative to the middle of their shard, so
+vectors may lie far from the origin. Distances that come back are exact Euclidean
+distances of the stored vectors in double precision.
 """
 
 from __future__ import annotations
@@ -21,12 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailframe.session import arrow_batch_rows, scratch_path
+from mailframe.llm.vectors import matrix
+from mailframe.session import arrow_batch_rows, scratch_path, split_bytes
 
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 16384
+# Queries whose vectors are sent to all tasks at a time: 16 MB at 64 floats.
+QUERIES_PER_PASS = 1 << 16
 QUERIES_PER_BLOCK = 512
 DEGREE = 32
-BEAM = 64
+BEAM = 64  # while the graph grows
+SEARCH_BEAM = 160
 SLACK = 1.2
 ENTRIES = 256  # entry points of a shard
 STARTS = 16  # entry points that a search starts from
@@ -149,13 +157,20 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _local(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """`vectors` in single precision, counted from the middle of `shard` in units
+    of its largest extent. Those very far outside are cut off at the side, as
+    their squares would not fit; the whole shard is equally far from them."""
+    centre = shard.mean(axis=0, dtype=np.float64)
+    extent = np.abs(shard - centre).max() or 1.0
+    return np.clip((vectors - centre) / extent, -1e9, 1e9).astype(np.float32)
+
+
 def _index_shard(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by([("first_id", "ascending")]).combine_chunks()
-    values = shard["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32)
-    vectors = values.reshape(len(shard), -1)
-    graph, entries = build_graph(vectors)
+    vectors = matrix(shard["vector"].combine_chunks())
+    graph, entries = build_graph(_local(vectors, vectors))
     return pa.table({
-        "shard": shard["shard"][:1],
         "ids": pa.array([shard["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
         "vectors": pa.array([vectors.tobytes()], pa.binary()),
         "graph": pa.array([graph.tobytes()], pa.binary()),
@@ -183,32 +198,32 @@ def build_index(rows: DataFrame, keep: int) -> DataFrame:
     shards = max(1, -(-points.count() // SHARD_VECTORS))
     return (
         points.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), F.col("ids")[0].alias("first_id"), "ids", "vector")
+        .repartitionByRange(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(_index_shard, "shard long, ids array<array<long>>, vectors binary, graph binary, entries binary")
+        .applyInArrow(_index_shard, "ids array<array<long>>, vectors binary, graph binary, entries binary")
     )
 
 
-def _searcher(keep: int):
+def _searcher(query_ids: np.ndarray, queries: np.ndarray, keep: int):
+    """Finds the `keep` nearest points of each shard for every query."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(row["ids"]), -1)
-                graph = np.frombuffer(row["graph"], np.int32).reshape(len(vectors), -1)
-                queries = np.array(row["queries"], np.float32)
-                found, _ = beam_search(queries, vectors, graph, np.frombuffer(row["entries"], np.int32))
-                exact = np.linalg.norm(vectors[found].astype(np.float64) - queries.astype(np.float64)[:, None], axis=2)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            vectors = np.frombuffer(row["vectors"], queries.dtype).reshape(len(row["ids"]), -1)
+            graph = np.frombuffer(row["graph"], np.int32).reshape(len(vectors), -1)
+            entries, local = np.frombuffer(row["entries"], np.int32), _local(vectors, vectors)
+            ids = pa.array(row["ids"], pa.list_(pa.int64()))
+            for start in range(0, len(queries), QUERIES_PER_BLOCK):
+                some = queries[start : start + QUERIES_PER_BLOCK]
+                found, _ = beam_search(_local(some, vectors), local, graph, entries, SEARCH_BEAM)
+                exact = np.linalg.norm(vectors[found].astype(np.float64) - some.astype(np.float64)[:, None], axis=2)
                 exact[found < 0] = np.inf
-                nearest = np.argsort(exact, axis=1, kind="stable")[:, :keep]
-                answers = [
-                    (query_id, row["ids"][found[q, j]], float(exact[q, j]))
-                    for q, query_id in enumerate(row["query_ids"])
-                    for j in nearest[q]
-                    if found[q, j] >= 0
-                ]
-                columns = zip(*answers) if answers else [[]] * 3
-                types = (pa.int64(), pa.list_(pa.int64()), pa.float64())
+                best = np.argsort(exact, axis=1, kind="stable")[:, :keep]
+                found, exact = (np.take_along_axis(a, best, axis=1) for a in (found, exact))
+                query, place = np.nonzero(found >= 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "ids", "score"]
+                    [pa.array(query_ids[start + query]), ids.take(pa.array(found[query, place])), pa.array(exact[query, place])],
+                    ["query_id", "ids", "score"],
                 )
 
     return search
@@ -217,33 +232,33 @@ def _searcher(keep: int):
 def nearest(rows: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The `k` nearest other rows of every query row.
 
-    `rows` has `vec_id` and `embedding`, an array of floats; `is_query` is a
+    `rows` has `vec_id` and `embedding`, an array of numbers; `is_query` is a
     condition on vec_id. Returns query_id, rank (from 1), vec_id and score, the
     Euclidean distance; ties go to the smaller vec_id. Rows whose vector is not
     `usable` or not of the most common length take no part. Repeated rows
     count once; rows that share an id count as one, at its best distance.
     """
     spark = rows.sparkSession
-    valid = rows.select("vec_id", F.col("embedding").alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    single = rows.schema["embedding"].dataType.elementType.typeName() == "float"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    valid = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
+    valid = valid.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     length = valid.agg(F.mode(F.size("vector"), True)).first()[0]
     valid = valid.where(F.size("vector") == F.lit(length))
-    path = scratch_path(spark, "neighbours")
-    build_index(valid, k + 1).write.parquet(f"{path}/index")
+    path, schema = scratch_path(spark, "neighbours"), "query_id long, ids array<long>, score double"
+    build_index(valid, k + 1).write.option("maxRecordsPerFile", 1).parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
-    shards = [r[0] for r in index.select("shard").collect()]
     queries = valid.where(is_query).distinct()
-    blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
-    blocks = (
-        queries.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("q"))
-        .select(F.col("q.vec_id").alias("query_ids"), F.col("q.vector").alias("queries"), F.explode(F.lit(shards).cast("array<long>")).alias("shard"))
-    )
-    # A row holds a whole shard and a block of queries, some two megabytes.
-    with arrow_batch_rows(spark, 8):
-        index.join(blocks, "shard").repartition(max(1, len(shards)), "shard", "query_ids").mapInArrow(
-            _searcher(k + 1), "query_id long, ids array<long>, score double"
-        ).write.parquet(f"{path}/found")
-    found = spark.read.parquet(f"{path}/found").select("query_id", F.explode("ids").alias("vec_id"), "score")
+    passes = -(-queries.count() // QUERIES_PER_PASS)
+    spark.createDataFrame([], schema).write.parquet(f"{path}/found")
+    for number in range(passes):
+        own = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(passes)) == number).toArrow().combine_chunks()
+        if not len(own):
+            continue
+        search = _searcher(own["vec_id"].to_numpy(), matrix(own["vector"].combine_chunks()), k + 1)
+        with arrow_batch_rows(spark, 1), split_bytes(spark, 1 << 20):
+            index.mapInArrow(search, schema).write.mode("append").parquet(f"{path}/found")
+    found = spark.read.schema(schema).parquet(f"{path}/found").select("query_id", F.explode("ids").alias("vec_id"), "score")
     best = found.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -146,6 +146,22 @@ def test_nearest_vectors_in_clusters_far_apart():
     assert np.mean([len(set(a) & set(b[:11])) / 11 for a, b in zip(true, found)]) >= 0.95
 
 
+def test_nearest_vectors_far_from_the_origin_keep_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 600)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PASS", 9)
+    vectors = np.random.default_rng(5).normal(size=(1500, 12)) + 1e7
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits, rows = 0, neighbours.nearest(table, F.col("vec_id") % 50 == 0, k=5).collect()
+    for q in range(0, 1500, 50):
+        far = np.linalg.norm(vectors - vectors[q], axis=1)
+        far[q] = np.inf
+        own = {r.vec_id: r.score for r in rows if r.query_id == q}
+        assert len(own) == 5 and all(abs(far[v] - s) < 1e-12 for v, s in own.items())
+        hits += len(set(np.argsort(far)[:5]) & set(own))
+    assert hits >= 0.9 * len(rows)
+    assert neighbours.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
 def test_packing_covers_every_token_once(spark, monkeypatch):
     from tokenizers import Tokenizer
 
