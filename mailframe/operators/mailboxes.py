@@ -223,14 +223,15 @@ def recipient_lists(items: DataFrame, recipients: DataFrame) -> DataFrame:
     )
 
 
-def flatten_mailboxes(folders: DataFrame, items: DataFrame, recipients: DataFrame) -> DataFrame:
+def flatten_mailboxes(folders: DataFrame, items: DataFrame, recipients: DataFrame, *keep: str) -> DataFrame:
     """Mailbox mail in the email-table columns: reachable items only, every
-    message class kept, mailbox field rules, stored recipient order."""
+    message class kept, mailbox field rules, stored recipient order. `keep` may name
+    mailbox and item_id, to come first."""
     reach = reachable_folders(folders).select("mailbox", "folder_id")
     kept = items.join(reach, ["mailbox", "folder_id"], "left_semi")
     fields = normalize_items(kept)
     lists = recipient_lists(kept, recipients)
-    return fields.join(lists, ["mailbox", "item_id"], "inner").select(*EMAIL_COLUMNS)
+    return fields.join(lists, ["mailbox", "item_id"], "inner").select(*keep, *EMAIL_COLUMNS)
 
 
 def item_class_counts(items: DataFrame) -> DataFrame:

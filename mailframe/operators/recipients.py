@@ -203,18 +203,18 @@ def sender_domain_counts(emails: DataFrame) -> DataFrame:
 def sender_reach(emails: DataFrame) -> DataFrame:
     """Per exact sender: rows sent, recipient occurrences and distinct
     recipient strings reached."""
-    occ = _sender_recipient_occurrences(emails)
-    sent = emails.where(F.col("from").isNotNull()).groupBy(F.col("from").alias("sender")).agg(
-        F.count(F.lit(1)).alias("emails")
-    )
-    reach = occ.groupBy("sender").agg(
-        F.count(F.lit(1)).alias("recipient_occurrences"), F.countDistinct("recipient").alias("distinct_recipients")
+    first = F.coalesce(F.col("position") == 0, F.lit(True))
+    pairs = (
+        emails.where(F.col("from").isNotNull())
+        .select(F.col("from").alias("sender"), F.posexplode_outer("recipients").alias("position", "r"))
+        .groupBy("sender", F.col("r.emailAddress").alias("recipient"))
+        .agg(F.count_if(first).alias("emails"), F.count("r.emailAddress").alias("occurrences"))
     )
-    return sent.join(reach, "sender", "left").select(
-        "sender",
-        "emails",
-        F.coalesce("recipient_occurrences", F.lit(0)).cast("long").alias("recipient_occurrences"),
-        F.coalesce("distinct_recipients", F.lit(0)).cast("long").alias("distinct_recipients"),
+    # One row per recipient of each sender, so counting them counts distinct ones.
+    return pairs.groupBy("sender").agg(
+        F.sum("emails").alias("emails"),
+        F.sum("occurrences").alias("recipient_occurrences"),
+        F.count("recipient").alias("distinct_recipients"),
     )
 
 

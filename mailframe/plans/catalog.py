@@ -21,12 +21,13 @@ from mailframe.operators import (
     mailboxes,
     messages,
     recipients,
+    review,
     similarity,
     threads,
     topics,
 )
 from mailframe.plans import configured, jobs, resume
-from mailframe.session import scratch_path
+from mailframe.session import arrow_batch_rows, scratch_path
 from mailframe.sources import archives as zips
 from mailframe.sources import pst
 from mailframe.sources.tables import read_email_table, read_table
@@ -461,6 +462,37 @@ def address_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recipients.address_directory(_emails(spark, tables_dir))
 
 
+# --- review --------------------------------------------------------------------
+
+
+def _whole_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.ingested_messages(_archives(spark, tables_dir), _loose_files(spark, tables_dir), with_body=True)
+
+
+def authored_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sender wrote, without the mail that they quoted or forwarded."""
+    return _written(review.authored(_whole_messages(spark, tables_dir)), "authored")
+
+
+def missing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that others refer to but that no source holds."""
+    return review.missing_messages(message_header_index(spark, tables_dir), read_table(spark, tables_dir, "mailbox_items"))
+
+
+def deduplicated_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of every message of all sources, with the places that hold it."""
+    mail = mailboxes.flatten_mailboxes(*_mailbox_tables(spark, tables_dir), "mailbox").withColumnRenamed("mailbox", "source")
+    sent = _whole_messages(spark, tables_dir).select(*mail.columns)
+    return _written(review.deduplicated(sent.unionByName(mail)), "deduplicated")
+
+
+def ranked_message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best messages for each of the largest conversations' subjects."""
+    searches = subject_threads(spark, tables_dir).select(F.col("thread").alias("search"))
+    with arrow_batch_rows(spark):
+        return review.ranked_search(_whole_messages(spark, tables_dir), searches)
+
+
 # --- correspondent graph ----------------------------------------------------
 
 
