@@ -9,13 +9,13 @@ loose files). Copies are messages of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions import blank_to_null
 from mailframe.operators.eml import decode_entries, email_fields
 from mailframe.operators.ingest import DEFAULT_FORMAT, select_entries_by_extension
-from mailframe.operators.mime import ATTACHMENTS, IN_REPLY_TO, REFERENCES, SENT_AT, ExtraField
+from mailframe.operators.mime import ATTACHED_MESSAGES, ATTACHMENTS, IN_REPLY_TO, REFERENCES, SENT_AT, ExtraField
 from mailframe.sources.archives import mail_file_entries, selected_archive_entries
 
 _ID = r"<([^<>]+)>"
@@ -131,3 +131,20 @@ def attachment_inventory(archives: DataFrame, files: DataFrame, items: DataFrame
             "size",
         )
     )
+
+
+def attached_messages(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """Emails that were sent inside other emails, at any depth: source and entry
+    of the outermost message, position among all those attached to it, depth,
+    failed, reason and the email columns.
+
+    What lies inside a failed one is left out, but keeps its position.
+    """
+    sent = ingested_messages(archives, files, extra=(ATTACHED_MESSAGES,)).withColumn("message", F.monotonically_increasing_id())
+    attached = sent.select("message", "source", "entry", F.posexplode("attached_messages").alias("position", "attached"))
+    decoded = email_fields(attached.select("message", "source", "entry", "position", "attached.*"))
+    # Messages inside another one follow it directly, up to its `last`.
+    before = Window.partitionBy("message").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    inside_failed = F.max(F.when(F.col("failed"), F.col("last"))).over(before) >= F.col("position")
+    marked = decoded.withColumn("lost", F.coalesce(inside_failed, F.lit(False)))
+    return marked.where(~F.col("lost")).drop("lost", "last", "message")

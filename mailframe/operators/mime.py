@@ -367,3 +367,39 @@ def decode_message(data: bytes | None, with_body: bool = True, extra: tuple[Extr
         return (*map(_valid, fields), None, *(f.read(headers, body) for f in extra))
     except Exception as exc:  # any malformed input is one failed file
         return (None,) * 8 + (f"undecodable message: {type(exc).__name__}: {exc}",) + (None,) * len(extra)
+
+
+def _attached_contents(headers, body: bytes | None) -> list[bytes]:
+    """The messages attached to a message itself, with the transfer encoding undone."""
+    kind = email.message.Message.get_content_type
+    return [p.get_payload(decode=True) or b"" for p in _parse(headers, body).walk() if kind(p) == "message/rfc822"]
+
+
+_CONTENTS = ExtraField("contents", "array<binary>", pa.list_(pa.binary()), _attached_contents)
+
+
+def attached_messages(headers, body: bytes | None) -> list[dict]:
+    """All messages attached to a message, also those inside attached ones, in the
+    order in which they begin: their RAW_FIELDS, depth (1 for the message's own),
+    and `last`, the place in this list of the last message inside."""
+    found, outer = [], []
+    waiting = [(content, -1) for content in reversed(_attached_contents(headers, body))]
+    while waiting:
+        content, around = waiting.pop()
+        *fields, inside = decode_message(content, extra=(_CONTENTS,))
+        waiting += [(c, len(found)) for c in reversed(inside or [])]
+        depth = found[around]["depth"] + 1 if around >= 0 else 1
+        outer.append(around)
+        found.append({"depth": depth, "last": len(found), **dict(zip(RAW_FIELDS, fields))})
+    for place in range(len(found) - 1, -1, -1):
+        if outer[place] >= 0:
+            found[outer[place]]["last"] = max(found[outer[place]]["last"], found[place]["last"])
+    return found
+
+
+ATTACHED_MESSAGES = ExtraField(
+    "attached_messages",
+    f"array<struct<depth: int, last: int, {', '.join(f'{name}: string' for name in RAW_FIELDS)}>>",
+    pa.list_(pa.struct([("depth", pa.int32()), ("last", pa.int32()), *((name, pa.string()) for name in RAW_FIELDS)])),
+    attached_messages,
+)

@@ -462,6 +462,13 @@ def address_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recipients.address_directory(_emails(spark, tables_dir))
 
 
+def ingest_attached_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The emails that were sent as attachments of other emails."""
+    out = scratch_path(spark, "attached-messages")
+    jobs.ingest_attached_messages_job(spark, _archives(spark, tables_dir), _loose_files(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
 # --- review --------------------------------------------------------------------
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailframe.functions import file_extension
-from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, recipients
+from mailframe.operators import corpus, ingest, mailbox_files, mailboxes, messages, recipients
 from mailframe.schema import EMAIL_SCHEMA
-from mailframe.session import arrow_batch_rows, cut_lineage, open_writers, scratch_path
+from mailframe.session import arrow_batch_rows, cut_lineage, open_writers, scratch_folder, scratch_path
 from mailframe.sources.archives import (
     archive_listing,
     archive_paths,
@@ -179,6 +179,16 @@ def message_table_job(table: DataFrame, output_path: str) -> None:
         write_table(table, output_path)
 
 
+def ingest_attached_messages_job(spark: SparkSession, archives: DataFrame, files: DataFrame, output_path: str) -> None:
+    """Write the emails found inside other emails, and beside them the list of
+    attached messages that fail. Every file is decoded once."""
+    with scratch_folder(spark, "attached") as folder:
+        message_table_job(messages.attached_messages(archives, files), f"{folder}/all")
+        found = spark.read.parquet(f"{folder}/all")
+        write_table(found.where("failed").select("source", "entry", "position", "depth", "reason"), failures_path_for(output_path))
+        write_table(found.where("NOT failed").drop("failed", "reason"), output_path)
+
+
 def ingest_mailboxes_job(
     spark: SparkSession, folders, items, item_recipients, output_path: str
 ) -> None:

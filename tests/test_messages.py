@@ -3,6 +3,7 @@ the address directory. All messages are made up for the tests."""
 
 from __future__ import annotations
 
+import base64
 import io
 import zipfile
 from datetime import datetime, timezone
@@ -10,7 +11,8 @@ from datetime import datetime, timezone
 import pytest
 
 from mailframe.operators import messages, recipients, threads
-from mailframe.operators.mime import attachments, parse_date, split_header_block
+from mailframe.operators.mime import attached_messages, attachments, parse_date, split_header_block
+from mailframe.plans import jobs
 from mailframe.schema import EMAIL_SCHEMA
 
 FILES = "path string, content binary"
@@ -125,6 +127,42 @@ def test_attachment_inventory(spark, sources):
     ]
 
 
+def _around(*contents, kind=b"message/rfc822", head=b""):
+    """A message that carries others; the texts are made up."""
+    parts = [b"--cut%d\nContent-Type: %s\n\n%s\n" % (len(contents[0]), kind, c) for c in contents]
+    return head + b"Content-Type: multipart/mixed; boundary=cut%d\n\n" % len(contents[0]) + b"".join(parts) + b"--cut%d--\n" % len(contents[0])
+
+
+def test_attached_messages(spark, scratch_dir):
+    old, older = b"Subject: old\nFrom: Ida\n\nold text", b"Message-ID: <o>\n\nolder text"
+    coded = b"--top\nContent-Type: MESSAGE/RFC822\nContent-Transfer-Encoding: base64\n\n" + base64.encodebytes(_around(old, older, head=b"Subject: outer\n"))
+    digest = b"--top\nContent-Type: multipart/digest; boundary=dig\n\n--dig\n\nSubject: in digest\n\n--dig--\n"
+    # Without any field of its own this one fails, and takes `old` along.
+    failing = b"--top\nContent-Type: message/rfc822\n\n" + _around(old) + b"\n"
+    sent = b"Subject: all\nContent-Type: multipart/mixed; boundary=top\n\n" + coded + failing + digest + b"--top--\n"
+    files = spark.createDataFrame([("/a.eml", sent), ("/b.eml", old), ("/c.eml", b"Subject: x\nContent-Type: message/rfc822\n\n" + older)], FILES)
+    out = f"{scratch_dir}/attached"
+    jobs.ingest_attached_messages_job(spark, files.limit(0), files, out)
+    got = spark.read.parquet(out).orderBy("source", "position").collect()
+    assert [(r.source, r.position, r.depth, r.messageId, r.subject, (r.body or "").strip(), r["from"]) for r in got] == [
+        ("/a.eml", 0, 1, None, "outer", "", None),
+        ("/a.eml", 1, 2, None, "old", "old text", "Ida"),
+        ("/a.eml", 2, 2, "o", None, "older text", None),
+        ("/a.eml", 5, 1, None, "in digest", "", None),
+        ("/c.eml", 0, 1, "o", None, "older text", None),
+    ]
+    failed = spark.read.parquet(jobs.failures_path_for(out)).collect()
+    assert [(r.source, r.position, r.depth) for r in failed] == [("/a.eml", 3, 1)]
+
+
+def test_messages_attached_in_each_other_many_times():
+    content = b"Subject: 0\n\ntext"
+    for k in range(1, 1500):
+        content = b"Subject: %d\nContent-Type: message/rfc822\n\n%s" % (k, content)
+    found = attached_messages(*split_header_block(content))
+    assert [m["depth"] for m in found] == list(range(1, 1500)) and {m["last"] for m in found} == {1498}
+
+
 def _at(minute):
     return datetime(2001, 5, 1, 8, minute, tzinfo=timezone.utc)
 
