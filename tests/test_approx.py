@@ -40,3 +40,13 @@ def test_approx_top_matches_exact_top_without_nulls(spark):
     exact = recipients.recipient_total_scores(emails).where("recipient is not null")
     want = exact.orderBy(exact.totalScore.desc(), exact.recipient.asc()).limit(100)
     assert canonical_rows(approx.approx_top_recipients(emails).collect()) == canonical_rows(want.collect())
+
+
+def test_top_recipients_with_a_small_sketch(spark):
+    # Addresses made up for the test: few busy ones among very many others, and then even ones.
+    busy = [(None, None, None, "s", [(f"b{k}@x", "To"), (f"b{k}@x", "Cc"), (None, "To")]) for k in range(5) for _ in range(400 + k)]
+    rare = [(None, None, None, "s", [(f"r{k}@x", "Bcc"), (f"q{k}@x", "other")]) for k in range(3000)]
+    for rows, want in ((busy + rare, [(f"b{k}@x", 1.5 * (400 + k)) for k in (4, 3, 2)]), (rare, [(a, 0.5) for a in sorted(f"r{k}@x" for k in range(3000))[:3]])):
+        got = approx.approx_top_recipients(spark.createDataFrame(rows, EMAIL_SCHEMA), 3, tracked=64).collect()
+        assert [tuple(r) for r in got] == want
+    assert approx.approx_top_recipients(spark.createDataFrame([], EMAIL_SCHEMA)).count() == 0
