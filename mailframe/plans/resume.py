@@ -15,14 +15,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailframe.operators import ingest
-from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS
+from mailframe.schema import BINARY_FILE_SCHEMA, EMAIL_COLUMNS, EMAIL_SCHEMA
 from mailframe.session import arrow_batch_rows
 from mailframe.streaming.ingest import CHECKPOINTS, LATE_FILE_AGE
 
 OUTCOMES = "outcomes"
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("failed", T.BooleanType()),
+        T.StructField("reason", T.StringType()),
+        *EMAIL_SCHEMA.fields,
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 
 def archive_stream(
     spark: SparkSession, folder: str, glob: str | None = "*.zip", archives_per_batch: int | None = None
@@ -42,14 +55,10 @@ def archive_stream(
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def archive_table_stream(spark: SparkSession, folder: str, table_file: str) -> DataFrame:
-    """Archive rows stored in Parquet files named `table_file`, as a stream."""
-    return (
-        spark.readStream.schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", table_file)
-        .option("maxFileAge", LATE_FILE_AGE)
-        .parquet(folder)
-    )
+def archive_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Archive rows stored in the Parquet files at `path` (a folder or a pattern),
+    as a stream."""
+    return spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFileAge", LATE_FILE_AGE).parquet(path)
 
 
 def run_resumable_archive_ingest(archives: DataFrame, location: str, fmt: str = ingest.DEFAULT_FORMAT) -> None:
@@ -79,7 +88,7 @@ def run_resumable_archive_ingest(archives: DataFrame, location: str, fmt: str =
 
 
 def _committed(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/{OUTCOMES}")
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{location}/{OUTCOMES}")
 
 
 def resumable_emails(spark: SparkSession, location: str) -> DataFrame:

@@ -68,17 +68,13 @@ def file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_f
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def table_file_stream(spark: SparkSession, folder: str, table_file: str, max_files: int | None = None) -> DataFrame:
-    """Rows of Parquet files named `table_file` in `folder`, as a stream of
+def table_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Rows of the Parquet files at `path` (a folder or a pattern), as a stream of
     message files (columns as the binaryFile source)."""
-    reader = (
-        spark.readStream.schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", table_file)
-        .option("maxFileAge", LATE_FILE_AGE)
-    )
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFileAge", LATE_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def file_outcome_stream(files: DataFrame, fmt: str = DEFAULT_FORMAT) -> DataFrame:
