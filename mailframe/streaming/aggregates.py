@@ -17,14 +17,12 @@ from mailframe.schema import EMAIL_SCHEMA
 from mailframe.streaming.ingest import CHECKPOINTS, LATE_FILE_AGE, _trigger
 
 
-def email_stream(spark: SparkSession, folder: str, table_file: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Email-table Parquet files arriving under `folder`, as a stream."""
+def email_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Email-table Parquet files arriving at `path` (a folder or a pattern), as a stream."""
     reader = spark.readStream.schema(EMAIL_SCHEMA).option("maxFileAge", LATE_FILE_AGE)
-    if table_file:
-        reader = reader.option("pathGlobFilter", table_file)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _start(stream: DataFrame, location: str, name: str, write, available_now: bool, interval: str | None):

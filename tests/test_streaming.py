@@ -10,6 +10,8 @@ import os
 from pyspark.sql import functions as F
 
 from mailframe.operators import ingest, recipients
+from mailframe.plans import catalog
+from mailframe.schema import EMAIL_SCHEMA
 from mailframe.sources.archives import read_binary_files
 from mailframe.streaming import aggregates, ingest as streaming
 from tests.conftest import canonical_rows
@@ -157,3 +159,12 @@ def test_a_folder_without_selected_files_gives_empty_results(spark, scratch_dir)
     ingest.start_mail_file_ingest(ingest.file_stream(spark, folder), f"{scratch_dir}/out").awaitTermination()
     assert ingest.ingested_emails(spark, f"{scratch_dir}/out").count() == 0
     assert ingest.ingest_failures(spark, f"{scratch_dir}/out").count() == 0
+
+
+PART_ROWS = [(str(i), "s", "one two " * i, "x", [(f"r{i % 3}", "To"), (None, "Cc")]) for i in range(6)]
+
+
+def test_running_average_of_a_table_in_part_files(spark, scratch_dir):
+    spark.createDataFrame(PART_ROWS, EMAIL_SCHEMA).repartition(3).write.parquet(f"{scratch_dir}/emails.parquet")
+    (row,) = catalog.stream_average_body_length(spark, scratch_dir).collect()
+    assert row == catalog.average_body_length(spark, scratch_dir).first()
