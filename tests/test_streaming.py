@@ -168,3 +168,9 @@ def test_running_average_of_a_table_in_part_files(spark, scratch_dir):
     spark.createDataFrame(PART_ROWS, EMAIL_SCHEMA).repartition(3).write.parquet(f"{scratch_dir}/emails.parquet")
     (row,) = catalog.stream_average_body_length(spark, scratch_dir).collect()
     assert row == catalog.average_body_length(spark, scratch_dir).first()
+
+
+def test_running_ranking_of_a_table_in_part_files(spark, scratch_dir):
+    spark.createDataFrame(PART_ROWS, EMAIL_SCHEMA).repartition(3).write.parquet(f"{scratch_dir}/emails.parquet")
+    ranking = catalog.stream_top_recipients(spark, scratch_dir).collect()
+    assert len(ranking) == 4 and ranking == catalog.top_recipients(spark, scratch_dir).collect()
