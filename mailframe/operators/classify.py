@@ -14,9 +14,9 @@ single task.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.operators.mailboxes import reachable_folders
@@ -79,6 +79,16 @@ def labelled_notes(folders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _is_sent(model: LogisticRegressionModel) -> Column:
+    """The model's prediction from the FEATURES columns, by its weights: sent mail
+    is likelier than not. A fitted model itself also carries a summary of its
+    training with the whole session, which Spark cannot always ship to tasks."""
+    score = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients):
+        score = score + F.col(name) * float(weight)
+    return score > 0
+
+
 def folder_classifier(
     folders: DataFrame, items: DataFrame, recipients: DataFrame, holdout_every: int = 5
 ) -> DataFrame:
@@ -95,5 +105,4 @@ def folder_classifier(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0),
         ]
     ).fit(data.where(~holdout).withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(data.where(holdout))
-    return scored.select("mailbox", "item_id", "label", F.col("prediction").cast("int").alias("predicted"))
+    return data.where(holdout).select("mailbox", "item_id", "label", _is_sent(model.stages[-1]).cast("int").alias("predicted"))
