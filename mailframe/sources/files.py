@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import re
+from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -117,6 +118,29 @@ def _hadoop(spark: SparkSession, path: str):
     return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
 
 
+def matching_paths(spark: SparkSession, path: str) -> list[str]:
+    """The full names of what `path` (a folder, file or glob) stands for."""
+    system, name = _hadoop(spark, path)
+    found = [str(status.getPath()) for status in system.globStatus(name) or []]
+    if not found:
+        raise FileNotFoundError(path)
+    return found
+
+
+def list_folder(path: str, settings: dict[str, str]) -> Iterator[tuple[str, int | None]]:
+    """Full names and lengths of what lies directly in a folder, or of a file
+    itself; folders have no length. Names that Spark passes over are left out."""
+    system, inner = file_system(path, settings)
+    info = system.get_file_info(inner)
+    if info.type == fs.FileType.File:
+        yield path, info.size
+        return
+    for found in system.get_file_info(fs.FileSelector(inner)):
+        name = found.base_name
+        if not (name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")):
+            yield f"{path.rstrip('/')}/{name}", None if found.type == fs.FileType.Directory else found.size
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, name = _hadoop(spark, path)
     return system.exists(name)

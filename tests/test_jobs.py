@@ -335,3 +335,25 @@ def test_properties_parsing():
         "flag": "",
     }
     assert configured.validate({"processor": "topRecipients", "processedPath": "a", "outputPath": "b"})[0] == "topRecipients"
+
+
+def test_a_delivery_is_listed_by_tasks(spark, scratch_dir, monkeypatch):
+    from mailframe.sources.archives import archive_paths, listed_files
+
+    folder = os.path.join(scratch_dir, "delivery")
+    for name in ("a.eml", "in/b 100%20#é.eml", "in/deep/empty.eml", "in/note.txt", "_hidden/c.eml", "in/.d.eml", "k=1/_x=2/e.eml"):
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"" if "empty" in name else message(1))
+    write_archive(folder, "z.zip", {"1.eml": message(2)})
+    known = canonical_rows(archive_paths(spark, folder).collect())
+    assert len(known) == 6 and canonical_rows(listed_files(spark, folder).collect()) == known
+
+    def on_the_driver(*_):
+        raise AssertionError("all files were listed on the driver")
+
+    monkeypatch.setattr("mailframe.sources.archives.read_binary_files", on_the_driver)
+    monkeypatch.setattr("mailframe.plans.jobs.read_binary_files", on_the_driver)
+    stats = jobs.ingest_folder_job(spark, folder, f"{scratch_dir}/out")
+    assert stats == {"success_count": 4, "failure_count": 1}
+    assert spark.read.parquet(jobs.files_path_for(f"{scratch_dir}/out")).count() == 6
