@@ -41,7 +41,8 @@ def distinct_bodies(emails: DataFrame) -> DataFrame:
 
 
 def body_shingles(bodies: DataFrame) -> DataFrame:
-    """Shingle hashes of `bodies` (key, body): (body_id, h)."""
+    """The set of shingle hashes of each of `bodies`, which stands for its text from
+    here on: (body_id, name, emails, hashes)."""
     # Words are a column of their own, so the shingle lambda reads them
     # instead of re-splitting the body for every position.
     words = F.col("words")
@@ -53,27 +54,35 @@ def body_shingles(bodies: DataFrame) -> DataFrame:
         )
     )
     return (
-        bodies.select(F.col("key").alias("body_id"), search_terms("body").alias("words"))
-        .select("body_id", F.explode(shingles).alias("shingle"))
-        .select("body_id", F.xxhash64("shingle").alias("h"))
+        bodies.select(F.col("key").alias("body_id"), F.sha2("body", 256).alias("name"), "emails", search_terms("body").alias("words"))
+        .select("body_id", "name", "emails", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("hashes"))
     )
 
 
 def _sorted_sets(shingles: DataFrame) -> DataFrame:
-    """The shingles of every body once each, rare ones first: (body_id, shingles)."""
-    distinct = cut_lineage(shingles.distinct())
-    counts = distinct.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-    ranked = distinct.join(counts, "h").groupBy("body_id").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("s"))
-    return cut_lineage(ranked.select("body_id", F.col("s.h").alias("shingles")))
+    """The shingles that each body shares with others, rare ones first: (body_id,
+    size, shingles). `size` also counts the shingles of this body alone, which come
+    before all others and of which only the number matters."""
+    # Dealt out once: the counts and the join read the same columns of it.
+    each = shingles.select("body_id", F.explode("hashes").alias("h")).repartition("h")
+    counts = each.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("body_id").alias("low"), F.max("body_id").alias("high"))
+    shared = counts.where("low != high").select("h", "n").hint("merge")
+    ranked = each.join(shared, "h").groupBy("body_id").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("s"))
+    sizes = shingles.select("body_id", F.size("hashes").alias("size"))
+    return cut_lineage(ranked.join(sizes, "body_id").select("body_id", "size", F.col("s.h").alias("shingles")))
 
 
 def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
     """The first shingles of every body, of which similar bodies share one:
     (body_id, size, place, h). Shingles of a single body are left out."""
-    size = F.size("shingles")
+    size = F.col("size")
+    alone = size - F.size("shingles")
     # The small number keeps rounding from shortening a prefix.
     length = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1
-    places = sets.select("body_id", size.alias("size"), F.posexplode(F.slice("shingles", F.lit(1), length)).alias("place", "h"))
+    first = F.slice("shingles", F.lit(1), F.greatest(length - alone, F.lit(0)))
+    places = sets.select("body_id", "size", alone.alias("alone"), F.posexplode(first).alias("place", "h")).select(
+        "body_id", "size", (F.col("place") + F.col("alone")).alias("place"), "h"
+    )
     shared = places.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
     return cut_lineage(places.join(shared, "h"))
 
@@ -89,10 +98,10 @@ def _possible(a: str, b: str, min_similarity: float) -> Column:
 
 def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The `pairs` (a, b) whose whole shingle sets are similar enough."""
-    left = sets.select(F.col("body_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("body_id").alias("b"), F.col("shingles").alias("sb"))
+    left = sets.select(F.col("body_id").alias("a"), F.col("size").alias("na"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("body_id").alias("b"), F.col("size").alias("nb"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
-    similarity = common / (F.size("sa") + F.size("sb") - common)
+    similarity = common / (F.col("na") + F.col("nb") - common)
     return cut_lineage(pairs.join(left, "a").join(right, "b").where(similarity >= min_similarity).select("a", "b"))
 
 
@@ -134,12 +143,12 @@ def _pairs_between_groups(prefixes: DataFrame, groups: DataFrame, min_similarity
     )
 
 
-def near_duplicate_groups(bodies: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(body_id, group_id) for every row of `distinct_bodies`; near-identical
+def near_duplicate_groups(shingles: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(body_id, group_id) for every row of `body_shingles`; near-identical
     bodies share a group, named by its smallest key."""
-    sets = _sorted_sets(body_shingles(bodies))
+    sets = _sorted_sets(shingles)
     prefixes = _prefixes(sets, min_similarity)
-    nodes = sets.select(F.col("body_id").alias("address"))
+    nodes = shingles.select(F.col("body_id").alias("address"))
 
     def grouped(links: DataFrame) -> DataFrame:
         # Bodies without a link form their own group (their exact copies still
@@ -160,9 +169,9 @@ def near_duplicate_bodies(emails: DataFrame, min_similarity: float = MIN_SIMILAR
     body_id among all bodies linked by a chain of near copies) and emails (rows
     with exactly this body). Groups of a single row are left out.
     """
-    bodies = distinct_bodies(emails)
-    groups = near_duplicate_groups(bodies, min_similarity).withColumnRenamed("body_id", "key")
-    named = cut_lineage(bodies.select("key", F.sha2("body", 256).alias("body_id"), "emails").join(groups, "key"))
+    shingles = cut_lineage(body_shingles(distinct_bodies(emails)))
+    groups = near_duplicate_groups(shingles, min_similarity)
+    named = cut_lineage(shingles.join(groups, "body_id").select(F.col("name").alias("body_id"), "group_id", "emails"))
     # A group may hold a large part of all bodies, so it is summed up, not windowed.
     totals = named.groupBy("group_id").agg(F.min("body_id").alias("first"), F.sum("emails").alias("total")).where("total > 1")
     return named.join(totals, "group_id").select("body_id", F.col("first").alias("group_id"), "emails")

@@ -127,3 +127,10 @@ def test_conversations_stay_within_topics(spark):
     together = pairs(lambda r: (r.thread, r.topic))
     assert together >= 0.85 * within
     assert pairs(lambda r: r.topic) - together <= 0.25 * (every - within)
+
+
+def test_only_shared_shingles_are_kept_for_the_comparison(spark):
+    rows = [("one two three four",), ("one two three five",), ("six seven eight nine ten",)]
+    bodies = similarity.distinct_bodies(spark.createDataFrame(rows, "body string"))
+    sets = similarity._sorted_sets(similarity.body_shingles(bodies)).collect()
+    assert [(r["size"], len(r.shingles)) for r in sets] == [(2, 1), (2, 1)]
